@@ -20,7 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnscope.operators.ordering import value_ladder
+from turnscope.functions.shipping import ship_module
+from turnscope.operators.ordering import buckets_for, largest_group, value_ladder
+
+ship_module(__name__)
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:
@@ -208,25 +211,120 @@ def _grid_discordant(pdf: pd.DataFrame, strips: int) -> pd.DataFrame:
     return pd.DataFrame({"a": [first["a"]], "b": [first["b"]], "d": [d]})
 
 
-def kendall_pairs(cells: DataFrame, strips: int = 16) -> DataFrame:
+def _weighted_mid_ranks(v: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Average 1-based rank of each entry, with entry weights as row counts."""
+    uniq, inv = np.unique(v, return_inverse=True)
+    totals = np.bincount(inv, weights=w, minlength=len(uniq))
+    below = np.concatenate([[0.0], np.cumsum(totals)[:-1]])
+    return (below + (totals + 1.0) / 2.0)[inv]
+
+
+def _tie_pairs(v: np.ndarray, w: np.ndarray) -> float:
+    _, inv = np.unique(v, return_inverse=True)
+    t = np.bincount(inv, weights=w)
+    return float((t * (t - 1.0) / 2.0).sum())
+
+
+def _clip_unit(v: float | None) -> float | None:
+    return None if v is None else max(-1.0, min(1.0, v))
+
+
+def rank_statistics(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[float, float | None, float | None]:
+    """(n, Spearman rho, Kendall tau-b) of weighted value cells; None where undefined."""
+    w = w.astype(np.float64)
+    n = float(w.sum())
+    if n < 2:
+        return n, None, None
+    rx, ry = _weighted_mid_ranks(x, w), _weighted_mid_ranks(y, w)
+    c = (n + 1.0) / 2.0
+    sxy = float((w * (rx - c) * (ry - c)).sum())
+    sxx = float((w * (rx - c) ** 2).sum())
+    syy = float((w * (ry - c) ** 2).sum())
+    rho = sxy / math.sqrt(sxx * syy) if sxx > 0 and syy > 0 else None
+    n0 = n * (n - 1.0) / 2.0
+    n1, n2 = _tie_pairs(x, w), _tie_pairs(y, w)
+    n3 = float((w * (w - 1.0) / 2.0).sum())
+    d = discordant_weight(x, y, w)
+    den = math.sqrt((n0 - n1) * (n0 - n2)) if (n0 - n1) > 0 and (n0 - n2) > 0 else 0.0
+    tau = (n0 - n1 - n2 + n3 - 2.0 * d) / den if den > 0 else None
+    return n, _clip_unit(rho), _clip_unit(tau)
+
+
+def _pair_rank_stats(pdf: pd.DataFrame) -> pd.DataFrame:
+    n, rho, tau = rank_statistics(pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy())
+    first = pdf.iloc[0]
+    return pd.DataFrame({"a": [first["a"]], "b": [first["b"]], "n": [int(n)], "spearman": [rho], "kendall": [tau]})
+
+
+RANK_STATS_SCHEMA = "a string, b string, n long, spearman double, kendall double"
+
+
+def rank_pairs(cells: DataFrame, method: str) -> DataFrame:
+    """(a, b, r, n) by Spearman or Kendall for every pair of the cells table.
+
+    Pairs whose distinct cells fit one task (checked from the largest pair) are ranked there
+    exactly with NumPy; larger pairs use the distributed ladder (Spearman) or strip grid
+    (Kendall)."""
+    largest = largest_group(cells.select("a", "b"), ["a", "b"])
+    if buckets_for(largest) <= 1:
+        stats = cells.groupBy("a", "b").applyInPandas(_pair_rank_stats, RANK_STATS_SCHEMA)
+        return stats.select("a", "b", F.col(method).alias("r"), "n")
+    if method == "spearman":
+        return spearman_pairs(cells)
+    return kendall_pairs(cells)
+
+
+def _pair_discordant(pdf: pd.DataFrame) -> pd.DataFrame:
+    d = discordant_weight(pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy())
+    first = pdf.iloc[0]
+    return pd.DataFrame({"a": [first["a"]], "b": [first["b"]], "d": [d]})
+
+
+def kendall_pairs(cells: DataFrame, strips: int | None = None) -> DataFrame:
     """(a, b, r, n): Kendall's tau-b per pair, exact over all pairs of rows.
 
-    Values are cut into ``strips`` x-strips and y-strips of equal distinct counts. Discordant
-    pairs in different strips on both axes follow from 2-D prefix sums of the strip-grid counts;
-    pairs sharing an x-strip or a y-strip are counted exactly per strip in pandas (the cells
-    sharing both are subtracted once). Ties come from grouped counts.
+    Discordant pairs are counted on the distinct (x, y) cells of each pair. A pair with few
+    enough cells for one task is counted there in O(m log m). Larger pairs are cut into
+    ``strips`` x-strips and y-strips of equal distinct counts: discordant pairs in different
+    strips on both axes follow from 2-D prefix sums of the strip-grid counts, and pairs sharing
+    an x-strip or a y-strip are counted exactly per strip (the cells sharing both are subtracted
+    once). Ties come from grouped counts.
     """
+    if strips is None:
+        strips = buckets_for(largest_group(cells.select("a", "b"), ["a", "b"]))
+    if strips <= 1:
+        disc = cells.groupBy("a", "b").applyInPandas(_pair_discordant, "a string, b string, d double")
+        disc = disc.groupBy("a", "b").agg(F.sum("d").alias("D"))
+    else:
+        disc = _strip_discordant(cells, strips)
+
+    def tie_sum(cols):
+        return (cells.groupBy("a", "b", *cols).agg(F.sum("w").cast("double").alias("t"))
+                .groupBy("a", "b").agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("v")))
+
+    n = cells.groupBy("a", "b").agg(F.sum("w").cast("double").alias("n"))
+    stats = (n.join(tie_sum(["x"]).withColumnRenamed("v", "n1"), ["a", "b"])
+             .join(tie_sum(["y"]).withColumnRenamed("v", "n2"), ["a", "b"])
+             .join(tie_sum(["x", "y"]).withColumnRenamed("v", "n3"), ["a", "b"])
+             .join(disc, ["a", "b"], "left"))
+    n0 = F.col("n") * (F.col("n") - 1) / 2
+    c_minus_d = n0 - F.col("n1") - F.col("n2") + F.col("n3") - F.lit(2.0) * F.coalesce(F.col("D"), F.lit(0.0))
+    den = F.sqrt((n0 - F.col("n1")) * (n0 - F.col("n2")))
+    r = F.when(den > 0, c_minus_d / den)
+    r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    return stats.select("a", "b", r.alias("r"), F.col("n").cast("long").alias("n"))
+
+
+def _strip_discordant(cells: DataFrame, strips: int) -> DataFrame:
     ranked = _ranked_cells(cells)
     nd = ranked.groupBy("a", "b").agg(F.max("ix").alias("_mx"), F.max("iy").alias("_my"))
     g = ranked.join(nd, ["a", "b"]).withColumns({
         "sx": F.floor(F.col("ix") * F.lit(strips) / (F.col("_mx") + 1)).cast("int"),
         "sy": F.floor(F.col("iy") * F.lit(strips) / (F.col("_my") + 1)).cast("int"),
     }).select("a", "b", "x", "y", "w", "sx", "sy")
-
     grid = g.groupBy("a", "b", "sx", "sy").agg(F.sum("w").cast("double").alias("gw"))
     cross = grid.groupBy("a", "b").applyInPandas(
         lambda pdf: _grid_discordant(pdf, strips), "a string, b string, d double")
-
     parts = (
         g.withColumns({"kind": F.lit("x"), "k1": F.col("sx"), "k2": F.lit(-1), "sign": F.lit(1)})
         .unionByName(g.withColumns({"kind": F.lit("y"), "k1": F.col("sy"), "k2": F.lit(-1), "sign": F.lit(1)}))
@@ -236,23 +334,7 @@ def kendall_pairs(cells: DataFrame, strips: int = 16) -> DataFrame:
     within = parts.groupBy("a", "b", "kind", "k1", "k2").applyInPandas(
         _discordant_groups, "a string, b string, d double"
     )
-    disc = cross.unionByName(within).groupBy("a", "b").agg(F.sum("d").alias("D"))
-
-    def tie_sum(cols):
-        return (g.groupBy("a", "b", *cols).agg(F.sum("w").cast("double").alias("t"))
-                .groupBy("a", "b").agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("v")))
-
-    n = g.groupBy("a", "b").agg(F.sum("w").cast("double").alias("n"))
-    stats = (n.join(tie_sum(["x"]).withColumnRenamed("v", "n1"), ["a", "b"])
-             .join(tie_sum(["y"]).withColumnRenamed("v", "n2"), ["a", "b"])
-             .join(tie_sum(["x", "y"]).withColumnRenamed("v", "n3"), ["a", "b"])
-             .join(disc, ["a", "b"], "left"))
-    n0 = F.col("n") * (F.col("n") - 1) / 2
-    c_minus_d = n0 - F.col("n1") - F.col("n2") + F.col("n3") - F.lit(2.0) * F.coalesce(F.col("D"), F.lit(0.0))
-    den = F.sqrt((n0 - F.col("n1")) * (n0 - F.col("n2")))
-    r = F.when(den > 0, c_minus_d / den)
-    r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-    return stats.select("a", "b", r.alias("r"), F.col("n").cast("long").alias("n"))
+    return cross.unionByName(within).groupBy("a", "b").agg(F.sum("d").alias("D"))
 
 
 def rank_matrix(df: DataFrame, columns: Sequence[str], method: str) -> DataFrame:
@@ -262,7 +344,7 @@ def rank_matrix(df: DataFrame, columns: Sequence[str], method: str) -> DataFrame
     schema = "a string, b string, r double, n long"
     if pairs:
         cells = pair_cells(df, pairs)
-        half = spearman_pairs(cells) if method == "spearman" else kendall_pairs(cells)
+        half = rank_pairs(cells, method)
         full = half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "r", "n"))
     else:
         full = spark.createDataFrame([], schema)
@@ -377,13 +459,14 @@ def mutual_information(df: DataFrame, target: str, features: Sequence[str], bins
     long = filled.select(
         F.col(target).alias("_t"),
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("v")) for f in features])).alias("_f"),
-    ).select("feature", "v", "_t")
+    ).select("_f.feature", "_f.v", "_t")
     n_total = F.col("_n")
 
     def binned(value_col: str, by: list[str]):
         lad = value_ladder(long.select(*by, value_col), value_col, by)
         tot = lad.groupBy(*by).agg(F.sum("rows").alias("_n"))
-        return lad.join(tot, by).select(
+        joined = lad.join(tot, by) if by else lad.crossJoin(F.broadcast(tot))
+        return joined.select(
             *by, value_col,
             F.least(F.floor(F.col("rows_below") * F.lit(bins) / n_total), F.lit(bins - 1)).cast("int").alias(
                 "bin_" + value_col),

@@ -4,13 +4,19 @@ tables as ``<name>.parquet``, and returns a lazy DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from turnscope.operators import correlation as corr
+from turnscope.operators import profile, segments, sentiment
+from turnscope.operators.materialize import materialize
+from turnscope.plans import analysis, bundles, jobs, reports
 from turnscope.plans import facts as facts_mod
 from turnscope.plans.features import ADVANCED_COLUMNS, RISK_COLUMNS, SERVICE_COLUMNS, feature_view
-from turnscope.plans.inputs import FlightInputs
+from turnscope.plans.inputs import FACT_NUMERIC, TARGET, FlightInputs
 from turnscope.plans.scoring import global_rank as _global_rank
-from turnscope.schemas import DAY, FLIGHT_KEY
-from turnscope.sources.tables import read_table
+from turnscope.schemas import DAY, FLIGHT_KEY, RAW_INPUTS, USED_INPUTS
+from turnscope.sources import sinks, validate
+from turnscope.sources.tables import load_tables, read_table
 
 
 def _inputs(spark: SparkSession, folder: str) -> FlightInputs:
@@ -70,3 +76,357 @@ def global_rank(spark: SparkSession, folder: str) -> DataFrame:
     scored = _inputs(spark, folder).scored("base")
     return _global_rank(scored).select(*FLIGHT_KEY, "difficulty_score", "global_rank",
                                        "global_percentile", "global_class")
+
+
+# Business reports -----------------------------------------------------------------------------
+
+def _scored(spark: SparkSession, folder: str) -> DataFrame:
+    return _inputs(spark, folder).scored_facts()
+
+
+def _facts_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(_inputs(spark, folder).facts())
+
+
+def delay_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.delay_summary(read_table(spark, folder, "flights"))
+
+
+def ground_time_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ground_time_summary(_inputs(spark, folder).facts())
+
+
+def baggage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.baggage_summary(_inputs(spark, folder).facts())
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.load_summary(_scored(spark, folder))
+
+
+def ssr_delay_controlled(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ssr_delay_controlled(_facts_wide(spark, folder))
+
+
+def destination_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.destination_difficulty(_scored(spark, folder))
+
+
+def difficulty_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.difficulty_drivers(_scored(spark, folder))
+
+
+def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_trend(_scored(spark, folder))
+
+
+def peak_days(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.peak_days(_scored(spark, folder))
+
+
+def fleet_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.fleet_difficulty(_scored(spark, folder))
+
+
+def priority_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.priority_tiers(_scored(spark, folder))
+
+
+def route_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    scored = _inputs(spark, folder).scored("base")
+    return reports.route_difficulty(scored)
+
+
+def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.kpi_summary(_scored(spark, folder))
+
+
+def delay_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.delay_bands(_inputs(spark, folder).facts())
+
+
+def ground_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ground_bands(_inputs(spark, folder).facts())
+
+
+def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.class_distribution(_scored(spark, folder))
+
+
+def score_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.score_summary(_scored(spark, folder))
+
+
+def score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.score_quantiles_approx(_scored(spark, folder))
+
+
+def high_difficulty_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.high_difficulty_kpis(_scored(spark, folder))
+
+
+def summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.summary_report(_scored(spark, folder))
+
+
+def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.executive_summary(_scored(spark, folder))
+
+
+def top_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_flights(_scored(spark, folder))
+
+
+def destination_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.destination_extremes(reports.destination_difficulty(_scored(spark, folder)))
+
+
+def operational_insights(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.operational_insights(spark, _scored(spark, folder))
+
+
+def drop_incomplete_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.drop_incomplete_flights(read_table(spark, folder, "flights"))
+
+
+def ssr_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    p = segments.pareto(read_table(spark, folder, "remarks"), "special_service_request")
+    return p.select("position", "special_service_request", F.col("total").cast("long").alias("requests"),
+                    "cum_pct", F.col("within_line").alias("within_80"))
+
+
+# Raw-table profiling and quality -------------------------------------------------------------
+
+def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return load_tables(spark, folder, RAW_INPUTS)
+
+
+def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.validate_inputs(spark, load_tables(spark, folder, USED_INPUTS))
+
+
+def table_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.table_summary(_raw(spark, folder))
+
+
+def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.duplicate_rows(_raw(spark, folder))
+
+
+def completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.completeness(_raw(spark, folder))
+
+
+def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.dataset_overview(_raw(spark, folder))
+
+
+def missing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.missing_profile(read_table(spark, folder, "flights"))
+
+
+def categorical_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.categorical_profile(read_table(spark, folder, "flights"))
+
+
+def top_values(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.top_values(read_table(spark, folder, "flights"))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.quality_report(read_table(spark, folder, "flights"), "flights")
+
+
+# Profiles of the scored flights ---------------------------------------------------------------
+
+NUMERIC_WITH_TARGET = FACT_NUMERIC + [TARGET]
+
+
+def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.numeric_profile(_scored(spark, folder), NUMERIC_WITH_TARGET)
+
+
+def target_normality(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.target_normality(_scored(spark, folder), TARGET)
+
+
+def target_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.target_balance(_scored(spark, folder), "difficulty_classification")
+
+
+def outliers_iqr(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.outliers_iqr(_scored(spark, folder), NUMERIC_WITH_TARGET)
+
+
+def outliers_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.outliers_zscore(_scored(spark, folder), NUMERIC_WITH_TARGET)
+
+
+def bin_equal_width(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.bin_equal_width(_scored(spark, folder), TARGET)
+
+
+def bin_quantile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.bin_quantile(_scored(spark, folder), TARGET)
+
+
+def histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.histogram(_scored(spark, folder), TARGET, 25)
+
+
+def box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.box_stats(_scored(spark, folder), TARGET, "fleet_type")
+
+
+def eda_insights(spark: SparkSession, folder: str) -> DataFrame:
+    return bundles.eda_insights(_scored(spark, folder), NUMERIC_WITH_TARGET, TARGET, "difficulty_classification")
+
+
+# Segments and correlation --------------------------------------------------------------------
+
+def segment_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_stats(_scored(spark, folder), TARGET,
+                                  ["company_id", "fleet_type", "scheduled_arrival_station_code"])
+
+
+def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_profile(_scored(spark, folder), TARGET, "fleet_type", FACT_NUMERIC)
+
+
+def cohort_contrast(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.cohort_contrast(_scored(spark, folder), TARGET, FACT_NUMERIC)
+
+
+def corr_pearson(spark: SparkSession, folder: str) -> DataFrame:
+    return _scored(spark, folder).agg(corr.pearson_or_zero("delay_minutes", TARGET).alias("r"),
+                                      corr.pair_count("delay_minutes", TARGET).cast("long").alias("n"))
+
+
+def corr_spearman(spark: SparkSession, folder: str) -> DataFrame:
+    cells = corr.pair_cells(_scored(spark, folder), [("load_pct", TARGET)])
+    return corr.rank_pairs(cells, "spearman").select(F.coalesce("r", F.lit(0.0)).alias("rho"), "n")
+
+
+def corr_kendall(spark: SparkSession, folder: str) -> DataFrame:
+    cells = corr.pair_cells(_scored(spark, folder), [("ssr_per_pax", TARGET)])
+    return corr.rank_pairs(cells, "kendall").select(F.coalesce("r", F.lit(0.0)).alias("tau_b"), "n")
+
+
+def corr_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return corr.correlation_matrix(materialize(_scored(spark, folder)), NUMERIC_WITH_TARGET)
+
+
+def _pearson_upper(spark: SparkSession, folder: str) -> DataFrame:
+    m = corr.pearson_matrix(_scored(spark, folder), NUMERIC_WITH_TARGET)
+    return m.where(F.col("a").cast("binary") < F.col("b").cast("binary"))
+
+
+def corr_significance(spark: SparkSession, folder: str) -> DataFrame:
+    return corr.significance(_pearson_upper(spark, folder)).select(
+        "a", "b", "r", "n", "t", "p_value", "significant")
+
+
+def high_corr_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return _pearson_upper(spark, folder).where(F.col("r").isNotNull() & (F.abs("r") > 0.7)).select("a", "b", "r")
+
+
+def top_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.top_correlations(_scored(spark, folder), TARGET, FACT_NUMERIC)
+
+
+def segmented_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.aircraft_segmented_correlation(_scored(spark, folder), TARGET, FACT_NUMERIC)
+
+
+def tercile_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.tercile_correlation(materialize(_scored(spark, folder)), TARGET, FACT_NUMERIC)
+
+
+def mutual_information(spark: SparkSession, folder: str) -> DataFrame:
+    return corr.mutual_information(_scored(spark, folder), TARGET, FACT_NUMERIC)
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return corr.feature_importance(materialize(_scored(spark, folder)), TARGET, FACT_NUMERIC)
+
+
+def root_cause_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.root_cause_chains(_scored(spark, folder), TARGET, FACT_NUMERIC)
+
+
+def relationship_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.relationship_counts(materialize(_scored(spark, folder)), TARGET, FACT_NUMERIC)
+
+
+# Text -----------------------------------------------------------------------------------------
+
+def sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
+    remarks = read_table(spark, folder, "remarks")
+    return sentiment.sentiment_scores(remarks, "agent_comment", read_table(spark, folder, "sentiment_words"),
+                                      keep=["record_locator", "special_service_request"])
+
+
+def sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return sentiment.sentiment_summary(sentiment_scores(spark, folder))
+
+
+def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    return sentiment.term_frequencies(sentiment_scores(spark, folder), "agent_comment")
+
+
+def sentiment_by_destination(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder, ["flights", "bookings"])
+    return bundles.sentiment_by_destination(sentiment_scores(spark, folder), t["bookings"], t["flights"])
+
+
+# Bundles --------------------------------------------------------------------------------------
+
+def _comments(spark: SparkSession, folder: str) -> DataFrame:
+    return sentiment_scores(spark, folder)
+
+
+def insights_report(spark: SparkSession, folder: str) -> DataFrame:
+    scored = materialize(_scored(spark, folder))
+    return bundles.insights_report(scored, TARGET, FACT_NUMERIC, _comments(spark, folder))
+
+
+def dashboard_data(spark: SparkSession, folder: str) -> DataFrame:
+    scored = materialize(_scored(spark, folder))
+    return bundles.dashboard_data(scored, TARGET, FACT_NUMERIC, _comments(spark, folder))
+
+
+def recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    scored = materialize(_scored(spark, folder))
+    return bundles.recommendations(scored, read_table(spark, folder, "flights"), TARGET, FACT_NUMERIC)
+
+
+def eda_report(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    scored = materialize(i.scored_facts())
+    operational = bundles.operational_eda(materialize(i.facts()), scored, i.flights)
+    generic = bundles.generic_eda(scored, TARGET, NUMERIC_WITH_TARGET, "fleet_type")
+    return operational.unionByName(generic)
+
+
+# Jobs -----------------------------------------------------------------------------------------
+
+def batch_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.batch_scoring_job(spark, folder, sinks.scratch_path(spark, "batch-scoring"))
+
+
+def web_analyze_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.web_analyze_job(spark, folder, sinks.scratch_path(spark, "web-analyze"))
+
+
+def complete_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.complete_analysis_job(spark, folder, sinks.scratch_path(spark, "complete-analysis"))
+
+
+def export_high_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.export_high_difficulty(spark, _scored(spark, folder), sinks.scratch_path(spark, "high-difficulty"))
+
+
+def score_flights_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    out = sinks.scratch_path(spark, "incremental-scores")
+    jobs.score_flights_incremental(spark, folder, out)
+    return jobs.read_incremental_scores(spark, out)
