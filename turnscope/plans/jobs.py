@@ -17,7 +17,7 @@ from turnscope.plans.inputs import FACT_NUMERIC, TARGET, FlightInputs
 from turnscope.plans.scoring import score_flights
 from turnscope.schemas import DAY, RAW_INPUTS, USED_INPUTS
 from turnscope.sources import sinks, validate
-from turnscope.sources.tables import load_tables
+from turnscope.sources.tables import load_tables, path_exists
 
 BATCH_SCORE_COLUMNS = ["company_id", "flight_number", DAY, "scheduled_arrival_station_code", "difficulty_score",
                        "daily_rank", "flights_per_day", "daily_percentile", "difficulty_classification",
@@ -118,12 +118,9 @@ SCORE_VIEW = ["company_id", "flight_number", DAY, "scheduled_arrival_station_cod
 
 def _finished_days(spark: SparkSession, output: str) -> set:
     path = os.path.join(output, LEDGER)
-    try:
-        return {r[0] for r in spark.read.parquet(path).select(DAY).distinct().collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return set()
-        raise
+    if not path_exists(spark, path):
+        return set()
+    return {r[0] for r in spark.read.parquet(path).select(DAY).distinct().collect()}
 
 
 def score_days(inputs: FlightInputs, days: Sequence, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -20,8 +20,9 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(folder, f"{name}.{fmt}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, for local paths and any file system URI Spark can reach."""
+    if ":" not in path:
         return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -47,7 +48,7 @@ def clean_floats(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table from ``folder/name.parquet``; a typed empty table when absent."""
     path = table_path(folder, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         if name in SCHEMAS:
             return empty_table(spark, name)
         raise FileNotFoundError(path)
