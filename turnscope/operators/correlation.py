@@ -26,13 +26,18 @@ from turnscope.operators.ordering import buckets_for, largest_group, value_ladde
 ship_module(__name__)
 
 
+def clip_unit(r: Column) -> Column:
+    """r clipped to [-1, 1]; NULL stays NULL (``greatest`` and ``least`` alone would skip it)."""
+    return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson r over rows where both are non-null; NULL when undefined. Clipped to [-1, 1]."""
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
     x, y = x.cast("double"), y.cast("double")
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    return clip_unit(r)
 
 
 def pearson_or_zero(x: str | Column, y: str | Column) -> Column:
@@ -152,7 +157,7 @@ def spearman_pairs(cells: DataFrame) -> DataFrame:
     vy = F.col("syy") - F.col("n") * c * c
     eps = F.lit(1e-9) * F.col("n") * F.col("n")
     r = F.when((F.col("n") >= 2) & (vx > eps) & (vy > eps), cov / F.sqrt(vx * vy))
-    r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    r = clip_unit(r)
     return agg.select("a", "b", r.alias("r"), F.col("n").cast("long").alias("n"))
 
 
@@ -311,7 +316,7 @@ def kendall_pairs(cells: DataFrame, strips: int | None = None) -> DataFrame:
     c_minus_d = n0 - F.col("n1") - F.col("n2") + F.col("n3") - F.lit(2.0) * F.coalesce(F.col("D"), F.lit(0.0))
     den = F.sqrt((n0 - F.col("n1")) * (n0 - F.col("n2")))
     r = F.when(den > 0, c_minus_d / den)
-    r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    r = clip_unit(r)
     return stats.select("a", "b", r.alias("r"), F.col("n").cast("long").alias("n"))
 
 
