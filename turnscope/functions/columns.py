@@ -55,9 +55,12 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def clean_text(c: str | Column) -> Column:
-    """Trim leading and trailing white space (Unicode-aware) and lower-case."""
-    return F.lower(F.regexp_replace(col(c), r"(?U)^\s+|\s+$", ""))
+    """Trim leading and trailing white space and lower-case."""
+    return F.lower(F.btrim(col(c), F.lit(WHITE_SPACE)))
 
 
 def lookup(c: str | Column, pairs, default=None) -> Column:

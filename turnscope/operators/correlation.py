@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnscope.functions.shipping import ship_module
+from turnscope.operators.materialize import materialize
 from turnscope.operators.ordering import buckets_for, largest_group, value_ladder
 
 ship_module(__name__)
@@ -93,26 +94,32 @@ def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
 
 
+def pair_values(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows exploded into (a, b, x, y), one per pair, before any shuffle."""
+    structs = [
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs
+    ]
+    return df.select(F.explode(F.array(*structs)).alias("_p")).select("_p.*")
+
+
 def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(a, b, r, n) for every ordered pair, a = b included, from one aggregate."""
-    pairs = _pairs(columns)
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [pearson(a, b).alias(f"r{i}"), pair_count(a, b).alias(f"n{i}")]
-    for j, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"dn{j}"), F.var_pop(v).alias(f"dv{j}")]
-    wide = df.agg(*aggs)
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        for x, y in ((a, b), (b, a)):
-            structs.append(F.struct(F.lit(x).alias("a"), F.lit(y).alias("b"),
-                                    F.col(f"r{i}").alias("r"), F.col(f"n{i}").cast("long").alias("n")))
-    for j, c in enumerate(columns):
-        r = F.when((F.col(f"dn{j}") >= 2) & (F.col(f"dv{j}") > 0), F.lit(1.0))
-        structs.append(F.struct(F.lit(c).alias("a"), F.lit(c).alias("b"), r.alias("r"),
-                                F.col(f"dn{j}").cast("long").alias("n")))
-    return wide.select(F.explode(F.array(*structs)).alias("_p")).select("_p.a", "_p.b", "_p.r", "_p.n")
+    """(a, b, r, n) for every ordered pair, a = b included.
+
+    Rows are exploded into one (pair, x, y) row per pair and grouped by pair, so the aggregate
+    stays four functions wide whatever the number of columns, and map-side partial aggregation
+    leaves a few rows per task to shuffle."""
+    columns = list(columns)
+    pairs = _pairs(columns) + [(c, c) for c in columns]
+    stats = pair_values(df, pairs).groupBy("a", "b").agg(
+        pearson("x", "y").alias("r"), pair_count("x", "y").cast("long").alias("n"),
+        F.var_pop(F.when(F.col("y").isNotNull(), F.col("x"))).alias("_vx"))
+    diag = F.col("a") == F.col("b")
+    stats = stats.withColumn("r", F.when(diag, F.when((F.col("n") >= 2) & (F.col("_vx") > 0), F.lit(1.0)))
+                             .otherwise(F.col("r"))).drop("_vx")
+    mirrored = stats.where(~diag).select(F.col("b").alias("a"), F.col("a").alias("b"), "r", "n")
+    return stats.unionByName(mirrored)
 
 
 def pair_cells(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -342,17 +349,25 @@ def _strip_discordant(cells: DataFrame, strips: int) -> DataFrame:
     return cross.unionByName(within).groupBy("a", "b").agg(F.sum("d").alias("D"))
 
 
-def rank_matrix(df: DataFrame, columns: Sequence[str], method: str) -> DataFrame:
-    """(a, b, r, n) for every ordered pair by Spearman or Kendall; the diagonal is 1 when defined."""
+def rank_matrix(df: DataFrame, columns: Sequence[str], methods: Sequence[str] = ("spearman", "kendall")) -> DataFrame:
+    """(method, a, b, r, n) for every ordered pair by Spearman and/or Kendall; the diagonal is 1
+    when defined. The value cells of all pairs are built once and, when every pair fits one
+    task, both coefficients come from the same grouped pass."""
+    columns = list(columns)
     pairs = _pairs(columns)
     spark = df.sparkSession
-    schema = "a string, b string, r double, n long"
+    parts = []
     if pairs:
-        cells = pair_cells(df, pairs)
-        half = rank_pairs(cells, method)
-        full = half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "r", "n"))
-    else:
-        full = spark.createDataFrame([], schema)
+        cells = materialize(pair_cells(df, pairs))
+        largest = largest_group(cells.select("a", "b"), ["a", "b"])
+        if buckets_for(largest) <= 1:
+            stats = cells.groupBy("a", "b").applyInPandas(_pair_rank_stats, RANK_STATS_SCHEMA)
+            halves = {m: stats.select("a", "b", F.col(m).alias("r"), "n") for m in methods}
+        else:
+            halves = {m: (spearman_pairs(cells) if m == "spearman" else kendall_pairs(cells)) for m in methods}
+        for m, half in halves.items():
+            both = half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "r", "n"))
+            parts.append(both.select(F.lit(m).alias("method"), "a", "b", "r", "n"))
     diag_aggs = []
     for j, c in enumerate(columns):
         v = F.col(c).cast("double")
@@ -363,17 +378,26 @@ def rank_matrix(df: DataFrame, columns: Sequence[str], method: str) -> DataFrame
                  F.col(f"dn{j}").cast("long").alias("n"))
         for j, c in enumerate(columns)
     ])).alias("_d")).select("_d.*")
-    return full.unionByName(diag)
+    for m in methods:
+        parts.append(diag.select(F.lit(m).alias("method"), "a", "b", "r", "n"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str],
                        methods: Sequence[str] = ("pearson", "spearman", "kendall")) -> DataFrame:
     """(method, a, b, r, n) for each method and ordered pair of ``columns``."""
-    out = None
-    for m in methods:
-        part = pearson_matrix(df, columns) if m == "pearson" else rank_matrix(df, columns, m)
-        part = part.select(F.lit(m).alias("method"), "a", "b", "r", "n")
-        out = part if out is None else out.unionByName(part)
+    parts = []
+    if "pearson" in methods:
+        parts.append(pearson_matrix(df, columns).select(F.lit("pearson").alias("method"), "a", "b", "r", "n"))
+    rank_methods = [m for m in methods if m != "pearson"]
+    if rank_methods:
+        parts.append(rank_matrix(df, columns, rank_methods))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +31,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it from there afterwards.
+    """Write ``df`` once as a Parquet table in the checkpoint folder and read it back.
 
     Later branches of the plan then start from the written files instead of re-running the
-    joins that built ``df``, and a lost executor re-reads them rather than recomputing. Without
-    a checkpoint folder the plan is returned unchanged.
+    joins that built ``df``; a lost executor re-reads them rather than recomputing, and scans of
+    the table still prune columns and push filters. (An eager ``checkpoint()`` would run the
+    plan twice, once to count and once to write.) Without a checkpoint folder the plan is
+    returned unchanged.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = os.path.join(base, f"turnscope-table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -56,28 +56,23 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column, n, mean, std, min, max, skewness, kurtosis, std_pop) per column in one aggregate.
+    """(column, n, mean, std, min, max, skewness, kurtosis, std_pop) per column.
 
     Skewness is m3 / m2^1.5 and kurtosis m4 / m2^2 - 3 over population central moments; both
-    are NULL when m2 is 0 or there are no values.
+    are NULL when m2 is 0 or there are no values. Columns are unpivoted map-side and grouped,
+    so the aggregate stays narrow whatever the number of columns.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
-                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"), F.var_pop(v).alias(f"vp{i}"),
-                 F.skewness(v).alias(f"sk{i}"), F.kurtosis(v).alias(f"ku{i}"), F.stddev_pop(v).alias(f"sp{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(columns):
-        ok = F.col(f"vp{i}") > 0
-        rows.append(F.struct(
-            F.lit(c).alias("column"), F.col(f"n{i}").cast("long").alias("n"), F.col(f"mean{i}").alias("mean"),
-            F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"),
-            F.when(ok, F.col(f"sk{i}")).alias("skewness"), F.when(ok, F.col(f"ku{i}")).alias("kurtosis"),
-            F.col(f"sp{i}").alias("std_pop"),
-        ))
-    return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    spark = df.sparkSession
+    v = F.col("value")
+    stats = _long(df, columns).groupBy("column").agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"), F.var_pop(v).alias("_vp"),
+        F.skewness(v).alias("_sk"), F.kurtosis(v).alias("_ku"), F.stddev_pop(v).alias("std_pop"))
+    ok = F.col("_vp") > 0
+    out = stats.select("column", F.col("n").cast("long").alias("n"), "mean", "std", "min", "max",
+                       F.when(ok, F.col("_sk")).alias("skewness"), F.when(ok, F.col("_ku")).alias("kurtosis"),
+                       "std_pop")
+    return _names(spark, columns).join(out, "column", "left").orderBy("_ord").drop("_ord")
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], named_probs: Sequence[tuple[str, float]],
