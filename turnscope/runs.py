@@ -182,7 +182,9 @@ def destination_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def operational_insights(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.operational_insights(spark, _scored(spark, folder))
+    record = reports.operational_insights(spark, materialize(_scored(spark, folder)))
+    sinks.write_json(record, sinks.scratch_path(spark, "operational-insights"))
+    return record
 
 
 def drop_incomplete_flights(spark: SparkSession, folder: str) -> DataFrame:
