@@ -321,3 +321,193 @@ ORACLE_SQL = {
     "table_summary": TABLE_SUMMARY_SQL,
     "duplicate_rows": DUPLICATE_ROWS_SQL,
 }
+
+
+# Profiles of the scored flights ---------------------------------------------------------------
+
+_NUMERIC = ("passenger_count", "ssr_count", "transfer_count", "origin_count", "total_bags", "load_pct",
+            "transfer_to_checked_ratio", "ground_pressure", "delay_minutes", "late_departure", "ssr_per_pax",
+            "difficulty_score")
+
+_SCORED_FACTS = _SCORED + """,
+sf AS (
+  SELECT """ + _FACT_COLUMNS + """, difficulty_score, difficulty_classification FROM scored),
+long AS (
+  SELECT * FROM (UNPIVOT (SELECT """ + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _NUMERIC) + """ FROM sf)
+                 ON """ + ", ".join(_NUMERIC) + """ INTO NAME "column" VALUE value)),
+mom AS (
+  SELECT "column", COUNT(value) AS n, AVG(value) AS mean, STDDEV_SAMP(value) AS std, MIN(value) AS min,
+         MAX(value) AS max, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3, VAR_POP(value) AS m2
+  FROM long GROUP BY 1),
+central AS (
+  SELECT l."column", AVG(POWER(l.value - m.mean, 3)) AS m3, AVG(POWER(l.value - m.mean, 4)) AS m4
+  FROM long l JOIN mom m USING ("column") GROUP BY 1)"""
+
+NUMERIC_PROFILE_SQL = _with("""
+SELECT m."column", CAST(m.n AS BIGINT) AS n, m.mean, m.median, m.std, m.min, m.max, m.q1, m.q3, m.q3 - m.q1 AS iqr,
+       CASE WHEN m.m2 > 0 THEN c.m3 / POWER(m.m2, 1.5) END AS skewness,
+       CASE WHEN m.m2 > 0 THEN c.m4 / (m.m2 * m.m2) - 3 END AS kurtosis
+FROM mom m JOIN central c USING ("column")""", _SCORED_FACTS)
+
+OUTLIERS_IQR_SQL = _with("""
+SELECT m."column", m.q1, m.q3, m.q1 - 1.5 * (m.q3 - m.q1) AS lower, m.q3 + 1.5 * (m.q3 - m.q1) AS upper,
+       CAST((SELECT COUNT(*) FROM long l WHERE l."column" = m."column"
+              AND (l.value < m.q1 - 1.5 * (m.q3 - m.q1) OR l.value > m.q3 + 1.5 * (m.q3 - m.q1))) AS BIGINT) AS outliers,
+       100.0 * (SELECT COUNT(*) FROM long l WHERE l."column" = m."column"
+              AND (l.value < m.q1 - 1.5 * (m.q3 - m.q1) OR l.value > m.q3 + 1.5 * (m.q3 - m.q1)))
+             / (SELECT COUNT(*) FROM sf) AS outlier_pct
+FROM mom m""", _SCORED_FACTS)
+
+OUTLIERS_ZSCORE_SQL = _with("""
+SELECT m."column", m.mean, SQRT(m.m2) AS std_pop,
+       CAST((SELECT COUNT(*) FROM long l WHERE l."column" = m."column" AND m.m2 > 0
+              AND ABS(l.value - m.mean) / SQRT(m.m2) > 3) AS BIGINT) AS outliers,
+       100.0 * (SELECT COUNT(*) FROM long l WHERE l."column" = m."column" AND m.m2 > 0
+              AND ABS(l.value - m.mean) / SQRT(m.m2) > 3) / (SELECT COUNT(*) FROM sf) AS outlier_pct
+FROM mom m""", _SCORED_FACTS)
+
+TARGET_NORMALITY_SQL = _with("""
+SELECT CAST(m.n AS BIGINT) AS n, m.mean, m.median, m.std,
+       CASE WHEN m.m2 > 0 THEN c.m3 / POWER(m.m2, 1.5) END AS skewness,
+       CASE WHEN m.m2 > 0 THEN c.m4 / (m.m2 * m.m2) - 3 END AS kurtosis,
+       CASE WHEN m.m2 > 0 THEN m.n / 6.0 * (POWER(c.m3 / POWER(m.m2, 1.5), 2)
+            + POWER(c.m4 / (m.m2 * m.m2) - 3, 2) / 4.0) END AS jb,
+       CASE WHEN m.m2 > 0 THEN EXP(-(m.n / 6.0 * (POWER(c.m3 / POWER(m.m2, 1.5), 2)
+            + POWER(c.m4 / (m.m2 * m.m2) - 3, 2) / 4.0)) / 2.0) END AS p_value
+FROM mom m JOIN central c USING ("column") WHERE m."column" = 'difficulty_score'""", _SCORED_FACTS)
+
+TARGET_BALANCE_SQL = _with("""
+SELECT difficulty_classification, CAST(COUNT(*) AS BIGINT) AS flights,
+       COUNT(*) / (SELECT COUNT(*) FROM sf)::DOUBLE AS share,
+       COUNT(*) = MAX(COUNT(*)) OVER () AS is_most, COUNT(*) = MIN(COUNT(*)) OVER () AS is_least
+FROM sf WHERE difficulty_classification IS NOT NULL GROUP BY 1""", _SCORED_FACTS)
+
+BIN_EQUAL_WIDTH_SQL = _with("""
+SELECT bin, lower, upper, CAST(flights AS BIGINT) AS flights, flights / NULLIF(n, 0)::DOUBLE AS share FROM (
+  SELECT 'Low' AS bin, a AS lower, a + (b - a) / 3 AS upper,
+         (SELECT COUNT(*) FROM sf WHERE a <> b AND difficulty_score <= a + (b - a) / 3) AS flights, n, 0 AS o FROM e
+  UNION ALL
+  SELECT 'Medium', a + (b - a) / 3, a + 2 * (b - a) / 3,
+         (SELECT COUNT(*) FROM sf WHERE difficulty_score IS NOT NULL AND (a = b OR
+            (difficulty_score > a + (b - a) / 3 AND difficulty_score <= a + 2 * (b - a) / 3))), n, 1 FROM e
+  UNION ALL
+  SELECT 'High', a + 2 * (b - a) / 3, b,
+         (SELECT COUNT(*) FROM sf WHERE a <> b AND difficulty_score > a + 2 * (b - a) / 3), n, 2 FROM e)""",
+    _SCORED_FACTS + """,
+e AS (SELECT MIN(difficulty_score) AS a, MAX(difficulty_score) AS b, COUNT(difficulty_score) AS n FROM sf)""")
+
+BIN_QUANTILE_SQL = _with("""
+SELECT bin, lower, upper, CAST(flights AS BIGINT) AS flights FROM (
+  SELECT 'Low' AS bin, mn AS lower, c1 AS upper,
+         (SELECT COUNT(*) FROM sf WHERE difficulty_score <= c1) AS flights FROM edges
+  UNION ALL SELECT 'Medium', c1, c2,
+         (SELECT COUNT(*) FROM sf WHERE difficulty_score > c1 AND difficulty_score <= c2) FROM edges
+  UNION ALL SELECT 'High', c2, mx,
+         (SELECT COUNT(*) FROM sf WHERE difficulty_score > c1 AND difficulty_score > c2) FROM edges)""",
+    _SCORED_FACTS + """,
+q AS (SELECT MIN(difficulty_score) AS mn, MAX(difficulty_score) AS mx,
+             quantile_cont(difficulty_score, 1.0 / 3) AS t1, quantile_cont(difficulty_score, 2.0 / 3) AS t2,
+             quantile_cont(difficulty_score, 0.33) AS f1, quantile_cont(difficulty_score, 0.67) AS f2 FROM sf),
+edges AS (SELECT mn, mx, CASE WHEN mn < t1 AND t1 < t2 AND t2 < mx THEN t1 ELSE f1 END AS c1,
+                 CASE WHEN mn < t1 AND t1 < t2 AND t2 < mx THEN t2 ELSE f2 END AS c2 FROM q)""")
+
+HISTOGRAM_SQL = _with("""
+SELECT CAST(i AS INTEGER) AS bin,
+       CASE WHEN b = a THEN a ELSE a + (i - 1) * (b - a) / 25 END AS lower,
+       CASE WHEN b = a THEN a WHEN i = 25 THEN b ELSE a + i * (b - a) / 25 END AS upper,
+       CAST((SELECT COUNT(*) FROM sf WHERE difficulty_score IS NOT NULL AND
+             (CASE WHEN b = a THEN 1 ELSE LEAST(CAST(FLOOR((difficulty_score - a) / ((b - a) / 25)) AS INTEGER) + 1, 25)
+              END) = i) AS BIGINT) AS flights
+FROM range(1, 26) t(i), (SELECT MIN(difficulty_score) AS a, MAX(difficulty_score) AS b FROM sf)""", _SCORED_FACTS)
+
+BOX_STATS_SQL = _with("""
+SELECT fleet_type, CAST(n AS BIGINT) AS n, q1, median, q3, whisker_low, whisker_high,
+       CAST((SELECT COUNT(*) FROM sf s WHERE s.fleet_type = w.fleet_type AND s.difficulty_score IS NOT NULL
+             AND (s.difficulty_score < whisker_low OR s.difficulty_score > whisker_high)) AS BIGINT) AS outliers
+FROM (
+  SELECT f.*, (SELECT MIN(difficulty_score) FROM sf s WHERE s.fleet_type = f.fleet_type
+                AND s.difficulty_score >= f.q1 - 1.5 * (f.q3 - f.q1)) AS whisker_low,
+              (SELECT MAX(difficulty_score) FROM sf s WHERE s.fleet_type = f.fleet_type
+                AND s.difficulty_score <= f.q3 + 1.5 * (f.q3 - f.q1)) AS whisker_high
+  FROM (SELECT fleet_type, COUNT(difficulty_score) AS n, quantile_cont(difficulty_score, 0.25) AS q1,
+               quantile_cont(difficulty_score, 0.5) AS median, quantile_cont(difficulty_score, 0.75) AS q3
+        FROM sf WHERE fleet_type IS NOT NULL AND difficulty_score IS NOT NULL GROUP BY 1) f) w""", _SCORED_FACTS)
+
+SEGMENT_STATS_SQL = _with("""
+SELECT segment_column, segment_value, mean, median, std, CAST(n AS BIGINT) AS n,
+       CASE WHEN mean IS NULL OR std IS NULL OR mean = 0 THEN NULL ELSE std / mean END AS cv
+FROM (
+  SELECT segment_column, segment_value,
+         round_even(AVG(difficulty_score), 4) AS mean, round_even(quantile_cont(difficulty_score, 0.5), 4) AS median,
+         round_even(STDDEV_SAMP(difficulty_score), 4) AS std, COUNT(*) AS n
+  FROM (SELECT 'company_id' AS segment_column, company_id AS segment_value, difficulty_score FROM sf
+        UNION ALL SELECT 'fleet_type', fleet_type, difficulty_score FROM sf
+        UNION ALL SELECT 'scheduled_arrival_station_code', scheduled_arrival_station_code, difficulty_score FROM sf)
+  WHERE segment_value IS NOT NULL AND difficulty_score IS NOT NULL GROUP BY 1, 2)""", _SCORED_FACTS)
+
+LOAD_SUMMARY_SQL = _with("""
+SELECT 100.0 * AVG(load_pct) AS avg_load_pct,
+       CAST(COUNT(*) FILTER (WHERE load_pct > 0.85) AS BIGINT) AS high_load_flights,
+       CAST(COUNT(*) FILTER (WHERE load_pct >= 0.70 AND load_pct <= 0.85) AS BIGINT) AS medium_load_flights,
+       quantile_cont(load_pct, 0.25) AS load_q1, quantile_cont(load_pct, 0.5) AS load_median,
+       quantile_cont(load_pct, 0.75) AS load_q3,
+       COALESCE(CASE WHEN VAR_POP(load_pct) FILTER (WHERE difficulty_score IS NOT NULL) > 0
+                      AND VAR_POP(difficulty_score) FILTER (WHERE load_pct IS NOT NULL) > 0
+                     THEN CORR(load_pct, difficulty_score) END, 0.0) AS load_score_corr
+FROM sf""", _SCORED_FACTS)
+
+CORR_PEARSON_SQL = _with("""
+SELECT COALESCE(CASE WHEN VAR_POP(delay_minutes) FILTER (WHERE difficulty_score IS NOT NULL) > 0
+                      AND VAR_POP(difficulty_score) FILTER (WHERE delay_minutes IS NOT NULL) > 0
+                     THEN CORR(delay_minutes, difficulty_score) END, 0.0) AS r,
+       CAST(COUNT(*) FILTER (WHERE delay_minutes IS NOT NULL AND difficulty_score IS NOT NULL) AS BIGINT) AS n
+FROM sf""", _SCORED_FACTS)
+
+MISSING_PROFILE_SQL = """
+SELECT "column", CAST(position AS INTEGER) AS position, CAST(missing AS BIGINT) AS missing,
+       100.0 * missing / (SELECT COUNT(*) FROM flights) AS missing_pct
+FROM (SELECT * FROM (VALUES """ + ", ".join(
+    f"('{c}', {i + 1}, (SELECT COUNT(*) FROM flights WHERE {c} IS NULL))" for i, c in enumerate((
+        "company_id", "flight_number", "scheduled_departure_date_local", "scheduled_departure_station_code",
+        "scheduled_arrival_station_code", "scheduled_departure_datetime_local", "scheduled_arrival_datetime_local",
+        "actual_departure_datetime_local", "actual_arrival_datetime_local", "total_seats", "fleet_type", "carrier",
+        "scheduled_ground_time_minutes", "actual_ground_time_minutes", "minimum_turn_minutes"))) + """
+      ) t("column", position, missing))"""
+
+_TEXT = ("company_id", "flight_number", "scheduled_departure_station_code", "scheduled_arrival_station_code",
+         "fleet_type", "carrier")
+
+_TEXT_COUNTS = "WITH counts AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {c} AS value, COUNT(*) AS rows FROM flights WHERE {c} IS NOT NULL GROUP BY 2"
+    for c in _TEXT) + ")"
+
+CATEGORICAL_PROFILE_SQL = _TEXT_COUNTS + """
+SELECT "column", CAST(COUNT(*) AS BIGINT) AS distinct_values,
+       MAX(value) FILTER (WHERE rn = 1) AS top_value,
+       CAST(MAX(rows) FILTER (WHERE rn = 1) AS BIGINT) AS top_count
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY "column" ORDER BY rows DESC, CAST(value AS BLOB)) AS rn FROM counts)
+GROUP BY 1"""
+
+TOP_VALUES_SQL = _TEXT_COUNTS + """
+SELECT "column", CAST(position AS INTEGER) AS position, value, CAST(rows AS BIGINT) AS rows FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY "column" ORDER BY rows DESC, CAST(value AS BLOB)) AS position FROM counts)
+WHERE position <= 10"""
+
+ORACLE_SQL.update({
+    "numeric_profile": NUMERIC_PROFILE_SQL,
+    "outliers_iqr": OUTLIERS_IQR_SQL,
+    "outliers_zscore": OUTLIERS_ZSCORE_SQL,
+    "target_normality": TARGET_NORMALITY_SQL,
+    "target_balance": TARGET_BALANCE_SQL,
+    "bin_equal_width": BIN_EQUAL_WIDTH_SQL,
+    "bin_quantile": BIN_QUANTILE_SQL,
+    "histogram": HISTOGRAM_SQL,
+    "box_stats": BOX_STATS_SQL,
+    "segment_stats": SEGMENT_STATS_SQL,
+    "load_summary": LOAD_SUMMARY_SQL,
+    "corr_pearson": CORR_PEARSON_SQL,
+    "missing_profile": MISSING_PROFILE_SQL,
+    "categorical_profile": CATEGORICAL_PROFILE_SQL,
+    "top_values": TOP_VALUES_SQL,
+})
