@@ -124,8 +124,18 @@ class ScoringConfig:
     international_codes: tuple[str, ...] = INTERNATIONAL_CODES
     weights: dict = field(default_factory=lambda: dict(WEIGHT_PROFILES))
 
-    def profile_weights(self, profile: str | None = None) -> tuple[tuple[str, float], ...]:
+    def profile_weights(self, profile: str | None = None, columns=None) -> tuple[tuple[str, float], ...]:
+        """Weights of a named profile. ``auto`` picks the richest profile whose inputs the table
+        has: full with a master index, advanced with the complexity scores, else base."""
         name = profile or self.profile
+        if name == "auto":
+            cols = set(columns or ())
+            if "master_complexity_index" in cols:
+                name = "full"
+            elif {"passenger_complexity_score", "baggage_complexity_score", "operational_pressure_score"} <= cols:
+                name = "advanced"
+            else:
+                name = "base"
         if name not in self.weights:
             raise ValueError(f"unknown weight profile {name!r}; known: {sorted(self.weights)}")
         return self.weights[name]

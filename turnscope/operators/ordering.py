@@ -57,7 +57,9 @@ def _bucketed_counts(df: DataFrame, value: str, by: Sequence[str], weight: str |
     if buckets <= 1:
         return counts.withColumn("bucket", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy(*by).agg(F.percentile_approx(value, probs, 1000).alias("_cuts"))
+    # Cut points only balance the buckets; their rank error stays well under one bucket's share.
+    accuracy = max(1000, 20 * buckets)
+    cuts = counts.groupBy(*by).agg(F.percentile_approx(value, probs, accuracy).alias("_cuts"))
     return (
         _join_small(counts, cuts, by)
         .withColumn("bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(value))))

@@ -33,6 +33,21 @@ def _keyed(df: DataFrame, cols) -> DataFrame:
     return df.where(cond)
 
 
+def normalize_keys(df: DataFrame) -> DataFrame:
+    """Give the flight-key columns one type across tables: carrier and flight number as text
+    (leading zeros kept), the day as DATE. Other columns are unchanged."""
+    types = {"company_id": "string", "flight_number": "string", DAY: "date", "record_locator": "string"}
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in df.columns})
+
+
+def conform_columns(df: DataFrame, keep, defaults: dict | None = None) -> DataFrame:
+    """Keep the listed columns that exist, in order, and add each absent column of ``defaults``
+    with its default value."""
+    cols = [c for c in keep if c in df.columns]
+    extra = {c: F.lit(v) for c, v in (defaults or {}).items() if c not in df.columns}
+    return df.select(*cols).withColumns(extra) if extra else df.select(*cols)
+
+
 def passengers_per_flight(bookings: DataFrame) -> DataFrame:
     """Booked passengers per flight key; repeated bookings all count, NULL pax is skipped."""
     return _keyed(bookings, K).groupBy(*K).agg(

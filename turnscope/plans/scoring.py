@@ -62,7 +62,9 @@ def score_flights(
     rank), flights_per_day, daily_percentile and difficulty_classification. ``day_count`` and
     ``busiest_day`` (rows on the largest day), when known, save a pass each.
     """
-    weights = cfg.profile_weights(profile)
+    weights = cfg.profile_weights(profile, facts.columns)
+    if DAY not in facts.columns:
+        return score_without_day(facts, cfg)
     df = add_positive_parts(facts)
     to_normalise = [n for n, _ in weights if n not in UNNORMALISED_INPUTS and n in df.columns]
     if day_count is None:
@@ -122,3 +124,18 @@ def global_rank(scored: DataFrame, score: str = "difficulty_score",
         "global_class": F.when(label == "Low", F.lit("Easy")).when(label == "Medium", F.lit("Medium"))
         .when(label == "High", F.lit("Difficult")),
     }).drop("_lo", "_hi", "_rows")
+
+
+def score_without_day(facts: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Scoring for a table without a departure day: the base profile's inputs are scaled over the
+    whole table, and flights are ranked and classed globally (see :func:`global_rank`)."""
+    from turnscope.operators.normalize import minmax_global
+
+    weights = cfg.profile_weights("base")
+    df = add_positive_parts(facts)
+    inputs = [n for n, _ in weights if n in df.columns]
+    df = minmax_global(df, inputs)
+    df = df.withColumn("difficulty_score", weighted_sum(df, weights, set(inputs))).drop(*[f"{n}_norm" for n in inputs])
+    ranked = global_rank(df, "difficulty_score", cfg)
+    return ranked.withColumnsRenamed({"global_rank": "rank", "global_percentile": "percentile",
+                                      "global_class": "difficulty_classification"})

@@ -57,3 +57,8 @@ def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table"), "rows", F.lit(len(df.columns)).alias("columns"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def table_preview(df: DataFrame, rows: int = 5) -> DataFrame:
+    """The first ``rows`` rows of a table, for a quick look at a loaded input."""
+    return df.limit(rows)
