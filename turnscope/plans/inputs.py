@@ -56,8 +56,10 @@ class FlightInputs:
                              keep_inputs=keep_inputs)
 
     def scored_facts(self, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-        """The published fact columns with the base-profile score and class of the same row."""
-        return self.scored("base", cfg).select(*FACT_COLUMNS, "difficulty_score", "difficulty_classification")
+        """The published fact columns with the base-profile score and class of the same row,
+        written once so that reports reading it several times do not score again."""
+        return materialize(
+            self.scored("base", cfg).select(*FACT_COLUMNS, "difficulty_score", "difficulty_classification"))
 
 
 # Numeric columns of the scored fact view, in column order; booleans and text are left out.

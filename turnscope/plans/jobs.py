@@ -75,7 +75,7 @@ def complete_analysis_job(spark: SparkSession, inputs: str, output: str,
     tables = load_tables(spark, inputs, RAW_INPUTS + ("sentiment_words",))
     validate.require_valid(validate.validate_inputs(spark, {n: tables[n] for n in USED_INPUTS}))
     i = FlightInputs(tables["flights"], tables["bookings"], tables["remarks"], tables["bags"])
-    scored = materialize(i.scored_facts(cfg))
+    scored = i.scored_facts(cfg)
     numeric = FACT_NUMERIC + [TARGET]
     comments = materialize(sentiment.sentiment_scores(
         tables["remarks"], "agent_comment", tables["sentiment_words"], keep=["record_locator"]))

@@ -182,7 +182,7 @@ def destination_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def operational_insights(spark: SparkSession, folder: str) -> DataFrame:
-    record = reports.operational_insights(spark, materialize(_scored(spark, folder)))
+    record = reports.operational_insights(spark, _scored(spark, folder))
     sinks.write_json(record, sinks.scratch_path(spark, "operational-insights"))
     return record
 
@@ -315,7 +315,7 @@ def corr_kendall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corr_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return corr.correlation_matrix(materialize(_scored(spark, folder)), NUMERIC_WITH_TARGET)
+    return corr.correlation_matrix(_scored(spark, folder), NUMERIC_WITH_TARGET)
 
 
 def _pearson_upper(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,7 +341,7 @@ def segmented_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tercile_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.tercile_correlation(materialize(_scored(spark, folder)), TARGET, FACT_NUMERIC)
+    return analysis.tercile_correlation(_scored(spark, folder), TARGET, FACT_NUMERIC)
 
 
 def mutual_information(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,7 +349,7 @@ def mutual_information(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    return corr.feature_importance(materialize(_scored(spark, folder)), TARGET, FACT_NUMERIC)
+    return corr.feature_importance(_scored(spark, folder), TARGET, FACT_NUMERIC)
 
 
 def root_cause_chains(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,7 +357,7 @@ def root_cause_chains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relationship_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.relationship_counts(materialize(_scored(spark, folder)), TARGET, FACT_NUMERIC)
+    return analysis.relationship_counts(_scored(spark, folder), TARGET, FACT_NUMERIC)
 
 
 # Text -----------------------------------------------------------------------------------------
@@ -388,23 +388,23 @@ def _comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insights_report(spark: SparkSession, folder: str) -> DataFrame:
-    scored = materialize(_scored(spark, folder))
+    scored = _scored(spark, folder)
     return bundles.insights_report(scored, TARGET, FACT_NUMERIC, _comments(spark, folder))
 
 
 def dashboard_data(spark: SparkSession, folder: str) -> DataFrame:
-    scored = materialize(_scored(spark, folder))
+    scored = _scored(spark, folder)
     return bundles.dashboard_data(scored, TARGET, FACT_NUMERIC, _comments(spark, folder))
 
 
 def recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    scored = materialize(_scored(spark, folder))
+    scored = _scored(spark, folder)
     return bundles.recommendations(scored, read_table(spark, folder, "flights"), TARGET, FACT_NUMERIC)
 
 
 def eda_report(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
-    scored = materialize(i.scored_facts())
+    scored = i.scored_facts()
     operational = bundles.operational_eda(materialize(i.facts()), scored, i.flights)
     generic = bundles.generic_eda(scored, TARGET, NUMERIC_WITH_TARGET, "fleet_type")
     return operational.unionByName(generic)
