@@ -80,10 +80,12 @@ def top_by_abs(df: DataFrame, value: str, k: int, by: Sequence[str] = (), name:
                position: str = "position") -> DataFrame:
     """Keep the k rows with the largest |value| per group, ties by name; adds a 1-based position.
 
-    The input is a small per-feature result table, so the window per group is bounded."""
+    Magnitudes are compared at 12 decimal places, so values equal up to floating-point noise
+    (such as a column and a constant multiple of it) tie and fall back to the name. The input is
+    a small per-feature result table, so the window per group is bounded."""
     by = list(by)
     w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(
-        F.desc(F.abs(F.col(value))), F.col(name).asc()
+        F.desc(F.round(F.abs(F.col(value)), 12)), F.col(name).asc()
     )
     return df.withColumn(position, F.row_number().over(w).cast("int")).where(F.col(position) <= k)
 

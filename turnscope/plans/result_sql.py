@@ -511,3 +511,5 @@ ORACLE_SQL.update({
     "categorical_profile": CATEGORICAL_PROFILE_SQL,
     "top_values": TOP_VALUES_SQL,
 })
+
+SCORED_FACTS_SQL = _with("SELECT * FROM sf", _SCORED_FACTS)
