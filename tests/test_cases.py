@@ -298,3 +298,20 @@ def test_score_is_within_profile_sum(spark):
     scored = score_flights(built, "base").collect()
     assert len(scored) == 5
     assert all(0.0 <= r["difficulty_score"] <= 0.8 + 1e-12 for r in scored)
+
+
+def test_split_buckets_equal_single_window_on_scored_flights(spark):
+    from tests.conftest import data_dir
+    from turnscope.plans.inputs import FlightInputs
+    scored = FlightInputs.load(spark, data_dir("sf0.01")).scored("base").select(
+        "company_id", "flight_number", DAY, "difficulty_score")
+    keys = ["company_id", "flight_number", DAY, "difficulty_score"]
+    one = dense_rank_desc(scored, "difficulty_score", [DAY], 1e-12, "r", buckets=1)
+    many = dense_rank_desc(scored, "difficulty_score", [DAY], 1e-12, "r", buckets=6)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    g1 = dense_rank_desc(scored, "difficulty_score", [], 1e-12, "r", buckets=1).select(*keys, "r")
+    g9 = dense_rank_desc(scored, "difficulty_score", [], 1e-12, "r", buckets=9).select(*keys, "r")
+    assert g1.exceptAll(g9).count() == 0 and g9.exceptAll(g1).count() == 0
+    q1 = exact_quantiles(scored, "difficulty_score", [0.25, 0.5, 0.8], [DAY], buckets=1)
+    q4 = exact_quantiles(scored, "difficulty_score", [0.25, 0.5, 0.8], [DAY], buckets=4)
+    assert q1.exceptAll(q4).count() == 0 and q4.exceptAll(q1).count() == 0
