@@ -505,7 +505,7 @@ def mutual_information(df: DataFrame, target: str, features: Sequence[str], bins
 
     vb = binned("v", ["feature"])
     tb = binned("_t", [])
-    joint = (long.join(vb, ["feature", "v"]).join(F.broadcast(tb), ["_t"])
+    joint = (long.join(vb, ["feature", "v"]).join(tb, ["_t"])
              .groupBy("feature", "bin_v", "bin__t").agg(F.count(F.lit(1)).cast("double").alias("c")))
     w_f = Window.partitionBy("feature")
     joint = joint.withColumns({

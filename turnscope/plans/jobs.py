@@ -164,4 +164,4 @@ def read_incremental_scores(spark: SparkSession, output: str) -> DataFrame:
     """The day-partitioned score table, restricted to finished days, in the published columns."""
     scores = spark.read.parquet(os.path.join(output, "scores"))
     done = spark.read.parquet(os.path.join(output, LEDGER)).select(DAY).distinct()
-    return scores.join(F.broadcast(done), DAY, "left_semi").select(*SCORE_VIEW)
+    return scores.join(done, DAY, "left_semi").select(*SCORE_VIEW)

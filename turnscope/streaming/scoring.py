@@ -94,4 +94,4 @@ def current_scores(spark: SparkSession, output: str) -> DataFrame:
     """For every day, the rows of the latest batch that scored it."""
     log = spark.read.parquet(os.path.join(output, "log"))
     latest = log.groupBy(DAY).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(F.broadcast(latest), [DAY, "batch_id"], "left_semi").select(*SCORE_VIEW)
+    return log.join(latest, [DAY, "batch_id"], "left_semi").select(*SCORE_VIEW)
