@@ -353,3 +353,15 @@ def operational_insights(spark: SparkSession, scored: DataFrame, cfg: ScoringCon
 def drop_incomplete_flights(flights: DataFrame) -> DataFrame:
     cols = ["company_id", "flight_number", DAY, DEST, "scheduled_departure_datetime_local"]
     return flights.select(*cols).dropna(subset=[DAY, DEST, "scheduled_departure_datetime_local"])
+
+
+def fleet_turn_buffer(facts: DataFrame) -> DataFrame:
+    """Per fleet type (as written; NULL left out): flights, mean scheduled ground and minimum turn
+    minutes, mean buffer (ground minus minimum turn, over rows with both), and the share of
+    flights scheduled below their minimum turn (ground_pressure > 0), to size turn standards."""
+    sg, mt = F.col("scheduled_ground_time_minutes"), F.col("minimum_turn_minutes")
+    n = F.count(F.lit(1))
+    return (facts.where(F.col("fleet_type").isNotNull()).groupBy("fleet_type")
+            .agg(n.alias("flights"), F.avg(sg).alias("avg_scheduled_ground"), F.avg(mt).alias("avg_minimum_turn"),
+                 F.avg(sg - mt).alias("avg_buffer"),
+                 _pct(F.count_if(F.col("ground_pressure") > 0), n).alias("tight_pct")))

@@ -513,3 +513,12 @@ ORACLE_SQL.update({
 })
 
 SCORED_FACTS_SQL = _with("SELECT * FROM sf", _SCORED_FACTS)
+
+FLEET_TURN_BUFFER_SQL = _with("""
+SELECT fleet_type, CAST(COUNT(*) AS BIGINT) AS flights, AVG(scheduled_ground_time_minutes) AS avg_scheduled_ground,
+       AVG(minimum_turn_minutes) AS avg_minimum_turn,
+       AVG(scheduled_ground_time_minutes - minimum_turn_minutes) AS avg_buffer,
+       100.0 * COUNT(*) FILTER (WHERE ground_pressure > 0) / COUNT(*) AS tight_pct
+FROM facts WHERE fleet_type IS NOT NULL GROUP BY 1""", _FACTS)
+
+ORACLE_SQL["fleet_turn_buffer"] = FLEET_TURN_BUFFER_SQL

@@ -432,3 +432,7 @@ def score_flights_incremental(spark: SparkSession, folder: str) -> DataFrame:
     out = sinks.scratch_path(spark, "incremental-scores")
     jobs.score_flights_incremental(spark, folder, out)
     return jobs.read_incremental_scores(spark, out)
+
+
+def fleet_turn_buffer(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.fleet_turn_buffer(_inputs(spark, folder).facts())
