@@ -365,3 +365,35 @@ def fleet_turn_buffer(facts: DataFrame) -> DataFrame:
             .agg(n.alias("flights"), F.avg(sg).alias("avg_scheduled_ground"), F.avg(mt).alias("avg_minimum_turn"),
                  F.avg(sg - mt).alias("avg_buffer"),
                  _pct(F.count_if(F.col("ground_pressure") > 0), n).alias("tight_pct")))
+
+
+def route_delay_profile(facts: DataFrame, origin: str = "scheduled_departure_station_code",
+                        destination: str = DEST) -> DataFrame:
+    """Per route (as written; NULL ends left out) and scheduled departure hour: flights, mean
+    delay and the exact median and 90th percentile of delay_minutes, to see where schedule
+    padding is short."""
+    keyed = (facts.where(F.col(origin).isNotNull() & F.col(destination).isNotNull())
+             .select(F.col(origin).alias("origin"), F.col(destination).alias("destination"),
+                     F.hour("scheduled_departure_datetime_local").alias("departure_hour"), "delay_minutes"))
+    keys = ["origin", "destination", "departure_hour"]
+    head = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("flights"), F.avg("delay_minutes").alias("avg_delay"))
+    qs = quantile_columns(keyed, "delay_minutes", [("median_delay", 0.5), ("p90_delay", 0.9)], keys)
+    return head.join(qs, keys, "left").select(*keys, "flights", "avg_delay", "median_delay", "p90_delay")
+
+
+def ssr_mix_by_destination(remarks: DataFrame, bookings: DataFrame, flights: DataFrame) -> DataFrame:
+    """Share of each service request code among the requests reaching a destination. A request
+    reaches each distinct destination of the flights its booking is on (booking key equal to the
+    flight key), once per destination. Requests are counted per locator first."""
+    key = ["company_id", "flight_number", DAY]
+    per_locator = (remarks.where(F.col("record_locator").isNotNull() & F.col("special_service_request").isNotNull())
+                   .groupBy("record_locator", "special_service_request").agg(F.count(F.lit(1)).alias("_n")))
+    dests = (bookings.where(F.col("record_locator").isNotNull()).select("record_locator", *key).distinct()
+             .join(flights.where(F.col(DEST).isNotNull()).select(*key, DEST).distinct(), key)
+             .select("record_locator", DEST).distinct())
+    counts = (per_locator.join(dests, "record_locator")
+              .groupBy(DEST, "special_service_request").agg(F.sum("_n").cast("long").alias("requests")))
+    totals = counts.groupBy(DEST).agg(F.sum("requests").alias("_total"))
+    return counts.join(totals, DEST).select(
+        DEST, "special_service_request", "requests",
+        (F.col("requests") / F.col("_total").cast("double")).alias("share"))

@@ -522,3 +522,32 @@ SELECT fleet_type, CAST(COUNT(*) AS BIGINT) AS flights, AVG(scheduled_ground_tim
 FROM facts WHERE fleet_type IS NOT NULL GROUP BY 1""", _FACTS)
 
 ORACLE_SQL["fleet_turn_buffer"] = FLEET_TURN_BUFFER_SQL
+
+ROUTE_DELAY_PROFILE_SQL = _with("""
+SELECT scheduled_departure_station_code AS origin, scheduled_arrival_station_code AS destination,
+       CAST(hour(scheduled_departure_datetime_local) AS INTEGER) AS departure_hour,
+       CAST(COUNT(*) AS BIGINT) AS flights, AVG(delay_minutes) AS avg_delay,
+       quantile_cont(delay_minutes, 0.5) AS median_delay, quantile_cont(delay_minutes, 0.9) AS p90_delay
+FROM facts
+WHERE scheduled_departure_station_code IS NOT NULL AND scheduled_arrival_station_code IS NOT NULL
+GROUP BY 1, 2, 3""", _FACTS)
+
+SSR_MIX_BY_DESTINATION_SQL = """
+WITH reach AS (
+  SELECT DISTINCT b.record_locator, f.scheduled_arrival_station_code
+  FROM (SELECT DISTINCT record_locator, company_id, flight_number, scheduled_departure_date_local FROM bookings
+        WHERE record_locator IS NOT NULL) b
+  JOIN (SELECT DISTINCT company_id, flight_number, scheduled_departure_date_local, scheduled_arrival_station_code
+        FROM flights WHERE scheduled_arrival_station_code IS NOT NULL) f
+    ON f.company_id = b.company_id AND f.flight_number = b.flight_number
+   AND f.scheduled_departure_date_local = b.scheduled_departure_date_local),
+counts AS (
+  SELECT reach.scheduled_arrival_station_code, r.special_service_request, CAST(COUNT(*) AS BIGINT) AS requests
+  FROM remarks r JOIN reach ON reach.record_locator = r.record_locator
+  WHERE r.special_service_request IS NOT NULL GROUP BY 1, 2)
+SELECT scheduled_arrival_station_code, special_service_request, requests,
+       requests / SUM(requests) OVER (PARTITION BY scheduled_arrival_station_code)::DOUBLE AS share
+FROM counts"""
+
+ORACLE_SQL["route_delay_profile"] = ROUTE_DELAY_PROFILE_SQL
+ORACLE_SQL["ssr_mix_by_destination"] = SSR_MIX_BY_DESTINATION_SQL

@@ -436,3 +436,12 @@ def score_flights_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_turn_buffer(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fleet_turn_buffer(_inputs(spark, folder).facts())
+
+
+def route_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.route_delay_profile(_facts_wide(spark, folder))
+
+
+def ssr_mix_by_destination(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder, ["flights", "bookings", "remarks"])
+    return reports.ssr_mix_by_destination(t["remarks"], t["bookings"], t["flights"])
