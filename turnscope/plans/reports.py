@@ -397,3 +397,15 @@ def ssr_mix_by_destination(remarks: DataFrame, bookings: DataFrame, flights: Dat
     return counts.join(totals, DEST).select(
         DEST, "special_service_request", "requests",
         (F.col("requests") / F.col("_total").cast("double")).alias("share"))
+
+
+def score_drift(scored: DataFrame) -> DataFrame:
+    """Per destination (exact code; NULL left out) and departure day: flights, the mean score, and
+    its change from the destination's previous day with flights (NULL on its first day), to flag
+    destinations whose difficulty is rising. The window runs over the per-day aggregate, one
+    partition per destination."""
+    from pyspark.sql import Window
+    daily = (scored.where(F.col(DEST).isNotNull()).groupBy(DEST, DAY)
+             .agg(F.count(F.lit(1)).alias("flights"), F.avg(SCORE).alias("avg_difficulty")))
+    w = Window.partitionBy(DEST).orderBy(DAY)
+    return daily.withColumn("change", F.col("avg_difficulty") - F.lag("avg_difficulty").over(w))

@@ -551,3 +551,13 @@ FROM counts"""
 
 ORACLE_SQL["route_delay_profile"] = ROUTE_DELAY_PROFILE_SQL
 ORACLE_SQL["ssr_mix_by_destination"] = SSR_MIX_BY_DESTINATION_SQL
+
+SCORE_DRIFT_SQL = _with("""
+SELECT scheduled_arrival_station_code, scheduled_departure_date_local, flights, avg_difficulty,
+       avg_difficulty - LAG(avg_difficulty) OVER (PARTITION BY scheduled_arrival_station_code
+                                                  ORDER BY scheduled_departure_date_local) AS change
+FROM (SELECT scheduled_arrival_station_code, scheduled_departure_date_local, CAST(COUNT(*) AS BIGINT) AS flights,
+             AVG(difficulty_score) AS avg_difficulty
+      FROM scored WHERE scheduled_arrival_station_code IS NOT NULL GROUP BY 1, 2)""")
+
+ORACLE_SQL["score_drift"] = SCORE_DRIFT_SQL

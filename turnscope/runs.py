@@ -445,3 +445,7 @@ def route_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
 def ssr_mix_by_destination(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder, ["flights", "bookings", "remarks"])
     return reports.ssr_mix_by_destination(t["remarks"], t["bookings"], t["flights"])
+
+
+def score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.score_drift(_scored(spark, folder))
