@@ -315,3 +315,25 @@ def test_split_buckets_equal_single_window_on_scored_flights(spark):
     q1 = exact_quantiles(scored, "difficulty_score", [0.25, 0.5, 0.8], [DAY], buckets=1)
     q4 = exact_quantiles(scored, "difficulty_score", [0.25, 0.5, 0.8], [DAY], buckets=4)
     assert q1.exceptAll(q4).count() == 0 and q4.exceptAll(q1).count() == 0
+
+
+def test_batch_job_stops_on_an_empty_input(spark, tmp_path):
+    import os
+    from tests.conftest import data_dir
+    from turnscope.plans import jobs
+    from turnscope.sources.validate import InputError
+    src = data_dir("sf0.001")
+    for name in ("flights", "bookings", "bags", "airports"):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(InputError, match="remarks"):
+        jobs.batch_scoring_job(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_validate_reports_missing_columns_and_repeats(spark):
+    from turnscope.sources.validate import validate_inputs
+    k = {"company_id": "XM", "flight_number": "1", DAY: dt.date(2025, 1, 1)}
+    flights = _flights(spark, [k, k, dict(k, flight_number="2")])
+    bags = _table(spark, "bags", [dict(k, bag_tag_unique_number=1, bag_type="Origin")]).drop("bag_type")
+    got = {r["table"]: r for r in validate_inputs(spark, {"flights": flights, "bags": bags}).collect()}
+    assert got["flights"]["repeated_keys"] == 1 and got["flights"]["ok"]
+    assert got["bags"]["missing_columns"] == ["bag_type"] and not got["bags"]["ok"]
