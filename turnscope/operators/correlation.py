@@ -345,6 +345,13 @@ def _strip_discordant(cells: DataFrame, strips: int) -> DataFrame:
         .unionByName(g.withColumns({"kind": F.lit("c"), "k1": F.col("sx"), "k2": F.col("sy"), "sign": F.lit(-1)}))
         .select("a", "b", "kind", "k1", "k2", "x", "y", "w", "sign")
     )
+    # A group whose x values, or y values, are all equal has no discordant pair: drop it before
+    # it reaches Python, so a value that fills a strip on its own costs nothing there.
+    keys = ["a", "b", "kind", "k1", "k2"]
+    live = (parts.groupBy(*keys)
+            .agg(F.min("x").alias("_x0"), F.max("x").alias("_x1"), F.min("y").alias("_y0"), F.max("y").alias("_y1"))
+            .where((F.col("_x0") < F.col("_x1")) & (F.col("_y0") < F.col("_y1"))).select(*keys))
+    parts = parts.join(live, keys, "left_semi")
     within = parts.groupBy("a", "b", "kind", "k1", "k2").applyInPandas(
         _discordant_groups, "a string, b string, d double"
     )
