@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.llm import byte_bpe, exact_dedup
+from turnscope.llm import byte_bpe, exact_dedup, near_dedup
 from turnscope.llm.tables import corpus_table
 
 
@@ -32,3 +32,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of equal texts of every document, and which one stays."""
     return exact_dedup.copy_groups(corpus_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates of every document over two-word shingles, and which one stays."""
+    return near_dedup.near_groups(corpus_table(spark, folder, "documents"), size=2)

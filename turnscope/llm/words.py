@@ -101,4 +101,23 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), at
 
 
+def shingle_sets(texts: pa.Array, size: int, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct ``size``-word shingles of every text, and where each text's begin (and the last end).
+
+    A text with fewer words has its whole word sequence as its only shingle, one without words has none.
+    """
+    words = split_words(texts, lower)
+    found, at = shingles(words, size)
+    bounds = np.searchsorted(at, words.first)
+    sets = []
+    for k, count in enumerate(words.counts.tolist()):
+        if count >= size:
+            sets.append(np.unique(found[bounds[k]:bounds[k + 1]]))
+        else:
+            own = words.hashes[words.first[k]:words.first[k + 1]]
+            sets.append(mix(np.array([polynomial(own, np.array([0]), np.array([count]))[0] + np.uint64(count)])) if count else own)
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)
+    return np.concatenate(sets) if sets else np.zeros(0, np.uint64), ends
+
+
 ship_module(__name__)
