@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.llm import byte_bpe, exact_dedup, near_dedup
+from turnscope.llm import byte_bpe, decontaminate, exact_dedup, near_dedup, toxicity
 from turnscope.llm.tables import corpus_table
 
 
@@ -37,3 +37,29 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document over two-word shingles, and which one stays."""
     return near_dedup.near_groups(corpus_table(spark, folder, "documents"), size=2)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents repeat benchmark items, with up to a tenth of the characters changed."""
+    return decontaminate.find_passages(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+
+
+#: One labelled document in so many is held out from learning toxicity.
+TOXICITY_FOLDS = 5
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    labels = corpus_table(spark, folder, "labels").where(fold("doc_id", TOXICITY_FOLDS) != 0)
+    return toxicity.learn(corpus_table(spark, folder, "documents"), labels)
+
+
+def fold(key: str, folds: int) -> Column:
+    return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(folds))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, and whether its label was held out from learning."""
+    scores = toxicity.score_texts(corpus_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scores.select(
+        "doc_id", (fold("doc_id", TOXICITY_FOLDS) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

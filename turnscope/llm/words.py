@@ -20,6 +20,8 @@ _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_IS_LETTER = np.zeros(256, dtype=bool)
+_IS_LETTER[128:] = _IS_LETTER[65:91] = _IS_LETTER[97:123] = True
 
 
 @dataclass
@@ -32,6 +34,7 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     hashes: np.ndarray
+    runs: Runs
 
     @property
     def counts(self) -> np.ndarray:
@@ -61,10 +64,10 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of every text; ``lower`` hashes A-Z like a-z."""
+def split_words(texts: pa.Array, lower: bool = False, letters: bool = False) -> Words:
+    """Words of every text. ``lower`` hashes A-Z like a-z; with ``letters``, words are runs of ASCII letters and non-ASCII characters."""
     raw, offsets = utf8_buffer(texts)
-    inside = ~_IS_SPACE[raw]
+    inside = (_IS_LETTER if letters else ~_IS_SPACE)[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     inner = offsets[(offsets > 0) & (offsets < len(raw))]
@@ -72,33 +75,27 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     stops = inside.copy()
     stops[:-1] &= ~inside[1:] | begins[1:]
     start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    values = (_LOWER_VALUES if lower else _BYTE_VALUES)[raw]
-    hashes = polynomial(values, start, end)
-    return Words(raw, np.searchsorted(start, offsets), start, end, mix(hashes + (end - start).astype(np.uint64)))
+    runs = Runs((_LOWER_VALUES if lower else _BYTE_VALUES)[raw])
+    return Words(raw, np.searchsorted(start, offsets), start, end, runs.hashes(start, end), runs)
 
 
-def polynomial(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each pair, the same wherever the run stands."""
-    n = len(values)
-    up = powers(_BASE, n)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(values * up, out=sums[1:])
-    # A run's sum carries a factor of base ** start; multiplying by base ** (n - start) levels it.
-    down = powers(np.uint64(pow(int(_BASE), -1, 2**64)), n + 1)
-    return (sums[end] - sums[start]) * down[start]
+class Runs:
+    """Hashes of runs of a sequence, the same wherever a run stands."""
+
+    def __init__(self, values: np.ndarray):
+        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * powers(_BASE, len(values)), out=self.sums[1:])
+        self.down = powers(np.uint64(pow(int(_BASE), -1, 2**64)), len(values) + 1)
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.down[start] + (end - start).astype(np.uint64))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` words that lies in one text, and the index of its first word."""
-    n = len(words.hashes)
-    if n < size:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     last = np.repeat(words.first[1:], words.counts)
-    at = np.flatnonzero(np.arange(n) + size <= last)
-    out = np.zeros(len(at), dtype=np.uint64)
-    for k in range(size):
-        out = mix(out * _BASE + words.hashes[at + k] + np.uint64(k + 1)) if size <= 3 else out * _BASE + words.hashes[at + k]
-    return mix(out), at
+    at = np.flatnonzero(np.arange(len(last)) + size <= last)
+    return Runs(words.hashes).hashes(at, at + size), at
 
 
 def shingle_sets(texts: pa.Array, size: int, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -110,12 +107,9 @@ def shingle_sets(texts: pa.Array, size: int, lower: bool = True) -> tuple[np.nda
     found, at = shingles(words, size)
     bounds = np.searchsorted(at, words.first)
     sets = []
+    whole = Runs(words.hashes).hashes(words.first[:-1], words.first[1:])
     for k, count in enumerate(words.counts.tolist()):
-        if count >= size:
-            sets.append(np.unique(found[bounds[k]:bounds[k + 1]]))
-        else:
-            own = words.hashes[words.first[k]:words.first[k + 1]]
-            sets.append(mix(np.array([polynomial(own, np.array([0]), np.array([count]))[0] + np.uint64(count)])) if count else own)
+        sets.append(np.unique(found[bounds[k]:bounds[k + 1]]) if count >= size else whole[k:k + min(count, 1)])
     ends = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)
     return np.concatenate(sets) if sets else np.zeros(0, np.uint64), ends
 
