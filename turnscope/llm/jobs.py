@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.llm import byte_bpe, decontaminate, exact_dedup, near_dedup, toxicity
+from turnscope.llm import byte_bpe, decontaminate, exact_dedup, near_dedup, secrets, toxicity
 from turnscope.llm.tables import corpus_table
 
 
@@ -63,3 +63,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", (fold("doc_id", TOXICITY_FOLDS) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of those written openly, and all spans with those found by decoding."""
+    found = secrets.find_secrets(corpus_table(spark, folder, "documents"))
+    plain = F.filter("secrets", lambda span: ~span["hidden"])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, secrets.KINDS), F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans")
+    )
