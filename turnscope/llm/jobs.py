@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.llm import byte_bpe, decontaminate, exact_dedup, near_dedup, secrets, toxicity
+from turnscope.llm import byte_bpe, decontaminate, exact_dedup, language_id, near_dedup, secrets, toxicity
 from turnscope.llm.tables import corpus_table
 
 
@@ -79,3 +79,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, secrets.KINDS), F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans")
     )
+
+
+#: Documents in one of so many folds are held out from learning languages.
+LANGUAGE_FOLDS, HELD_OUT_FOLD = 4, 2
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, and whether its label was held out from learning."""
+    docs = corpus_table(spark, folder, "documents")
+    held_out = fold("doc_id", LANGUAGE_FOLDS) == HELD_OUT_FOLD
+    net = language_id.learn(docs.where(~held_out))
+    return language_id.identify(docs, net).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
