@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.llm import byte_bpe, decontaminate, exact_dedup, language_id, near_dedup, secrets, toxicity
+from turnscope.llm import byte_bpe, decontaminate, exact_dedup, language_id, near_dedup, secrets, token_counts, toxicity
 from turnscope.llm.tables import corpus_table
 
 
@@ -91,3 +91,14 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", LANGUAGE_FOLDS) == HELD_OUT_FOLD
     net = language_id.learn(docs.where(~held_out))
     return language_id.identify(docs, net).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+#: Documents with more tokens than this don't fit the model's context.
+TOKEN_LIMIT = 2048
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than the context."""
+    docs = corpus_table(spark, folder, "documents")
+    counts = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
