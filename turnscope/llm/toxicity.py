@@ -25,7 +25,7 @@ INSULTS = "clown disgusting dumb fool garbage hate idiot jerk loser moron pathet
 #: Lengths in bytes of the word beginnings that are looked at beside whole words.
 STEMS = (5, 7)
 #: At most so many toxic and clean examples are learnt from.
-TOXIC_EXAMPLES, CLEAN_EXAMPLES = 3_000, 6_000
+TOXIC_EXAMPLES, CLEAN_EXAMPLES = 1_500, 3_000
 #: Mined terms by how surely they point to toxic texts (standard deviations), strongest last.
 STRENGTHS = (4.0, 6.0, 9.0)
 #: A mined term's examples are toxic at this share at least.
@@ -54,6 +54,16 @@ class Terms:
             owners.append(owner[long])
         return cls(np.concatenate(owners), np.concatenate(found), words.counts)
 
+    @classmethod
+    def distinct(cls, texts: pa.Array, rows: int = 200) -> Terms:
+        """Each text's terms once, read a few texts at a time to spare memory."""
+        parts = []
+        for low in range(0, len(texts), rows):
+            part = cls.of(texts[low:low + rows])
+            once = np.unique(part.hashes + mix(part.text.astype(np.uint64)), return_index=True)[1]
+            parts.append(cls(part.text[once] + low, part.hashes[once], part.words))
+        return cls(*(np.concatenate([getattr(part, name) for part in parts]) for name in ("text", "hashes", "words")))
+
 
 class Lexicon:
     """Mined terms and the lexicon each belongs to. The last lexicon holds the common insults."""
@@ -67,11 +77,12 @@ class Lexicon:
         self.maybe[terms >> np.uint64(44)] = True
 
     def hits(self, terms: Terms, texts: int) -> np.ndarray:
-        """Number of hits of each lexicon in each text."""
+        """Number of distinct terms of each lexicon in each text."""
         near = np.flatnonzero(self.maybe[terms.hashes >> np.uint64(44)])
         found = np.minimum(np.searchsorted(self.terms, terms.hashes[near]), len(self.terms) - 1)
         exact = self.terms[found] == terms.hashes[near]
-        cell = terms.text[near[exact]] * self.size + self.group[found[exact]]
+        once = np.unique(terms.text[near[exact]] * len(self.terms) + found[exact])
+        cell = once // len(self.terms) * self.size + self.group[once % len(self.terms)]
         return np.bincount(cell, minlength=texts * self.size).reshape(texts, self.size)
 
 
@@ -85,9 +96,8 @@ def surprise(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -
 def mine(terms: Terms, toxic: np.ndarray) -> tuple[Lexicon, np.ndarray]:
     """Lexicon of the examples, and each example's hits as if it had not been mined from."""
     n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
-    once = np.unique(terms.hashes + mix(terms.text.astype(np.uint64)), return_index=True)[1]
-    found, at = np.unique(terms.hashes[once], return_inverse=True)
-    text = terms.text[once]
+    found, at = np.unique(terms.hashes, return_inverse=True)
+    text = terms.text
     in_toxic = np.bincount(at, weights=toxic[text], minlength=len(found))
     in_clean = np.bincount(at, minlength=len(found)) - in_toxic
 
@@ -186,7 +196,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         weights = np.zeros(features(np.zeros((1, lexicon.size)), np.ones(1)).shape[1])
         weights[0], weights[lexicon.size] = -3, 6
         return ToxicityModel(lexicon, weights)
-    terms = Terms.of(texts)
+    terms = Terms.distinct(texts)
     lexicon, hits = mine(terms, toxic)
     belief = label_model(votes(hits, terms.words), float(toxic.mean()))
     return ToxicityModel(lexicon, fit_linear(features(hits, terms.words), belief))
