@@ -104,7 +104,7 @@ def open_buckets(nodes: DataFrame) -> DataFrame:
     """Buckets whose members (``bucket``, ``id``, ``component``) aren't all in one component."""
     return (
         nodes.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.min(F.xxhash64("id")).alias("first"), F.min("component").alias("c0"), F.max("component").alias("c1"))
+        .agg(F.count("*").alias("n"), F.min(F.xxhash64("bucket", "id")).alias("first"), F.min("component").alias("c0"), F.max("component").alias("c1"))
         .where("c0 != c1")
     )
 
@@ -112,10 +112,10 @@ def open_buckets(nodes: DataFrame) -> DataFrame:
 def candidate_pairs(nodes: DataFrame, hubs: int) -> DataFrame:
     """Pairs to compare (``a`` < ``b``) from bucket members (``bucket``, ``id``, ``component``).
 
-    The hubs of a bucket are about its first ``hubs`` nodes by a hash of the id, in small buckets all
+    The hubs of a bucket are about its first ``hubs`` nodes by a hash, in small buckets all
     nodes. Each hub is paired with the members of other components, and nothing else is paired.
     """
-    order = F.xxhash64("id")
+    order = F.xxhash64("bucket", "id")
     # Hashes are spread evenly over 2**64 values, so this bound takes the wanted share of n nodes.
     bound = F.when(F.col("n") <= max(hubs, SMALL_BUCKET), F.lit(2.0**63)).otherwise(
         F.lit((hubs - 1) * 2.0**64) / F.col("n") - F.lit(2.0**63)
@@ -145,7 +145,9 @@ def near_groups(
     sketches = materialize(sketch(docs, size, bands, rows))
     sets = materialize(sketches.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("node")))
     members = sketches.join(sets.select(F.col("node").alias("id")), "id", "left_semi")
-    members = materialize(members.select("id", F.explode(F.array_distinct("buckets")).alias("bucket")))
+    members = members.select("id", F.explode(F.array_distinct("buckets")).alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b")
+    members = materialize(members.join(shared.select("bucket"), "bucket"))
 
     labels, links, hubs = None, None, 1
     while True:
