@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.llm import byte_bpe, decontaminate, exact_dedup, language_id, near_dedup, secrets, token_counts, toxicity
+from turnscope.llm import byte_bpe, decontaminate, exact_dedup, language_id, near_dedup, secrets, sharding, token_counts, toxicity
 from turnscope.llm.tables import corpus_table
 
 
@@ -102,3 +102,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents")
     counts = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards with equally many documents, or one more, that keep copies together."""
+    placed = sharding.assign_shards(corpus_table(spark, folder, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
