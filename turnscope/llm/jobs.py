@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.llm import byte_bpe, decontaminate, exact_dedup, language_id, near_dedup, secrets, sharding, token_counts, toxicity
+from turnscope.llm import byte_bpe, decontaminate, exact_dedup, language_id, near_dedup, repeats, secrets, sharding, token_counts, toxicity
 from turnscope.llm.tables import corpus_table
 
 
@@ -110,3 +110,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many of them repeat earlier passages of 20 words or more, and a digest of the rest."""
+    found = repeats.remove_repeats(corpus_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
