@@ -63,12 +63,14 @@ def by_shard(values: dict[int, int] | list[int], shard: str) -> Column:
 
 def propagate(linked: DataFrame, total: int, quota: list[int]) -> DataFrame:
     """Move linked rows (``id``, ``link``, ``size``, ``shard``) towards their groups, under the quotas."""
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         held = {row["shard"]: row["count"] for row in linked.groupBy("shard").count().collect()}
         free = [most - held.get(shard, 0) for shard, most in enumerate(quota)]
         cells = linked.groupBy("link", "shard").agg(F.count("*").alias("n"))
-        # Ties go to a shard drawn by the group, so that all of a group agree and no shard is preferred.
-        rank = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
+        # Ties go to a shard drawn by the group and round. So all of a group agree, no shard is preferred, and a group that
+        # found no room gets another shard to go to.
+        tie = F.xxhash64("link", "shard", F.lit(turn)).alias("tie")
+        rank = F.struct("n", tie, "shard")
         groups = cells.groupBy("link").agg(
             F.sum("n").alias("of"),
             F.max(F.when(by_shard(free, "shard") > 0, rank)).alias("open"),
@@ -76,7 +78,7 @@ def propagate(linked: DataFrame, total: int, quota: list[int]) -> DataFrame:
         )
         # A group whose best shard is full gathers in its next best. With all shards full, only exchanges are left.
         groups = materialize(groups.select("link", "of", F.coalesce("open", "best").alias("best")))
-        own = cells.select("link", "shard", F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard").alias("here"))
+        own = cells.select("link", "shard", rank.alias("here"))
         wishes = own.join(groups, "link").where("here < best").select(
             F.xxhash64("link", "shard").alias("cell"), F.col("best.shard").alias("to"), F.col("here.n").alias("n")
         )
