@@ -27,6 +27,8 @@ from turnscope.operators.materialize import materialize
 BANDS, ROWS = 42, 6
 #: In buckets of up to this many nodes every node is a hub from the first round on.
 SMALL_BUCKET = 8
+#: Each round takes so many times the hubs of the one before. Every round reads the compared texts anew.
+MORE_HUBS = 64
 
 
 def signatures(found: np.ndarray, ends: np.ndarray, bins: int) -> np.ndarray:
@@ -161,14 +163,14 @@ def near_groups(
         if pairs.isEmpty():
             if open_buckets(nodes).where(F.col("n") > max(hubs, SMALL_BUCKET)).isEmpty():
                 break
-            hubs *= 8
+            hubs *= MORE_HUBS
             continue
         checked = materialize(similar_pairs(docs, pairs, size, percent))
         links = checked if links is None else materialize(links.union(checked))
         labels = materialize(connected_components(links.where("linked")))
         # Buckets whose nodes all were hubs are settled. Larger ones get more hubs each round, until
         # all their nodes are in one component or compared.
-        hubs *= 8
+        hubs *= MORE_HUBS
     found = sets if labels is None else sets.join(labels, "node", "left")
     component = F.col("node") if labels is None else F.coalesce("component", "node")
     return (
@@ -181,7 +183,8 @@ def near_groups(
 def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """``pairs`` (``a``, ``b``) with ``linked``: whether the full sets share ``percent`` of their union."""
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = materialize(full_sets(docs.join(ids, "id", "left_semi"), size))
+    # The ids grow with the corpus, so they are never broadcast, however few they are.
+    sets = materialize(full_sets(docs.join(ids.hint("merge"), "id", "left_semi"), size))
     one, two = sets.toDF("a", "one"), sets.toDF("b", "two")
     shared = F.size(F.array_intersect("one", "two"))
     union = F.size("one") + F.size("two") - shared
