@@ -223,8 +223,8 @@ def test_rank_correlations(spark, strips):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (2.0, 2.0), (3.0, 2.0)], "x double, y double")
     cells = corr.pair_cells(df, [("x", "y")])
     if strips is None:
-        rho = corr.rank_pairs(cells, "spearman").first()["r"]
-        tau = corr.rank_pairs(cells, "kendall").first()["r"]
+        found = {r["method"]: r["r"] for r in corr.rank_pairs(df, [("x", "y")], ["spearman", "kendall"]).collect()}
+        rho, tau = found["spearman"], found["kendall"]
     else:
         rho = corr.spearman_pairs(cells).first()["r"]
         tau = corr.kendall_pairs(cells, strips=strips).first()["r"]
@@ -251,9 +251,9 @@ def test_kendall_against_all_pairs(spark):
                 d += 1
     n0 = len(pts) * (len(pts) - 1) / 2
     want = (c - d) / ((n0 - tx) * (n0 - ty)) ** 0.5
-    cells = corr.pair_cells(spark.createDataFrame(pts, "x double, y double"), [("x", "y")])
-    assert corr.kendall_pairs(cells, strips=3).first()["r"] == pytest.approx(want)
-    assert corr.rank_pairs(cells, "kendall").first()["r"] == pytest.approx(want)
+    df = spark.createDataFrame(pts, "x double, y double")
+    assert corr.kendall_pairs(corr.pair_cells(df, [("x", "y")]), strips=5).first()["r"] == pytest.approx(want)
+    assert corr.rank_pairs(df, [("x", "y")], ["kendall"]).first()["r"] == pytest.approx(want)
 
 
 def test_pareto_cumulative(spark):

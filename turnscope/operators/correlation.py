@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from turnscope.functions.shipping import ship_module
 from turnscope.operators.materialize import materialize
-from turnscope.operators.ordering import buckets_for, largest_group, value_ladder
+from turnscope.operators.ordering import largest_group, value_ladder
 
 ship_module(__name__)
 
@@ -149,25 +149,19 @@ def _ranked_cells(cells: DataFrame) -> DataFrame:
 
 
 def spearman_pairs(cells: DataFrame) -> DataFrame:
-    """(a, b, r, n): Pearson r of mid-ranks per pair; NULL when undefined."""
-    ranked = _ranked_cells(cells)
-    n = F.sum("w").cast("double")
-    agg = ranked.groupBy("a", "b").agg(
-        n.alias("n"),
-        F.sum(F.col("w") * F.col("rx")).alias("sx"), F.sum(F.col("w") * F.col("ry")).alias("sy"),
-        F.sum(F.col("w") * F.col("rx") * F.col("ry")).alias("sxy"),
-        F.sum(F.col("w") * F.col("rx") * F.col("rx")).alias("sxx"),
-        F.sum(F.col("w") * F.col("ry") * F.col("ry")).alias("syy"),
-    )
-    # Mid-ranks average (n + 1) / 2 exactly, so the centred sums follow from the raw ones.
-    c = (F.col("n") + 1) / F.lit(2.0)
-    cov = F.col("sxy") - F.col("n") * c * c
-    vx = F.col("sxx") - F.col("n") * c * c
-    vy = F.col("syy") - F.col("n") * c * c
-    eps = F.lit(1e-9) * F.col("n") * F.col("n")
-    r = F.when((F.col("n") >= 2) & (vx > eps) & (vy > eps), cov / F.sqrt(vx * vy))
-    r = clip_unit(r)
-    return agg.select("a", "b", r.alias("r"), F.col("n").cast("long").alias("n"))
+    """(a, b, r, n): Pearson r of mid-ranks per pair; NULL when undefined.
+
+    Mid-ranks average (n + 1) / 2 exactly. They are centred before they are squared, so a constant
+    column has a variance of exactly 0 however many rows there are.
+    """
+    n = cells.groupBy("a", "b").agg(F.sum("w").cast("double").alias("n"))
+    ranked = _ranked_cells(cells).join(F.broadcast(n), ["a", "b"])  # one row per pair of columns
+    dx, dy = (F.col(c) - (F.col("n") + 1) / F.lit(2.0) for c in ("rx", "ry"))
+    sums = ranked.groupBy("a", "b").agg(
+        F.first("n").alias("n"), F.sum(F.col("w") * dx * dy).alias("sxy"),
+        F.sum(F.col("w") * dx * dx).alias("sxx"), F.sum(F.col("w") * dy * dy).alias("syy"))
+    r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    return sums.select("a", "b", clip_unit(r).alias("r"), F.col("n").cast("long").alias("n"))
 
 
 # Kendall's tau-b -----------------------------------------------------------------------------
@@ -225,92 +219,33 @@ def _grid_discordant(pdf: pd.DataFrame, strips: int) -> pd.DataFrame:
     return pd.DataFrame({"a": [first["a"]], "b": [first["b"]], "d": [d]})
 
 
-def _weighted_mid_ranks(v: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Average 1-based rank of each entry, with entry weights as row counts."""
-    uniq, inv = np.unique(v, return_inverse=True)
-    totals = np.bincount(inv, weights=w, minlength=len(uniq))
-    below = np.concatenate([[0.0], np.cumsum(totals)[:-1]])
-    return (below + (totals + 1.0) / 2.0)[inv]
-
-
-def _tie_pairs(v: np.ndarray, w: np.ndarray) -> float:
-    _, inv = np.unique(v, return_inverse=True)
-    t = np.bincount(inv, weights=w)
-    return float((t * (t - 1.0) / 2.0).sum())
-
-
-def _clip_unit(v: float | None) -> float | None:
-    return None if v is None else max(-1.0, min(1.0, v))
-
-
-def rank_statistics(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[float, float | None, float | None]:
-    """(n, Spearman rho, Kendall tau-b) of weighted value cells; None where undefined."""
-    w = w.astype(np.float64)
-    n = float(w.sum())
-    if n < 2:
-        return n, None, None
-    rx, ry = _weighted_mid_ranks(x, w), _weighted_mid_ranks(y, w)
-    c = (n + 1.0) / 2.0
-    sxy = float((w * (rx - c) * (ry - c)).sum())
-    sxx = float((w * (rx - c) ** 2).sum())
-    syy = float((w * (ry - c) ** 2).sum())
-    rho = sxy / math.sqrt(sxx * syy) if sxx > 0 and syy > 0 else None
-    n0 = n * (n - 1.0) / 2.0
-    n1, n2 = _tie_pairs(x, w), _tie_pairs(y, w)
-    n3 = float((w * (w - 1.0) / 2.0).sum())
-    d = discordant_weight(x, y, w)
-    den = math.sqrt((n0 - n1) * (n0 - n2)) if (n0 - n1) > 0 and (n0 - n2) > 0 else 0.0
-    tau = (n0 - n1 - n2 + n3 - 2.0 * d) / den if den > 0 else None
-    return n, _clip_unit(rho), _clip_unit(tau)
-
-
-def _pair_rank_stats(pdf: pd.DataFrame) -> pd.DataFrame:
-    n, rho, tau = rank_statistics(pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy())
-    first = pdf.iloc[0]
-    return pd.DataFrame({"a": [first["a"]], "b": [first["b"]], "n": [int(n)], "spearman": [rho], "kendall": [tau]})
-
-
-RANK_STATS_SCHEMA = "a string, b string, n long, spearman double, kendall double"
-
-
-def rank_pairs(cells: DataFrame, method: str) -> DataFrame:
-    """(a, b, r, n) by Spearman or Kendall for every pair of the cells table.
+def rank_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], methods: Sequence[str]) -> DataFrame:
+    """(method, a, b, r, n), one row for every method (``spearman``, ``kendall``) and pair of columns.
 
-    Pairs whose distinct cells fit one task (checked from the largest pair) are ranked there
-    exactly with NumPy; larger pairs use the distributed ladder (Spearman) or strip grid
-    (Kendall)."""
-    largest = largest_group(cells.select("a", "b"), ["a", "b"])
-    if buckets_for(largest) <= 1:
-        stats = cells.groupBy("a", "b").applyInPandas(_pair_rank_stats, RANK_STATS_SCHEMA)
-        return stats.select("a", "b", F.col(method).alias("r"), "n")
-    if method == "spearman":
-        return spearman_pairs(cells)
-    return kendall_pairs(cells)
+    r is NULL when undefined; a pair without a complete row has n = 0.
+    """
+    cells = materialize(pair_cells(df, pairs))
+    ways = {"spearman": spearman_pairs, "kendall": kendall_pairs}
+    found = [ways[m](cells).withColumn("method", F.lit(m)) for m in methods]
+    stats = found[0] if len(found) == 1 else found[0].unionByName(found[1])
+    wanted = df.sparkSession.createDataFrame([(m, a, b) for m in methods for a, b in pairs], "method string, a string, b string")
+    return wanted.join(stats, ["method", "a", "b"], "left").select("method", "a", "b", "r", F.coalesce("n", F.lit(0)).alias("n"))
 
 
-def _pair_discordant(pdf: pd.DataFrame) -> pd.DataFrame:
-    d = discordant_weight(pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy())
-    first = pdf.iloc[0]
-    return pd.DataFrame({"a": [first["a"]], "b": [first["b"]], "d": [d]})
+def strips_for(cells: int) -> int:
+    """Strips per axis: strips and the grid of strips grow alike, with the root of the number of cells."""
+    return max(2, math.ceil(math.sqrt(cells / 1000)))
 
 
 def kendall_pairs(cells: DataFrame, strips: int | None = None) -> DataFrame:
     """(a, b, r, n): Kendall's tau-b per pair, exact over all pairs of rows.
 
-    Discordant pairs are counted on the distinct (x, y) cells of each pair. A pair with few
-    enough cells for one task is counted there in O(m log m). Larger pairs are cut into
-    ``strips`` x-strips and y-strips of equal distinct counts: discordant pairs in different
-    strips on both axes follow from 2-D prefix sums of the strip-grid counts, and pairs sharing
-    an x-strip or a y-strip are counted exactly per strip (the cells sharing both are subtracted
-    once). Ties come from grouped counts.
+    Discordant pairs are counted on the distinct (x, y) cells of each pair, cut into x-strips and y-strips of about
+    equally many cells. Discordant pairs in different strips on both axes follow from 2-D prefix
+    sums of the strip-grid counts, and pairs sharing an x-strip or a y-strip are counted exactly
+    per strip (the cells sharing both are subtracted once). Ties come from grouped counts.
     """
-    if strips is None:
-        strips = buckets_for(largest_group(cells.select("a", "b"), ["a", "b"]))
-    if strips <= 1:
-        disc = cells.groupBy("a", "b").applyInPandas(_pair_discordant, "a string, b string, d double")
-        disc = disc.groupBy("a", "b").agg(F.sum("d").alias("D"))
-    else:
-        disc = _strip_discordant(cells, strips)
+    disc = _strip_discordant(cells, strips or strips_for(largest_group(cells.select("a", "b"), ["a", "b"])))
 
     def tie_sum(cols):
         return (cells.groupBy("a", "b", *cols).agg(F.sum("w").cast("double").alias("t"))
@@ -329,16 +264,23 @@ def kendall_pairs(cells: DataFrame, strips: int | None = None) -> DataFrame:
     return stats.select("a", "b", r.alias("r"), F.col("n").cast("long").alias("n"))
 
 
+def _strip_of(cells: DataFrame, value: str, strips: int) -> DataFrame:
+    """(a, b, value, s<value>): the strip of each value, in the order of values.
+
+    A value with a strip's worth of cells has a strip of its own, in which nothing is discordant.
+    """
+    ladder = value_ladder(cells, value, ["a", "b"])
+    share = cells.groupBy("a", "b").agg((F.count(F.lit(1)) / F.lit(float(strips))).alias("_share"))
+    strip = 2 * F.floor(F.col("rows_below") / F.col("_share")) + (F.col("rows") >= F.col("_share")).cast("int")
+    return ladder.join(F.broadcast(share), ["a", "b"]).select("a", "b", value, strip.cast("int").alias(f"s{value}"))
+
+
 def _strip_discordant(cells: DataFrame, strips: int) -> DataFrame:
-    ranked = _ranked_cells(cells)
-    nd = ranked.groupBy("a", "b").agg(F.max("ix").alias("_mx"), F.max("iy").alias("_my"))
-    g = ranked.join(nd, ["a", "b"]).withColumns({
-        "sx": F.floor(F.col("ix") * F.lit(strips) / (F.col("_mx") + 1)).cast("int"),
-        "sy": F.floor(F.col("iy") * F.lit(strips) / (F.col("_my") + 1)).cast("int"),
-    }).select("a", "b", "x", "y", "w", "sx", "sy")
+    g = (cells.join(_strip_of(cells, "x", strips), ["a", "b", "x"]).join(_strip_of(cells, "y", strips), ["a", "b", "y"])
+         .select("a", "b", "x", "y", "w", "sx", "sy"))
     grid = g.groupBy("a", "b", "sx", "sy").agg(F.sum("w").cast("double").alias("gw"))
     cross = grid.groupBy("a", "b").applyInPandas(
-        lambda pdf: _grid_discordant(pdf, strips), "a string, b string, d double")
+        lambda pdf: _grid_discordant(pdf, 2 * strips + 2), "a string, b string, d double")
     parts = (
         g.withColumns({"kind": F.lit("x"), "k1": F.col("sx"), "k2": F.lit(-1), "sign": F.lit(1)})
         .unionByName(g.withColumns({"kind": F.lit("y"), "k1": F.col("sy"), "k2": F.lit(-1), "sign": F.lit(1)}))
@@ -360,23 +302,13 @@ def _strip_discordant(cells: DataFrame, strips: int) -> DataFrame:
 
 def rank_matrix(df: DataFrame, columns: Sequence[str], methods: Sequence[str] = ("spearman", "kendall")) -> DataFrame:
     """(method, a, b, r, n) for every ordered pair by Spearman and/or Kendall; the diagonal is 1
-    when defined. The value cells of all pairs are built once and, when every pair fits one
-    task, both coefficients come from the same grouped pass."""
+    when defined."""
     columns = list(columns)
     pairs = _pairs(columns)
-    spark = df.sparkSession
     parts = []
     if pairs:
-        cells = materialize(pair_cells(df, pairs))
-        largest = largest_group(cells.select("a", "b"), ["a", "b"])
-        if buckets_for(largest) <= 1:
-            stats = cells.groupBy("a", "b").applyInPandas(_pair_rank_stats, RANK_STATS_SCHEMA)
-            halves = {m: stats.select("a", "b", F.col(m).alias("r"), "n") for m in methods}
-        else:
-            halves = {m: (spearman_pairs(cells) if m == "spearman" else kendall_pairs(cells)) for m in methods}
-        for m, half in halves.items():
-            both = half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "r", "n"))
-            parts.append(both.select(F.lit(m).alias("method"), "a", "b", "r", "n"))
+        half = materialize(rank_pairs(df, pairs, methods))
+        parts = [half, half.select("method", F.col("b").alias("a"), F.col("a").alias("b"), "r", "n")]
     diag_aggs = []
     for j, c in enumerate(columns):
         v = F.col(c).cast("double")
@@ -487,33 +419,22 @@ def significance(pairs: DataFrame) -> DataFrame:
 def mutual_information(df: DataFrame, target: str, features: Sequence[str], bins: int = 16) -> DataFrame:
     """(feature, mutual_info): binned mutual information of each feature with the target, in nats.
 
-    NULLs count as 0. Each column is cut into up to ``bins`` equal-frequency bins by its running
-    row count (ties stay in one bin); then MI = sum p(x,y) ln(p(x,y) / (p(x) p(y))) over the
-    joint bin counts. Distributed and deterministic; values differ from a nearest-neighbour
-    estimate.
+    NULLs count as 0. Each column is cut into up to ``bins`` bins of about equal frequency (ties stay in one bin);
+    then MI = sum p(x,y) ln(p(x,y) / (p(x) p(y))) over the joint bin counts. The few cut points per column come from one
+    pass of mergeable summaries and are part of the plan, so rows are binned where they are read and only bin
+    counts are shuffled. Values differ from a nearest-neighbour estimate.
     """
-    cols = list(features) + [target]
+    cols = [*features, target]
     filled = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
-    long = filled.select(
-        F.col(target).alias("_t"),
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("v")) for f in features])).alias("_f"),
-    ).select("_f.feature", "_f.v", "_t")
-    n_total = F.col("_n")
-
-    def binned(value_col: str, by: list[str]):
-        lad = value_ladder(long.select(*by, value_col), value_col, by)
-        tot = lad.groupBy(*by).agg(F.sum("rows").alias("_n"))
-        joined = lad.join(tot, by) if by else lad.crossJoin(F.broadcast(tot))
-        return joined.select(
-            *by, value_col,
-            F.least(F.floor(F.col("rows_below") * F.lit(bins) / n_total), F.lit(bins - 1)).cast("int").alias(
-                "bin_" + value_col),
-        )
-
-    vb = binned("v", ["feature"])
-    tb = binned("_t", [])
-    joint = (long.join(vb, ["feature", "v"]).join(tb, ["_t"])
-             .groupBy("feature", "bin_v", "bin__t").agg(F.count(F.lit(1)).cast("double").alias("c")))
+    probs = [k / bins for k in range(1, bins)]
+    cuts = filled.agg(*[F.percentile_approx(c, probs, 10_000).alias(c) for c in cols]).first()
+
+    def bin_of(c: str) -> Column:
+        return sum(((F.col(c) > F.lit(cut)).cast("int") for cut in sorted(set(cuts[c] or []))), F.lit(0))
+
+    binned = filled.select(bin_of(target).alias("bin__t"), *[bin_of(f).alias(f) for f in features])
+    joint = (binned.select("bin__t", F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("bin_v")) for f in features])).alias("_f"))
+             .groupBy("_f.feature", "_f.bin_v", "bin__t").agg(F.count(F.lit(1)).cast("double").alias("c")))
     w_f = Window.partitionBy("feature")
     joint = joint.withColumns({
         "_n": F.sum("c").over(w_f),

@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 
 # Distinct values one task orders on its own; larger groups are split into range buckets.
 VALUES_PER_TASK = 4_000_000
-MAX_BUCKETS = 4096
 
 
 def buckets_for(largest_group: int | None, per_task: int = VALUES_PER_TASK) -> int:
     """Number of range buckets per group so that no bucket holds more than ``per_task`` values."""
     if not largest_group:
         return 1
-    return max(1, min(MAX_BUCKETS, math.ceil(largest_group / per_task)))
+    return max(1, math.ceil(largest_group / per_task))
 
 
 def largest_group(df: DataFrame, by: Sequence[str]) -> int:
@@ -189,15 +188,6 @@ def value_ladder(
     return lad.drop("bucket")
 
 
-def mid_ranks(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None,
-              rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
-    """Average 1-based rank of each distinct value (ties share the mean of their positions)."""
-    lad = value_ladder(df, value, by, weight, buckets=buckets)
-    return lad.select(
-        *by, value, (F.col("rows_below") + (F.col("rows") + F.lit(1)) / F.lit(2.0)).alias(rank_col)
-    )
-
-
 def dense_rank_desc(
     df: DataFrame,
     value: str,
