@@ -94,7 +94,11 @@ def advanced_features(facts: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) ->
         .when(dur < 6, F.lit("Medium"))
         .when(dur < 12, F.lit("Long"))
         .otherwise(F.lit("Ultra-Long")),
-        "children_count": children,
+        "child_count": children,
+        "lap_child_count": _optional(df, "lap_children"),
+        "stroller_count": _optional(df, "strollers"),
+        "hot_transfer_count": _optional(df, "hot_transfers"),
+        "late_bag_tags": _optional(df, "same_day_bag_tags"),
         "basic_economy_count": _optional(df, "basic_economy_passengers"),
         "passenger_complexity_score": (
             F.lit(2.0) * children
@@ -178,7 +182,7 @@ def service_features(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> Data
             F.lit(1.0)
             * F.when(intl, F.lit(3.0)).otherwise(F.lit(1.0))
             * F.when(F.col("ssr_count") > 5, F.lit(1.5)).otherwise(F.lit(1.0))
-            * F.when(F.col("children_count") > 3, F.lit(1.3)).otherwise(F.lit(1.0))
+            * F.when(F.col("child_count") > 3, F.lit(1.3)).otherwise(F.lit(1.0))
         ),
     })
     raw = None

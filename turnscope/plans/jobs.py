@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnscope.config import DEFAULT_CONFIG, ScoringConfig
+from turnscope.functions.columns import minutes_between
 from turnscope.operators.materialize import materialize
 from turnscope.plans import bundles, reports
 from turnscope.plans.facts import FACT_COLUMNS, build_facts
 from turnscope.plans.inputs import FACT_NUMERIC, TARGET, FlightInputs
+from turnscope.plans.features import all_features
 from turnscope.plans.scoring import score_flights
-from turnscope.schemas import DAY, RAW_INPUTS, USED_INPUTS
+from turnscope.schemas import DAY, FLIGHT_KEY, RAW_INPUTS, USED_INPUTS
 from turnscope.sources import sinks, validate
-from turnscope.sources.tables import load_tables, path_exists
+from turnscope.sources.tables import load_tables, path_exists, read_table
 
 BATCH_SCORE_COLUMNS = ["company_id", "flight_number", DAY, "scheduled_arrival_station_code", "difficulty_score",
                        "daily_rank", "flights_per_day", "daily_percentile", "difficulty_classification",
@@ -42,6 +44,30 @@ def batch_scoring_job(spark: SparkSession, inputs: str, output: str,
     return scored.select(*BATCH_SCORE_COLUMNS)
 
 
+def full_score_file(spark: SparkSession, inputs: str, output: str, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the score file with the optional inputs: counts of children, strollers, fares, short connections and
+    late bag tags from the flights' count sheets, and flight times. Returns its rows with the score unrounded.
+
+    Sheets of one flight add up. A flight time that isn't known shows NULL and an unknown haul, and scores as 0.
+    """
+    i = FlightInputs.load(spark, inputs)
+    sheets = read_table(spark, inputs, "flight_counts")
+    counts = [c for c in sheets.columns if c not in FLIGHT_KEY]
+    sums = sheets.groupBy(*FLIGHT_KEY).agg(*[F.sum(c).alias(c) for c in counts])
+    facts = i.facts().join(sums, list(FLIGHT_KEY), "left").withColumns({
+        "actual_departure_time": F.col("actual_departure_datetime_local"),
+        "actual_arrival_time": F.col("actual_arrival_datetime_local"),
+    })
+    hours = minutes_between("actual_departure_time", "actual_arrival_time") / F.lit(60.0)
+    features = all_features(facts, cfg).withColumns({
+        "haul_type": F.when(hours.isNull(), F.lit("Unknown")).otherwise(F.col("haul_type")), "known_hours": hours})
+    days, busiest = i.day_stats()
+    scored = score_flights(materialize(features), "batch", cfg, day_count=days, busiest_day=busiest)
+    scored = materialize(scored.withColumn("flight_duration_hours", F.col("known_hours")))
+    sinks.export_scores(scored, os.path.join(output, "scores"))
+    return sinks.score_file(scored)
+
+
 WEB_COLUMNS = list(sinks.RANKED_EXPORT_COLUMNS)
 
 
@@ -60,7 +86,7 @@ def export_high_difficulty(spark: SparkSession, scored: DataFrame, output: str,
     cols = ["company_id", "flight_number", DAY, "scheduled_arrival_station_code", "difficulty_score",
             "difficulty_classification"]
     rows = scored.where(F.col("difficulty_score") > threshold).select(*cols)
-    path = sinks.write_csv(rows, os.path.join(output, "high_difficulty"))
+    path = sinks.write_one_csv(rows, os.path.join(output, "high_difficulty"))
     return sinks.read_csv_back(spark, path, rows.schema)
 
 
@@ -98,7 +124,7 @@ def complete_analysis_job(spark: SparkSession, inputs: str, output: str,
         if name == "recommendations":
             sinks.write_text_lines(df, "text", path, ["section", "item"])
         else:
-            sinks.write_csv(df, path, single_file=(name != "scores"))
+            sinks.write_csv(df, path)
         written.append((name, path))
     summary = None
     for name, path in written:

@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnscope.schemas import RAW_INPUTS, SCHEMAS
+from turnscope.sources.sinks import CSV_NULL
 from turnscope.sources.tables import clean_floats, empty_table, path_exists
 
 
+# Tables with free text, in which people may have typed line breaks.
+FREE_TEXT = ("remarks",)
+
+
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV with inferred types (for exploration; jobs use :func:`csv_scan_typed`)."""
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
@@ -32,12 +37,15 @@ def _typed(c, dtype: T.DataType):
     return F.trim(c).try_cast(dtype)
 
 
-def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType, null_tokens: tuple[str, ...] = ()) -> DataFrame:
-    """A headed CSV converted to ``schema`` by column name."""
+def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType, null_tokens: tuple[str, ...] = (),
+                   multi_line: bool = False) -> DataFrame:
+    """A headed CSV converted to ``schema`` by column name. With ``multi_line``, quoted texts may hold line breaks; each
+    file is then read by one task."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "PERMISSIVE").option("multiLine", True).option("escape", '"').csv(path))
+           .option("mode", "PERMISSIVE").option("multiLine", multi_line).option("escape", '"')
+           .option("nullValue", CSV_NULL).csv(path))
     present = set(raw.columns)
     cols = []
     for f in schema.fields:
@@ -58,7 +66,7 @@ def ingest_raw_csv(spark: SparkSession, csv_folder: str, output: str, names=RAW_
     out = None
     for name in names:
         src = os.path.join(csv_folder, f"{name}.csv")
-        df = csv_scan_typed(spark, src, SCHEMAS[name]) if path_exists(spark, src) else empty_table(spark, name)
+        df = csv_scan_typed(spark, src, SCHEMAS[name], multi_line=name in FREE_TEXT) if path_exists(spark, src) else empty_table(spark, name)
         dest = os.path.join(output, f"{name}.parquet")
         df.write.mode("errorifexists").parquet(dest)
         part = spark.read.parquet(dest).agg(F.count(F.lit(1)).alias("rows")).select(
