@@ -8,6 +8,7 @@ through the ladder for exact quantiles, so the number of jobs does not grow with
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     out = stats.select("column", F.col("n").cast("long").alias("n"), "mean", "std", "min", "max",
                        F.when(ok, F.col("_sk")).alias("skewness"), F.when(ok, F.col("_ku")).alias("kurtosis"),
                        "std_pop")
-    return _names(spark, columns).join(out, "column", "left").orderBy("_ord").drop("_ord")
+    return _names(spark, columns).join(out, "column", "left").fillna(0, ["n"]).orderBy("_ord").drop("_ord")
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], named_probs: Sequence[tuple[str, float]],
@@ -378,3 +379,56 @@ def histogram(df: DataFrame, value: str, bins: int = 25) -> DataFrame:
             .select("bin", lower.alias("lower"), upper.alias("upper"),
                     F.coalesce("flights", F.lit(0)).cast("long").alias("flights"))
             .orderBy("bin"))
+
+
+# Rows and patterns behind the counts ------------------------------------------------------------
+
+def flagged_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """(keep..., column, method, value): every value that :func:`outliers_iqr` (``iqr``) or
+    :func:`outliers_zscore` (``zscore``) counts, with its row's ``keep`` columns."""
+    fences = outliers_iqr(df, columns).select("column", "lower", "upper")
+    spread = outliers_zscore(df, columns).select("column", "mean", "std_pop")
+    value = F.col("value")
+    methods = F.array_compact(F.array(
+        F.when((value < F.col("lower")) | (value > F.col("upper")), F.lit("iqr")),
+        F.when((F.col("std_pop") > 0) & (F.abs(value - F.col("mean")) / F.col("std_pop") > 3.0), F.lit("zscore"))))
+    limits = F.broadcast(fences.join(spread, "column"))  # one row per column
+    return _long(df, columns, keep).join(limits, "column").select(*keep, "column", F.explode(methods).alias("method"), "value")
+
+
+def column_box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`box_stats` of every column; one without values has n and outliers 0."""
+    found = box_stats(_long(df, columns), "value", "column")
+    return _names(df.sparkSession, columns).join(found, "column", "left").fillna(0, ["n", "outliers"]).orderBy("_ord").drop("_ord")
+
+
+def column_histograms(df: DataFrame, columns: Sequence[str], level: str, levels: Sequence[str], bins: int = 25) -> DataFrame:
+    """(column, bin, level, lower, upper, flights): equal-width bins between each column's extremes, counted per
+    value of ``level``, zeros included. A value within 1e-9 of the range from an edge counts as on it."""
+    spark = df.sparkSession
+    long = _long(df, columns, [level]).where(F.col("value").isNotNull())
+    ends = long.groupBy("column").agg(F.min("value").alias("a"), F.max("value").alias("b"))
+    width = (F.col("b") - F.col("a")) / F.lit(float(bins))
+    place = F.floor((F.col("value") - F.col("a")) / width + F.lit(1e-9 * bins)).cast("int") + 1
+    bin_ = F.when(F.col("a") == F.col("b"), F.lit(1)).otherwise(F.least(place, F.lit(bins)))
+    counts = long.join(F.broadcast(ends), "column").groupBy("column", bin_.alias("bin"), F.col(level).alias("level")).count()
+    grid = _names(spark, columns).join(ends, "column", "left").select(
+        "column", "a", "b", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    grid = grid.withColumn("level", F.explode(F.array(*map(F.lit, levels))))
+    upper = F.when(F.col("bin") == bins, F.col("b")).otherwise(F.col("a") + F.col("bin") * width)
+    return grid.join(counts, ["column", "bin", "level"], "left").select(
+        "column", "bin", "level", (F.col("a") + (F.col("bin") - 1) * width).alias("lower"), upper.alias("upper"),
+        F.coalesce("count", F.lit(0)).alias("flights"))
+
+
+def missing_patterns(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table, missing_columns, missing_count, rows, table_rows_with_gap): which columns are missing together, in how
+    many rows, and how many rows of the table have any gap."""
+    parts = []
+    for name, df in tables.items():
+        gone = F.array_compact(F.array(*[F.when(_is_missing(df, c), F.lit(c)) for c in df.columns]))
+        parts.append(df.groupBy(gone.alias("gone")).count().select(F.lit(name).alias("table"), "gone", "count"))
+    found = reduce(DataFrame.unionByName, parts)
+    with_gap = F.sum(F.when(F.size("gone") > 0, F.col("count")).otherwise(0)).over(Window.partitionBy("table"))
+    return found.select("table", F.array_join("gone", ",").alias("missing_columns"), F.size("gone").alias("missing_count"),
+                        F.col("count").alias("rows"), with_gap.alias("table_rows_with_gap"))

@@ -91,22 +91,25 @@ def bag_counts(bags: DataFrame) -> DataFrame:
     )
 
 
-def bag_type_pivot(bags: DataFrame, max_types: int = 1000) -> DataFrame:
+def bag_type_pivot(bags: DataFrame) -> DataFrame:
     """One zero-filled count column per raw bag type value (exact text) per flight key.
 
-    The type values become column names, so they are read first; more than ``max_types``
-    distinct values is an error rather than an unbounded schema. NULL types are not counted.
+    The type values become column names, so they are read first. Names are unique without regard to case: of
+    ``Transfer`` and ``TRANSFER``, the second in byte order is called ``Transfer_2``. NULL types are not counted.
     """
-    values = [
-        r[0]
-        for r in bags.where(F.col("bag_type").isNotNull()).select("bag_type").distinct()
-        .orderBy("bag_type").limit(max_types + 1).collect()
-    ]
-    if len(values) > max_types:
-        raise ValueError(f"more than {max_types} distinct bag types")
-    aggs = [F.count_if(F.col("bag_type") == F.lit(v)).cast("long").alias(v) for v in values]
-    grouped = _keyed(bags, K).groupBy(*K)
-    return grouped.agg(*aggs) if aggs else grouped.agg().select(*K)
+    rows = bags.where(F.col("bag_type").isNotNull()).select("bag_type").distinct().orderBy(F.col("bag_type").cast("binary")).collect()
+    names: dict[str, str] = {}
+    taken = {key.lower() for key in K}
+    for value in (row[0] for row in rows):
+        name, copy = value or "blank", 1
+        while name.lower() in taken:
+            copy += 1
+            name = f"{value or 'blank'}_{copy}"
+        taken.add(name.lower())
+        names[value] = name
+    aggs = [F.count_if(F.col("bag_type") == F.lit(value)).cast("long").alias(name) for value, name in names.items()]
+    grouped = _keyed(bags, K)
+    return grouped.groupBy(*K).agg(*aggs) if aggs else grouped.select(*K).distinct()
 
 
 def build_facts(flights: DataFrame, bookings: DataFrame, remarks: DataFrame, bags: DataFrame) -> DataFrame:

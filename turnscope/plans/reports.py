@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnscope.config import DEFAULT_CONFIG, ScoringConfig
-from turnscope.functions.columns import minutes_between, round_half_even
+from turnscope.functions.columns import clean_text, minutes_between, round_half_even
 from turnscope.operators.correlation import pearson_or_zero
 from turnscope.operators.ordering import quantile_columns
 from turnscope.schemas import DAY
@@ -253,10 +253,8 @@ def score_quantiles_approx(scored: DataFrame, score: str = SCORE, probs=QUANTILE
     """
     s = F.col(score)
     row = scored.agg(F.percentile_approx(s, list(probs), accuracy).alias("_q"), F.count(s).alias("n"))
-    return row.select(
-        F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("_q").alias("value"))).alias("_z"),
-        "n",
-    ).select(F.col("_z.p").alias("p"), F.col("_z.value").alias("value"), F.col("n").cast("long").alias("n"))
+    pairs = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col("_q")[k].alias("value")) for k, p in enumerate(probs)])
+    return row.select(F.explode(pairs).alias("_z"), F.col("n").cast("long").alias("n")).select("_z.p", "_z.value", "n")
 
 
 def high_difficulty_kpis(scored: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -409,3 +407,13 @@ def score_drift(scored: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("flights"), F.avg(SCORE).alias("avg_difficulty")))
     w = Window.partitionBy(DEST).orderBy(DAY)
     return daily.withColumn("change", F.col("avg_difficulty") - F.lag("avg_difficulty").over(w))
+
+
+def bag_scan_delay(bags: DataFrame) -> DataFrame:
+    """Whole days from tag issue to departure per cleaned bag type: late-tagged flows show as ``same_day``."""
+    lead = F.datediff(DAY, "bag_tag_issue_date")
+    dated = F.count(lead)
+    return bags.where(F.col("bag_type").isNotNull()).groupBy(clean_text("bag_type").alias("bag_type")).agg(
+        F.count(F.lit(1)).alias("bags"), F.count_if(lead.isNull()).alias("undated"), F.count_if(lead < 0).alias("after_flight_day"),
+        F.count_if(lead == 0).alias("same_day"), F.count_if(lead == 1).alias("day_before"), F.count_if(lead > 1).alias("earlier"),
+        F.avg(lead).alias("mean_lead_days"), F.try_divide(100.0 * F.count_if(lead == 0), dated.cast("double")).alias("same_day_pct"))

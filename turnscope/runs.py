@@ -13,6 +13,7 @@ from turnscope.plans import analysis, bundles, jobs, reports
 from turnscope.plans import facts as facts_mod
 from turnscope.plans.features import ADVANCED_COLUMNS, RISK_COLUMNS, SERVICE_COLUMNS, feature_view
 from turnscope.plans.inputs import FACT_NUMERIC, TARGET, FlightInputs
+from turnscope.plans.scoring import equal_width_class
 from turnscope.plans.scoring import global_rank as _global_rank
 from turnscope.schemas import DAY, FLIGHT_KEY, RAW_INPUTS, USED_INPUTS
 from turnscope.sources import sinks, validate
@@ -305,13 +306,13 @@ def corr_pearson(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corr_spearman(spark: SparkSession, folder: str) -> DataFrame:
-    cells = corr.pair_cells(_scored(spark, folder), [("load_pct", TARGET)])
-    return corr.rank_pairs(cells, "spearman").select(F.coalesce("r", F.lit(0.0)).alias("rho"), "n")
+    found = corr.rank_pairs(_scored(spark, folder), [("load_pct", TARGET)], ["spearman"])
+    return found.select(F.coalesce("r", F.lit(0.0)).alias("rho"), "n")
 
 
 def corr_kendall(spark: SparkSession, folder: str) -> DataFrame:
-    cells = corr.pair_cells(_scored(spark, folder), [("ssr_per_pax", TARGET)])
-    return corr.rank_pairs(cells, "kendall").select(F.coalesce("r", F.lit(0.0)).alias("tau_b"), "n")
+    found = corr.rank_pairs(_scored(spark, folder), [("ssr_per_pax", TARGET)], ["kendall"])
+    return found.select(F.coalesce("r", F.lit(0.0)).alias("tau_b"), "n")
 
 
 def corr_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,3 +450,32 @@ def ssr_mix_by_destination(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_drift(spark: SparkSession, folder: str) -> DataFrame:
     return reports.score_drift(_scored(spark, folder))
+
+
+# Rows and patterns behind the profiles ----------------------------------------------------------
+
+def outlier_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.flagged_values(_scored(spark, folder), NUMERIC_WITH_TARGET, FLIGHT_KEY)
+
+
+def column_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.column_box_stats(_scored(spark, folder), NUMERIC_WITH_TARGET)
+
+
+def column_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    scored = _scored(spark, folder)
+    ends = F.broadcast(scored.agg(F.min(TARGET).alias("_lo"), F.max(TARGET).alias("_hi")))  # one row
+    binned = scored.crossJoin(ends).withColumn("level", equal_width_class(TARGET, F.col("_lo"), F.col("_hi")))
+    return profile.column_histograms(binned, NUMERIC_WITH_TARGET, "level", ("Low", "Medium", "High"))
+
+
+def missing_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.missing_patterns(_raw(spark, folder))
+
+
+def bag_scan_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.bag_scan_delay(read_table(spark, folder, "bags"))
+
+
+def full_score_file(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.full_score_file(spark, folder, sinks.scratch_path(spark, "full-scores"))
