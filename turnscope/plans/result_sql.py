@@ -561,3 +561,95 @@ FROM (SELECT scheduled_arrival_station_code, scheduled_departure_date_local, CAS
       FROM scored WHERE scheduled_arrival_station_code IS NOT NULL GROUP BY 1, 2)""")
 
 ORACLE_SQL["score_drift"] = SCORE_DRIFT_SQL
+
+
+# Reports over other reports, raw tables and rows behind counts ------------------------------------
+
+GLOBAL_RANK_SQL = _with("""
+SELECT company_id, flight_number, scheduled_departure_date_local, difficulty_score,
+       CAST(r AS BIGINT) AS global_rank, CAST(r AS DOUBLE) / COUNT(*) OVER () AS global_percentile,
+       CASE WHEN lo = hi OR (difficulty_score > lo + (hi - lo) / 3 AND difficulty_score <= lo + 2 * (hi - lo) / 3) THEN 'Medium'
+            WHEN difficulty_score <= lo + (hi - lo) / 3 THEN 'Easy' ELSE 'Difficult' END AS global_class
+FROM (SELECT *, DENSE_RANK() OVER (ORDER BY round(difficulty_score, 11) DESC) AS r,
+             MIN(difficulty_score) OVER () AS lo, MAX(difficulty_score) OVER () AS hi FROM scored) s""")
+
+HIGH_DIFFICULTY_KPIS_SQL = _with("""
+SELECT COUNT(*) FILTER (WHERE difficulty_score > 0.3) AS high_flights,
+       100.0 * COUNT(*) FILTER (WHERE difficulty_score > 0.3) / COUNT(*) AS high_pct,
+       COALESCE(AVG(delay_minutes) FILTER (WHERE difficulty_score > 0.3), 0) AS avg_delay_high,
+       COUNT(*) FILTER (WHERE ground_pressure > 0) AS tight_turns,
+       100.0 * COUNT(*) FILTER (WHERE ground_pressure > 0) / COUNT(*) AS tight_pct,
+       ANY_VALUE((SELECT scheduled_arrival_station_code FROM (""" + DESTINATION_DIFFICULTY_SQL + """) LIMIT 1)) AS top_destination,
+       ANY_VALUE((SELECT flight_count FROM (""" + DESTINATION_DIFFICULTY_SQL + """) LIMIT 1)) AS top_destination_flights
+FROM scored""")
+
+EXECUTIVE_SUMMARY_SQL = _with("""
+SELECT COUNT(*) AS flights, AVG(difficulty_score) AS avg_score, STDDEV_SAMP(difficulty_score) AS std_score,
+       COUNT(*) FILTER (WHERE difficulty_classification = 'Difficult') AS difficult_flights,
+       COUNT(*) FILTER (WHERE difficulty_score > 0.7) AS very_high,
+       100.0 * COUNT(*) FILTER (WHERE difficulty_score > 0.7) / COUNT(*) AS very_high_pct, AVG(delay_minutes) AS avg_delay,
+       100.0 * (""" + " + ".join(f"COUNT({c.split(' AS ')[-1].strip()})" for c in _FACT_COLUMNS.replace("\n", " ").split(",")) + """
+                + COUNT(difficulty_score) + COUNT(difficulty_classification)) / (18 * COUNT(*)) AS completeness_pct,
+       CASE WHEN AVG(difficulty_score) > 0.5 THEN 'elevated' WHEN AVG(difficulty_score) > 0.3 THEN 'moderate' ELSE 'low' END AS level
+FROM sf""", _SCORED_FACTS)
+
+DESTINATION_EXTREMES_SQL = """
+WITH d AS (SELECT *, ROW_NUMBER() OVER () AS i, COUNT(*) OVER () AS n FROM (""" + DESTINATION_DIFFICULTY_SQL + """))
+SELECT 'hardest' AS "end", CAST(i AS INTEGER) AS position, scheduled_arrival_station_code, avg_difficulty, flight_count FROM d WHERE i <= 10
+UNION ALL SELECT 'easiest', CAST(n - i + 1 AS INTEGER), scheduled_arrival_station_code, avg_difficulty, flight_count FROM d WHERE n - i < 10"""
+
+EXPORT_HIGH_DIFFICULTY_SQL = _with("""
+SELECT company_id, flight_number, scheduled_departure_date_local, scheduled_arrival_station_code, difficulty_score,
+       difficulty_classification FROM scored WHERE difficulty_score > 0.3""")
+
+HIGH_CORR_PAIRS_SQL = _with(" UNION ALL ".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, r FROM (SELECT CORR({a}, {b}) AS r FROM sf) WHERE NOT isnan(r) AND ABS(r) > 0.7"
+    for a in _NUMERIC for b in _NUMERIC if a < b), _SCORED_FACTS)
+
+SSR_DELAY_CONTROLLED_SQL = _with("""
+SELECT t AS threshold, COUNT(*) FILTER (WHERE high) AS high_ssr_flights,
+       AVG(delay_minutes) FILTER (WHERE high) AS avg_delay_high, AVG(delay_minutes) FILTER (WHERE NOT high) AS avg_delay_low,
+       AVG(delay_minutes) FILTER (WHERE high) - AVG(delay_minutes) FILTER (WHERE NOT high) AS raw_gap,
+       COUNT(*) FILTER (WHERE high AND load_pct > 0.8) AS high_load_high_ssr,
+       COUNT(*) FILTER (WHERE NOT high AND load_pct > 0.8) AS high_load_low_ssr,
+       AVG(delay_minutes) FILTER (WHERE high AND load_pct > 0.8)
+         - AVG(delay_minutes) FILTER (WHERE NOT high AND load_pct > 0.8) AS controlled_gap,
+       COALESCE(AVG(delay_minutes) FILTER (WHERE high AND load_pct > 0.8)
+         - AVG(delay_minutes) FILTER (WHERE NOT high AND load_pct > 0.8) > 2, FALSE) AS finding,
+       AVG(ssr_per_pax) AS avg_ssr_per_pax, CORR(ssr_per_pax, delay_minutes) AS ssr_delay_corr
+FROM (SELECT *, ssr_per_pax > t AS high FROM facts, (SELECT quantile_cont(ssr_per_pax, 0.75) AS t FROM facts)) GROUP BY t""", _FACTS)
+
+BAG_SCAN_DELAY_SQL = """
+SELECT lower(trim(bag_type)) AS bag_type, COUNT(*) AS bags, COUNT(*) FILTER (WHERE lead IS NULL) AS undated,
+       COUNT(*) FILTER (WHERE lead < 0) AS after_flight_day, COUNT(*) FILTER (WHERE lead = 0) AS same_day,
+       COUNT(*) FILTER (WHERE lead = 1) AS day_before, COUNT(*) FILTER (WHERE lead > 1) AS earlier, AVG(lead) AS mean_lead_days,
+       100.0 * COUNT(*) FILTER (WHERE lead = 0) / NULLIF(COUNT(lead), 0) AS same_day_pct
+FROM (SELECT *, scheduled_departure_date_local - bag_tag_issue_date AS lead FROM bags WHERE bag_type IS NOT NULL) GROUP BY 1"""
+
+OUTLIER_FLIGHTS_SQL = _with("""
+SELECT company_id, flight_number, scheduled_departure_date_local, "column", method, value
+FROM (UNPIVOT (SELECT company_id, flight_number, scheduled_departure_date_local, """ + ", ".join(
+    f"CAST({c} AS DOUBLE) AS {c}" for c in _NUMERIC) + """ FROM sf) ON """ + ", ".join(_NUMERIC) + """ INTO NAME "column" VALUE value) v
+JOIN mom m USING ("column"), (VALUES ('iqr'), ('zscore')) AS w(method)
+WHERE CASE method WHEN 'iqr' THEN value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
+                  ELSE m2 > 0 AND ABS(value - mean) / SQRT(m2) > 3 END""", _SCORED_FACTS)
+
+COLUMN_BOX_STATS_SQL = _with("""
+SELECT "column", n, q1, median, q3, whisker_low, whisker_high,
+       (SELECT COUNT(*) FROM long l WHERE l."column" = w."column" AND (value < whisker_low OR value > whisker_high)) AS outliers
+FROM (SELECT m.*, (SELECT MIN(value) FROM long l WHERE l."column" = m."column" AND value >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             (SELECT MAX(value) FROM long l WHERE l."column" = m."column" AND value <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM mom m) w""", _SCORED_FACTS)
+
+ORACLE_SQL |= {
+    "global_rank": GLOBAL_RANK_SQL,
+    "high_difficulty_kpis": HIGH_DIFFICULTY_KPIS_SQL,
+    "executive_summary": EXECUTIVE_SUMMARY_SQL,
+    "destination_extremes": DESTINATION_EXTREMES_SQL,
+    "export_high_difficulty": EXPORT_HIGH_DIFFICULTY_SQL,
+    "high_corr_pairs": HIGH_CORR_PAIRS_SQL,
+    "ssr_delay_controlled": SSR_DELAY_CONTROLLED_SQL,
+    "bag_scan_delay": BAG_SCAN_DELAY_SQL,
+    "outlier_flights": OUTLIER_FLIGHTS_SQL,
+    "column_box_stats": COLUMN_BOX_STATS_SQL,
+}
