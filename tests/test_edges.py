@@ -129,3 +129,16 @@ def test_histograms_and_patterns_add_up(spark):
         name = ",".join(c for c in flights.columns if r[c] is None)
         want[name] = want.get(name, 0) + 1
     assert gaps == {("flights", name, len(name.split(",")) if name else 0, n) for name, n in want.items()}
+
+
+def test_profile_comparison(spark):
+    folder = data_dir("sf0.01")
+    rows = runs.profile_comparison(spark, folder).collect()
+    total = read_table(spark, folder, "flights").count()
+    sums: dict[tuple, int] = {}
+    for r in rows:
+        sums[r.profile_a, r.profile_b] = sums.get((r.profile_a, r.profile_b), 0) + r.flights
+    assert len(rows) == 54 and set(sums.values()) == {total} and len(sums) == 6
+    base = {r[0]: r[1] for r in runs.score_flights_base(spark, folder).groupBy("difficulty_classification").count().collect()}
+    for name, count in base.items():
+        assert sum(r.flights for r in rows if (r.profile_a, r.profile_b, r.class_a) == ("base", "full", name)) == count

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,16 @@ class FlightInputs:
         return score_flights(base, profile, cfg, day_count=days, busiest_day=busiest,
                              keep_inputs=keep_inputs)
 
+    def classed_by(self, profiles: Sequence[str], cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+        """Feature rows with the class that each weight profile gives them, in ``class_<profile>``."""
+        df = materialize(self.features(cfg))
+        days, busiest = self.day_stats()
+        for profile in profiles:
+            kept = df.columns
+            scored = score_flights(df, profile, cfg, day_count=days, busiest_day=busiest)
+            df = materialize(scored.select(*kept, F.col("difficulty_classification").alias(f"class_{profile}")))
+        return df
+
     def scored_facts(self, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
         """The published fact columns with the base-profile score and class of the same row,
         written once so that reports reading it several times do not score again."""

@@ -7,7 +7,9 @@ are the published ones; each report keeps its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnscope.config import DEFAULT_CONFIG, ScoringConfig
@@ -417,3 +419,42 @@ def bag_scan_delay(bags: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bags"), F.count_if(lead.isNull()).alias("undated"), F.count_if(lead < 0).alias("after_flight_day"),
         F.count_if(lead == 0).alias("same_day"), F.count_if(lead == 1).alias("day_before"), F.count_if(lead > 1).alias("earlier"),
         F.avg(lead).alias("mean_lead_days"), F.try_divide(100.0 * F.count_if(lead == 0), dated.cast("double")).alias("same_day_pct"))
+
+
+def country_difficulty(scored: DataFrame, airports: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Difficulty and delay per pair of countries, and how many flights the fixed list of international codes covers.
+
+    Station codes match airports without regard to case or edge spaces. Stations without a country are ``Unknown``.
+    """
+    def code(c: str) -> Column:
+        return F.upper(F.trim(c))
+
+    countries = airports.groupBy(code("airport_iata_code").alias("_code")).agg(F.min("iso_country_code").alias("_country"))
+    df = scored
+    for end, station in (("origin_country", "scheduled_departure_station_code"), ("destination_country", DEST)):
+        df = df.join(countries, code(station) == F.col("_code"), "left").withColumn(end, F.coalesce("_country", F.lit("Unknown")))
+        df = df.drop("_code", "_country")
+    known = (F.col("origin_country") != "Unknown") & (F.col("destination_country") != "Unknown")
+    return df.groupBy("origin_country", "destination_country").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg(SCORE).alias("avg_difficulty"), F.avg("delay_minutes").alias("avg_delay"),
+        F.count_if(F.col(DEST).isin(*cfg.international_codes)).alias("listed_flights"),
+    ).select("origin_country", "destination_country",
+             F.when(known, F.col("origin_country") != F.col("destination_country")).alias("international"),
+             "flights", "avg_difficulty", "avg_delay", "listed_flights")
+
+
+CLASSES = ("Difficult", "Medium", "Easy")
+
+
+def profile_comparison(scored: DataFrame, profiles: Sequence[str]) -> DataFrame:
+    """Flights per pair of weight profiles and pair of classes, zeros included, from rows with a column
+    ``class_<profile>`` per profile."""
+    counts = scored.groupBy(*[f"class_{p}" for p in profiles]).count()
+    pairs = [(a, b) for a in sorted(profiles) for b in sorted(profiles) if a < b]
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("profile_a"), F.lit(b).alias("profile_b"), F.col(f"class_{a}").alias("class_a"),
+                 F.col(f"class_{b}").alias("class_b")) for a, b in pairs]))
+    keys = ["profile_a", "profile_b", "class_a", "class_b"]
+    found = counts.select(cells.alias("_c"), "count").groupBy(*[F.col(f"_c.{k}").alias(k) for k in keys]).agg(F.sum("count").alias("flights"))
+    grid = scored.sparkSession.createDataFrame([(*pair, x, y) for pair in pairs for x in CLASSES for y in CLASSES], keys)
+    return grid.join(found, keys, "left").fillna(0, ["flights"])

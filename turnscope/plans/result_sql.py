@@ -641,7 +641,18 @@ FROM (SELECT m.*, (SELECT MIN(value) FROM long l WHERE l."column" = m."column" A
              (SELECT MAX(value) FROM long l WHERE l."column" = m."column" AND value <= q3 + 1.5 * (q3 - q1)) AS whisker_high
       FROM mom m) w""", _SCORED_FACTS)
 
+COUNTRY_DIFFICULTY_SQL = _with("""
+SELECT a AS origin_country, b AS destination_country, CASE WHEN a <> 'Unknown' AND b <> 'Unknown' THEN a <> b END AS international,
+       COUNT(*) AS flights, AVG(difficulty_score) AS avg_difficulty, AVG(delay_minutes) AS avg_delay,
+       COUNT(*) FILTER (WHERE code IN ('ZRH', 'MEX', 'LHR', 'CDG', 'FRA', 'NRT', 'ICN')) AS listed_flights
+FROM (SELECT *, scheduled_arrival_station_code AS code,
+             COALESCE((SELECT MIN(iso_country_code) FROM airports WHERE upper(trim(airport_iata_code))
+                       = upper(trim(scheduled_departure_station_code))), 'Unknown') AS a,
+             COALESCE((SELECT MIN(iso_country_code) FROM airports WHERE upper(trim(airport_iata_code))
+                       = upper(trim(scheduled_arrival_station_code))), 'Unknown') AS b FROM scored) GROUP BY 1, 2""")
+
 ORACLE_SQL |= {
+    "country_difficulty": COUNTRY_DIFFICULTY_SQL,
     "global_rank": GLOBAL_RANK_SQL,
     "high_difficulty_kpis": HIGH_DIFFICULTY_KPIS_SQL,
     "executive_summary": EXECUTIVE_SUMMARY_SQL,

@@ -479,3 +479,12 @@ def bag_scan_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_score_file(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.full_score_file(spark, folder, sinks.scratch_path(spark, "full-scores"))
+
+
+def country_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.country_difficulty(_inputs(spark, folder).scored("base"), read_table(spark, folder, "airports"))
+
+
+def profile_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    profiles = ("base", "advanced", "full", "batch")
+    return reports.profile_comparison(_inputs(spark, folder).classed_by(profiles), profiles)
