@@ -61,18 +61,21 @@ def booking_flight_bridge(bookings: DataFrame) -> DataFrame:
     return _keyed(bookings, cols).select(*cols).distinct()
 
 
+def request_counts(remarks: DataFrame) -> DataFrame:
+    """Service requests per booking: ``record_locator``, ``requests``."""
+    located = remarks.where(F.col("record_locator").isNotNull())
+    return located.groupBy("record_locator").agg(F.count("special_service_request").alias("requests"))
+
+
 def ssr_per_flight(bookings: DataFrame, remarks: DataFrame) -> DataFrame:
     """Service requests per (flight_number, day), reached through each remark's booking.
 
-    Remarks are first counted per locator, so the join carries one row per locator; a request
-    then counts once on every flight its booking is on. The remark's own flight number is not
-    used. Groups reached only by NULL requests appear with 0.
+    ``remarks`` may also be counts that :func:`request_counts` has made of them, in one or several parts.
+    The join carries one row per locator; a request then counts once on every flight its
+    booking is on. The remark's own flight number is not used. Groups reached only by NULL requests appear with 0.
     """
-    per_locator = (
-        remarks.where(F.col("record_locator").isNotNull())
-        .groupBy("record_locator")
-        .agg(F.count("special_service_request").alias("_requests"))
-    )
+    counts = remarks if "requests" in remarks.columns else request_counts(remarks)
+    per_locator = counts.groupBy("record_locator").agg(F.sum("requests").alias("_requests"))
     return (
         booking_flight_bridge(bookings)
         .join(per_locator, "record_locator", "inner")

@@ -13,7 +13,7 @@ from turnscope.config import DEFAULT_CONFIG, ScoringConfig
 from turnscope.functions.columns import minutes_between
 from turnscope.operators.materialize import materialize
 from turnscope.plans import bundles, reports
-from turnscope.plans.facts import FACT_COLUMNS, build_facts
+from turnscope.plans.facts import FACT_COLUMNS, build_facts, request_counts
 from turnscope.plans.inputs import FACT_NUMERIC, TARGET, FlightInputs
 from turnscope.plans.features import all_features
 from turnscope.plans.scoring import score_flights
@@ -171,6 +171,7 @@ def score_flights_incremental(spark: SparkSession, inputs: str, output: str, day
     day is missing or written twice. ``max_batches`` stops after that many batches (a bounded
     run; call again to continue). Returns the number of days still unfinished."""
     i = FlightInputs.load(spark, inputs)
+    i.remarks = materialize(request_counts(i.remarks))  # counted once for all batches
     all_days = sorted(r[0] for r in i.flights.select(DAY).distinct().collect() if r[0] is not None)
     done = _finished_days(spark, output)
     todo = [d for d in all_days if d not in done]

@@ -4,11 +4,12 @@ The four streams are read as one tagged stream, so a single query sees every arr
 and no two rescorings of a day race. Each micro-batch
 
 1. appends its rows of each table to that table's state folder under ``batch_id=<id>``,
-   replacing the folder if the batch is replayed after a restart (no row counted twice);
+   replacing the folder if the batch is replayed after a restart (no row counted twice).
+   Flights, bookings and bags are stored by day, remarks as request counts per booking;
 2. finds the days it touches: the days of its flights, bookings and bags rows, and the days of
    the bookings that its remarks' locators belong to;
-3. rescores those days from the complete state with the base profile and writes them to its
-   own ``batch_id`` folder of the score log.
+3. rescores those days with the base profile, reading only their part of the state, and writes
+   them to its own ``batch_id`` folder of the score log.
 
 The current scores are, for every day, the rows of the latest batch that scored it, so a late
 or repeated row replaces its day's earlier version entirely.
@@ -22,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from turnscope.plans.facts import request_counts
 from turnscope.plans.inputs import FlightInputs
 from turnscope.plans.jobs import SCORE_VIEW, score_days
 from turnscope.schemas import DAY, SCHEMAS, USED_INPUTS
 from turnscope.sources.tables import path_exists
 
 TAG = "_table"
+REQUEST_COUNTS = "record_locator string, requests long"
 
 
 def _state_path(state: str, table: str) -> str:
@@ -36,9 +39,10 @@ def _state_path(state: str, table: str) -> str:
 
 def _read_state(spark: SparkSession, state: str, table: str) -> DataFrame:
     path = _state_path(state, table)
+    schema = REQUEST_COUNTS if table == "remarks" else SCHEMAS[table]
     if not path_exists(spark, path):
-        return spark.createDataFrame([], SCHEMAS[table])
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _process(state: str, log: str):
@@ -51,7 +55,11 @@ def _process(state: str, log: str):
                 if table not in present:
                     continue
                 rows = batch.where(F.col(TAG) == table).select(*SCHEMAS[table].fieldNames())
-                rows.write.mode("overwrite").parquet(os.path.join(_state_path(state, table), f"batch_id={batch_id}"))
+                part = os.path.join(_state_path(state, table), f"batch_id={batch_id}")
+                if table == "remarks":
+                    request_counts(rows).write.mode("overwrite").parquet(part)
+                else:
+                    rows.repartition(DAY).write.mode("overwrite").partitionBy(DAY).parquet(part)
             tables = {t: _read_state(spark, state, t) for t in USED_INPUTS}
             keyed_days = batch.where(F.col(TAG).isin("flights", "bookings", "bags")).select(DAY)
             locators = batch.where(F.col(TAG) == "remarks").select("record_locator").distinct()
