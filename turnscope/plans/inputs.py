@@ -49,12 +49,14 @@ class FlightInputs:
         return all_features(self.facts(), cfg)
 
     def scored(self, profile: str = "base", cfg: ScoringConfig = DEFAULT_CONFIG,
-               keep_inputs: bool = False) -> DataFrame:
-        """Fact rows (with features for profiles that need them) scored, ranked and classed."""
-        base = materialize(self.facts() if profile == "base" else self.features(cfg))
+               keep_inputs: bool = False, columns: Sequence[str] = ()) -> DataFrame:
+        """Fact rows (with features for profiles that need them) scored, ranked and classed.
+
+        The rows are written once, as day bounds, scores and ranks each read them; ``columns`` limits what is written."""
+        rows = self.facts() if profile == "base" else self.features(cfg)
         days, busiest = self.day_stats()
-        return score_flights(base, profile, cfg, day_count=days, busiest_day=busiest,
-                             keep_inputs=keep_inputs)
+        return score_flights(materialize(rows.select(*columns) if columns else rows), profile, cfg, day_count=days,
+                             busiest_day=busiest, keep_inputs=keep_inputs)
 
     def classed_by(self, profiles: Sequence[str], cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
         """Feature rows with the class that each weight profile gives them, in ``class_<profile>``."""
@@ -67,10 +69,9 @@ class FlightInputs:
         return df
 
     def scored_facts(self, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-        """The published fact columns with the base-profile score and class of the same row,
-        written once so that reports reading it several times do not score again."""
-        return materialize(
-            self.scored("base", cfg).select(*FACT_COLUMNS, "difficulty_score", "difficulty_classification"))
+        """The published fact columns with the base-profile score and class of the same row."""
+        scored = self.scored("base", cfg, columns=FACT_COLUMNS)
+        return scored.select(*FACT_COLUMNS, "difficulty_score", "difficulty_classification")
 
 
 # Numeric columns of the scored fact view, in column order; booleans and text are left out.

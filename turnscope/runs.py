@@ -81,10 +81,16 @@ def global_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 # Business reports -----------------------------------------------------------------------------
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame:
+def _scored_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored flights for a report that reads them in one pass."""
     return _inputs(spark, folder).scored_facts()
 
 
+def _scored(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored flights, written once for reports that read them several times."""
+    return materialize(_scored_once(spark, folder))
+
+
 def _facts_wide(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(_inputs(spark, folder).facts())
 
@@ -110,27 +116,27 @@ def ssr_delay_controlled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def destination_difficulty(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.destination_difficulty(_scored(spark, folder))
+    return reports.destination_difficulty(_scored_once(spark, folder))
 
 
 def difficulty_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.difficulty_drivers(_scored(spark, folder))
+    return reports.difficulty_drivers(_scored_once(spark, folder))
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_trend(_scored(spark, folder))
+    return reports.daily_trend(_scored_once(spark, folder))
 
 
 def peak_days(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.peak_days(_scored(spark, folder))
+    return reports.peak_days(_scored_once(spark, folder))
 
 
 def fleet_difficulty(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fleet_difficulty(_scored(spark, folder))
+    return reports.fleet_difficulty(_scored_once(spark, folder))
 
 
 def priority_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.priority_tiers(_scored(spark, folder))
+    return reports.priority_tiers(_scored_once(spark, folder))
 
 
 def route_difficulty(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +145,7 @@ def route_difficulty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.kpi_summary(_scored(spark, folder))
+    return reports.kpi_summary(_scored_once(spark, folder))
 
 
 def delay_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +157,7 @@ def ground_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.class_distribution(_scored(spark, folder))
+    return reports.class_distribution(_scored_once(spark, folder))
 
 
 def score_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +165,7 @@ def score_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.score_quantiles_approx(_scored(spark, folder))
+    return reports.score_quantiles_approx(_scored_once(spark, folder))
 
 
 def high_difficulty_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,11 +177,11 @@ def summary_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.executive_summary(_scored(spark, folder))
+    return reports.executive_summary(_scored_once(spark, folder))
 
 
 def top_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_flights(_scored(spark, folder))
+    return reports.top_flights(_scored_once(spark, folder))
 
 
 def destination_extremes(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +260,7 @@ def target_normality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def target_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.target_balance(_scored(spark, folder), "difficulty_classification")
+    return profile.target_balance(_scored_once(spark, folder), "difficulty_classification")
 
 
 def outliers_iqr(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,7 +307,7 @@ def cohort_contrast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corr_pearson(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored(spark, folder).agg(corr.pearson_or_zero("delay_minutes", TARGET).alias("r"),
+    return _scored_once(spark, folder).agg(corr.pearson_or_zero("delay_minutes", TARGET).alias("r"),
                                       corr.pair_count("delay_minutes", TARGET).cast("long").alias("n"))
 
 
@@ -405,7 +411,7 @@ def recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def eda_report(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
-    scored = i.scored_facts()
+    scored = materialize(i.scored_facts())
     operational = bundles.operational_eda(materialize(i.facts()), scored, i.flights)
     generic = bundles.generic_eda(scored, TARGET, NUMERIC_WITH_TARGET, "fleet_type")
     return operational.unionByName(generic)
@@ -426,7 +432,7 @@ def complete_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_high_difficulty(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.export_high_difficulty(spark, _scored(spark, folder), sinks.scratch_path(spark, "high-difficulty"))
+    return jobs.export_high_difficulty(spark, _scored_once(spark, folder), sinks.scratch_path(spark, "high-difficulty"))
 
 
 def score_flights_incremental(spark: SparkSession, folder: str) -> DataFrame:
