@@ -142,3 +142,20 @@ def test_profile_comparison(spark):
     base = {r[0]: r[1] for r in runs.score_flights_base(spark, folder).groupBy("difficulty_classification").count().collect()}
     for name, count in base.items():
         assert sum(r.flights for r in rows if (r.profile_a, r.profile_b, r.class_a) == ("base", "full", name)) == count
+
+
+def test_ranked_export(spark):
+    rows = runs.web_analyze_job(spark, data_dir("sf0.001")).collect()
+    key = [(-r.difficulty_score, r.company_id, r.flight_number, r.scheduled_departure_date_local) for r in rows]
+    assert key == sorted(key) and len(rows) == read_table(spark, data_dir("sf0.001"), "flights").count()
+
+
+def test_sentiment_reaches_destinations(spark):
+    folder = data_dir("sf0.001")
+    tables = {name: read_table(spark, folder, name).collect() for name in ("remarks", "bookings", "flights")}
+    scores = {r.agent_comment: r.polarity for r in runs.sentiment_scores(spark, folder).collect()}
+    keys = {(r.flight_number, r.scheduled_departure_date_local): r.scheduled_arrival_station_code for r in tables["flights"]}
+    reached = {r.scheduled_arrival_station_code for r in runs.sentiment_by_destination(spark, folder).collect()}
+    commented = {r.record_locator for r in tables["remarks"] if r.agent_comment in scores}
+    want = {keys.get((b.flight_number, b.scheduled_departure_date_local)) for b in tables["bookings"] if b.record_locator in commented}
+    assert reached == want - {None}
