@@ -42,6 +42,16 @@ def test_benchmark_passages(table, benchmark):
             assert row.edits == 0 and piece == items[row.item_id].rstrip(".")
 
 
+def test_benchmark_passages_without_shared_word_runs(spark, table):
+    # Made-up items, with one character of every third word spoilt on purpose, and one of three words.
+    items = [" ".join(prose(700 + k, 30)) for k in range(20)] + ["banana defies gravity"]
+    texts = [" ".join("q" + word[1:] if at % 3 == 1 else word for at, word in enumerate(item.split())) for item in items[:-1]]
+    texts = [f"so {text} it" for text in [*texts, items[-1]]] + [f"{items[0]} {items[0]}"]
+    rows = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.find_passages(table(texts), rows).collect()
+    assert sorted(((row.doc_id - 10) // 3, row.item_id) for row in found) == [*((k, k) for k in range(21)), (21, 0), (21, 0)]
+
+
 def test_clean_documents_stay(docs, benchmark):
     assert decontaminate.drop_contaminated(docs, benchmark).count() == docs.count()
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()

@@ -1,20 +1,17 @@
 """Benchmark passages in documents, also when some characters were changed.
 
-Edit distance is hard to search for, Hamming distance is easy. A random walk through a text, which
-steps on or stays by a random bit per step and character, turns one into the other: two
-texts a few edits apart soon walk in step again (the CGK embedding). Windows of an item's size are embedded and
-compared with the item at a few sampled steps, over several walks and samples, as many as the
-target recall needs. What agrees in any sample is then checked by exact edit distance.
-
-Windows are laid where a document shares short word runs with an item, in the order in which the item has them.
-Case, punctuation and white space don't count.
+Every edit touches one character, so it can spoil only one of the pieces that an item is cut into. A passage with fewer edits than
+there are pieces still has the others unchanged, at about the distances they have in the item. Such pieces are looked for in
+the whole text, and where enough of them meet, the exact edit distance decides. Nothing within the limit is passed over.
+
+Case, punctuation and white space don't count, in documents as in items.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,58 +21,72 @@ from pyspark.sql import functions as F
 
 from turnscope.functions.shipping import ship_module
 from turnscope.llm.byte_bpe import small_batches
-from turnscope.llm.words import shingles, split_words, utf8_buffer
+from turnscope.llm.words import mix
+
+#: Items of fewer words are not looked for.
+LEAST_WORDS = 3
+#: Lengths of pieces. Long ones are rarer in other texts, short ones leave more unchanged.
+PIECES = (8, 6, 5, 4, 3, 2, 1)
+_BASE = 0x9E3779B97F4A7C15
+_SPACE, _EDGE = 32, 1
+
 
-#: Words of a run that a document must share with an item.
-SEED_WORDS = 3
-#: Characters compared in one sample. More let fewer unlike windows through and need more samples.
-SAMPLED = 3
-WALKS = 12
-TARGET_RECALL = 0.995
-MOST_SAMPLES, CALIBRATION_COPIES = 64, 400
-WINDOWS_AT_ONCE = 4_000
-_WORD = re.compile(r"[^\W_]+")
+@cache
+def letter_table() -> np.ndarray:
+    """For every character its lower case if it is a letter or digit, otherwise 0."""
+    table = np.zeros(0x110000, np.uint32)
+    for code in range(len(table)):
+        char = chr(code)
+        if char.isalnum():
+            folded = char.casefold()
+            table[code] = ord(folded if len(folded) == 1 else char.lower()[0])
+    return table
 
 
 @dataclass
-class Passage:
-    """Words of a piece of text in lower case, joined by spaces, and where each stood."""
+class Letters:
+    """Words of texts in lower case with a space after each, and an edge between texts. ``at`` is where each character stood
+    in the texts laid end to end, ``first`` where each text began there, ``edges`` where each one ends in ``codes``."""
 
-    text: str
-    starts: np.ndarray
-    spans: list[tuple[int, int]]
+    codes: np.ndarray
+    at: np.ndarray
+    first: np.ndarray
+    edges: np.ndarray
 
     @classmethod
-    def of(cls, text: str) -> Passage:
-        found = list(_WORD.finditer(text))
-        words = [match[0].lower() for match in found]
-        return cls(" ".join(words), np.cumsum([0, *(len(word) + 1 for word in words)]), [match.span() for match in found])
-
-    def place(self, start: int, end: int) -> tuple[int, int]:
-        """Span in the original text of the words that ``text[start:end]`` touches."""
-        first, last = np.searchsorted(self.starts, [start, max(start, end - 1)], side="right") - 1
-        return self.spans[min(first, len(self.spans) - 1)][0], self.spans[min(last, len(self.spans) - 1)][1]
+    def of(cls, texts: list[str]) -> Letters:
+        raw = np.frombuffer("".join(text + "\n" for text in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        first = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        codes = letter_table()[raw]
+        inside = codes > 0
+        kept = inside.copy()
+        kept[1:] |= inside[:-1]
+        codes[~inside] = _SPACE
+        codes[first[1:] - 1], kept[first[1:] - 1] = _EDGE, True
+        at = np.flatnonzero(kept)
+        return cls(codes[at], at, first, np.searchsorted(at, first[1:] - 1))
 
+    def cut(self, start: int, end: int) -> str:
+        return self.codes[start:end].tobytes().decode("utf-32-le", "surrogatepass")
 
-def letters(texts: list[str], width: int) -> np.ndarray:
-    """Low byte of each character, a row per text, padded with 0."""
-    rows = [np.frombuffer(text[:width].encode("utf-16-le", "surrogatepass"), np.uint8)[::2][:width] for text in texts]
-    out = np.zeros((len(rows), width), np.uint8)
-    for row, own in zip(out, rows, strict=True):
-        row[:len(own)] = own
-    return out
+    def place(self, start: int, end: int) -> tuple[int, int]:
+        """Span, among the texts laid end to end, of the words that ``start:end`` touches."""
+        while start and self.codes[start - 1] > _SPACE:
+            start -= 1
+        while end > start + 1 and self.codes[end - 1] <= _SPACE:
+            end -= 1
+        while self.codes[end] > _SPACE:
+            end += 1
+        return int(self.at[start]), int(self.at[end - 1]) + 1
 
 
-def walk(texts: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """CGK embedding of every row of ``texts``: the character at each of ``len(bits)`` steps."""
-    padded = np.pad(texts, ((0, 0), (0, 1)))
-    flat, base = padded.reshape(-1), np.arange(len(padded)) * padded.shape[1]
-    at, last = np.zeros(len(padded), dtype=np.int64), padded.shape[1] - 1
-    out = np.empty((len(bits), len(padded)), np.uint8)
-    for step, bit in enumerate(bits):
-        out[step] = flat[base + at]
-        at = np.minimum(at + bit[out[step]], last)
-    return out.T
+def pieces(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` characters."""
+    found = np.zeros(max(0, len(codes) - size + 1), np.uint64)
+    for k in range(size if len(found) else 0):
+        found *= np.uint64(_BASE)
+        found += codes[k:k + len(found)]
+    return mix(found)
 
 
 def edit_distance_within(item: str, text: str) -> tuple[int, int]:
@@ -103,130 +114,102 @@ def edit_distance_within(item: str, text: str) -> tuple[int, int]:
 
 
 @dataclass
-class Windows:
-    """Parts of a batch to compare with items: the text and item, the bytes from where the item would start, and
-    the wider stretch in which the exact check looks for it."""
+class Pieces:
+    """Pieces of one length of all items that use it, in order of their hashes, and where each one stands in which item."""
 
-    buffer: np.ndarray
-    text: np.ndarray
+    size: int
+    hashes: np.ndarray
     item: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
-    look_start: np.ndarray
-    look_end: np.ndarray
-
-    def cut(self, start: int, end: int) -> str:
-        return self.buffer[start:end].tobytes().decode()
+    place: np.ndarray
 
-
-class Benchmark:
-    """Items to look for, with their word runs and embeddings."""
-
-    def __init__(self, ids: list[int], texts: list[str], edits: float, seed: int = 11):
-        passages = [Passage.of(text or "").text for text in texts]
-        kept = [k for k, text in enumerate(passages) if text.count(" ") + 1 >= SEED_WORDS]
-        self.ids, self.texts, self.edits = [ids[k] for k in kept], [passages[k] for k in kept], edits
-        words = split_words(pa.array(self.texts, pa.string()), lower=True, letters=True)
-        runs, at = shingles(words, SEED_WORDS)
-        order = np.argsort(runs, kind="stable")
-        item = np.searchsorted(words.first, at, side="right") - 1
-        self.runs, self.item, self.place = runs[order], item[order], (at - words.first[item])[order]
-        self.words = words.counts
+    def __post_init__(self):
+        order = np.argsort(self.hashes, kind="stable")
+        self.hashes, self.item, self.place = self.hashes[order], self.item[order], self.place[order]
         self.maybe = np.zeros(1 << 22, dtype=bool)
-        self.maybe[self.runs >> np.uint64(42)] = True
-
-        self.width = max(map(len, self.texts), default=1)
-        draw = np.random.default_rng(seed)
-        self.bits = draw.integers(0, 2, (WALKS, 2 * self.width, 256))
-        self.walks = [walk(letters(self.texts, self.width), bits) for bits in self.bits]
-        self.samples = draw.random((WALKS, MOST_SAMPLES, SAMPLED))
-        self._keep_needed_samples(draw)
-
-    def _keep_needed_samples(self, draw: np.random.Generator) -> None:
-        """Keep as many samples per walk as find items with the most edits allowed at the target recall.
-
-        This is measured on edited copies of the items themselves.
-        """
-        if not self.texts:
-            return
-        chosen, copies = draw.integers(0, len(self.texts), CALIBRATION_COPIES), []
-        for k in chosen:
-            text = list(self.texts[k])
-            for _ in range(int(self.edits * len(text))):
-                at, kind = int(draw.integers(0, len(text))), int(draw.integers(0, 3))
-                text[at:at + (kind != 0)] = [] if kind == 1 else ["etaoinsr"[int(draw.integers(0, 8))]]
-            copies.append("".join(text))
-        every = self.samples
-        for count in (2, 4, 8, 16, 32, MOST_SAMPLES):
-            self.samples = every[:, :count]
-            if self._agree(copies, chosen).mean() >= TARGET_RECALL:
-                return
-
-    def windows(self, texts: pa.Array) -> Windows:
-        """Places to look at."""
-        words = split_words(texts, lower=True, letters=True)
-        runs, at = shingles(words, SEED_WORDS)
-        near = np.flatnonzero(self.maybe[runs >> np.uint64(42)])
-        runs, at = runs[near], at[near]
-        low, high = np.searchsorted(self.runs, runs), np.searchsorted(self.runs, runs, side="right")
+        self.maybe[self.hashes >> np.uint64(42)] = True
+
+    def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where ``codes`` has a piece, of which item, and where that item would start."""
+        found = pieces(codes, self.size)
+        at = np.flatnonzero(self.maybe[found >> np.uint64(42)])
+        found = found[at]
+        low, high = np.searchsorted(self.hashes, found), np.searchsorted(self.hashes, found, side="right")
         times = high - low
-        at = np.repeat(at, times)
         hit = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        text, item = np.searchsorted(words.first, at, side="right") - 1, self.item[hit]
-        # Each shared run tells where the item would start. Lost or added spaces shift that by a word or two.
-        start = at - self.place[hit]
-        order = np.lexsort((start, item, text))
-        text, item, start = text[order], item[order], start[order]
-        same = np.zeros(len(start), dtype=bool)
-        same[1:] = (text[1:] == text[:-1]) & (item[1:] == item[:-1])
-        step = np.diff(start, prepend=0)
-        fresh = ~(same & (step <= 2))
-        group = np.cumsum(fresh) - 1
-        chosen = np.flatnonzero((fresh | (step > 0)) & (np.bincount(group, minlength=1)[group] >= 2))
-        first = np.flatnonzero(fresh)
-        last = np.append(first[1:], len(start)) - 1
-        text, item, group = text[chosen], item[chosen], group[chosen]
-
-        def place(word: np.ndarray) -> np.ndarray:
-            return np.clip(word, words.first[text], words.first[text + 1] - 1)
-
-        begin = place(start[chosen])
-        return Windows(
-            words.buffer, text, item, words.start[begin], words.end[place(begin + self.words[item] + 2)],
-            words.start[place(start[first[group]] - 2)], words.end[place(start[last[group]] + self.words[item] + 6)],
-        )
+        at = np.repeat(at, times)
+        return at, self.item[hit], at - self.place[hit]
+
+
+class Benchmark:
+    """Items to look for, cut into pieces."""
+
+    def __init__(self, ids: list[int], texts: list[str], edits: float):
+        passages = [Letters.of([text]) for text in texts]
+        whole = [own.cut(0, own.edges[0]).rstrip() for own in passages]
+        kept = [k for k, text in enumerate(whole) if count_words(text) >= LEAST_WORDS]
+        self.ids, self.texts = [ids[k] for k in kept], [whole[k] for k in kept]
+        lengths = np.array([len(text) for text in self.texts], np.int64)
+        self.lengths, self.most = lengths, (edits * lengths).astype(np.int64)
+        # Pieces that stay unchanged under the most edits, for every length of piece. Two that must meet are far rarer than one.
+        left = np.array([lengths // size - self.most for size in PIECES])
+        choice = np.where((left >= 2).any(0), (left >= 2).argmax(0), (left >= 1).argmax(0))
+        self.needed = np.maximum(1, left[choice, np.arange(len(lengths))])
+        self.pieces = []
+        for own in np.unique(choice):
+            size, items = PIECES[own], np.flatnonzero(choice == own)
+            hashes = [pieces(passages[kept[k]].codes[:lengths[k]], size)[::size] for k in items]
+            counts = [len(x) for x in hashes]
+            place = np.concatenate([np.arange(n) * size for n in counts])
+            self.pieces.append(Pieces(size, np.concatenate(hashes), np.repeat(items, counts), place))
+
+    def stretches(self, letters: Letters) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, start and end of every stretch that can hold a passage within the limit."""
+        for own in self.pieces:
+            at, item, start = own.shared(letters.codes)
+            text = np.searchsorted(letters.edges, at)
+            order = np.lexsort((start, item, text))
+            text, item, start = text[order], item[order], start[order]
+            # Edits shift the pieces of a passage against each other by at most their number.
+            last = np.arange(len(start)) + self.needed[item] - 1
+            inside = np.flatnonzero(last < len(start))
+            last = last[inside]
+            met = (text[last] == text[inside]) & (item[last] == item[inside]) & (start[last] - start[inside] <= self.most[item[inside]])
+            chosen, last = inside[met], last[met]
+            if not len(chosen):
+                continue
+            text, item, low, high = text[chosen], item[chosen], start[chosen], start[last]
+            fresh = np.ones(len(chosen), dtype=bool)
+            fresh[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (low[1:] - low[:-1] > self.lengths[item[1:]] // 2)
+            first = np.flatnonzero(fresh)
+            text, item, low, high = text[first], item[first], low[first], np.maximum.reduceat(high, first)
+            begin = np.append(0, letters.edges[:-1] + 1)[text]
+            low = np.maximum(low - self.most[item], begin)
+            high = np.minimum(high + self.lengths[item] + self.most[item], letters.edges[text])
+            yield from zip(text.tolist(), item.tolist(), low.tolist(), high.tolist(), strict=True)
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """Text, item id, start, end (in characters) and edits of every passage found."""
-        seen, offsets = self.windows(texts), utf8_buffer(texts)[1]
-        out = set()
-        for low in range(0, len(seen.text), WINDOWS_AT_ONCE):
-            some = range(low, min(low + WINDOWS_AT_ONCE, len(seen.text)))
-            pieces = [Passage.of(seen.cut(seen.start[k], seen.end[k])).text for k in some]
-            alike = low + np.flatnonzero(self._agree(pieces, seen.item[some.start:some.stop]))
-            for own, item, start, end in {(seen.text[k], seen.item[k], seen.look_start[k], seen.look_end[k]) for k in alike}:
-                wanted, piece = self.texts[item], Passage.of(seen.cut(start, end))
-                edits, stop = edit_distance_within(wanted, piece.text)
-                if edits > self.edits * len(wanted):
+        letters, out = Letters.of([text or "" for text in texts.to_pylist()]), set()
+        for text, item, *stretch in self.stretches(letters):
+            wanted, most, work = self.texts[item], self.most[item], [stretch]
+            while work:
+                start, end = work.pop()
+                if end - start < len(wanted) - most:
                     continue
-                back = edit_distance_within(wanted[::-1], piece.text[:stop][::-1])[1]
-                before = len(seen.cut(offsets[own], start))
-                a, b = piece.place(stop - back, stop)
-                out.add((int(own), self.ids[item], before + a, before + b, edits))
+                piece = letters.cut(start, end)
+                edits, stop = edit_distance_within(wanted, piece)
+                if edits > most:
+                    continue
+                begin = stop - edit_distance_within(wanted[::-1], piece[:stop][::-1])[1]
+                a, b = letters.place(start + begin, start + stop)
+                out.add((text, self.ids[item], a - int(letters.first[text]), b - int(letters.first[text]), edits))
+                # The same item can follow, or stand before.
+                work += [(start, start + begin), (start + stop, end)]
         return sorted(out)
 
-    def _agree(self, pieces: list[str], item: np.ndarray) -> np.ndarray:
-        """Whether any sample of any walk agrees between each piece and its item."""
-        rows = letters(pieces, self.width)
-        span = 2 * np.array([len(self.texts[k]) for k in item])
-        found = np.zeros(len(rows), dtype=bool)
-        for bits, own, samples in zip(self.bits, self.walks, self.samples, strict=True):
-            left = np.flatnonzero(~found)
-            same = walk(rows[left], bits) == own[item[left]]
-            for sample in samples:
-                steps = (sample * span[left, None]).astype(np.int64)
-                found[left] |= np.take_along_axis(same, steps, axis=1).all(axis=1)
-        return found
+
+def count_words(text: str) -> int:
+    return len(text.split())
 
 
 def find_passages(
@@ -236,7 +219,7 @@ def find_passages(
 
     An item counts as repeated if a piece of the text is at most ``edits`` times its length away in single-character edits, after both
     are put in lower case and words are joined by single spaces. ``start`` and ``end`` are in characters, end exclusive.
-    Texts that are null or empty hold nothing, and items of fewer than ``SEED_WORDS`` words are not looked for. ``items`` is the
+    Texts that are null or empty hold nothing, and items of fewer than ``LEAST_WORDS`` words are not looked for. ``items`` is the
     benchmark, a set that doesn't grow with the corpus; it is sent to every task.
     """
     shared = share_benchmark(items, item, item_text, edits)
