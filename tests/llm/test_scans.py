@@ -8,6 +8,7 @@ import random
 import zlib
 from urllib.parse import quote
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import by_id, corpus, prose
@@ -52,6 +53,15 @@ def test_benchmark_passages_without_shared_word_runs(spark, table):
     assert sorted(((row.doc_id - 10) // 3, row.item_id) for row in found) == [*((k, k) for k in range(21)), (21, 0), (21, 0)]
 
 
+@pytest.mark.parametrize("item", [
+    "今天天气很好，我们一起去公园散步吧。", "今天天气很好", "मौसम आज बहुत अच्छा है, हम बाज़ार जाते हैं।", "СЕГОДНЯ ХОРОШАЯ ПОГОДА", "“Bright” — ‘little’ — lamps", "a b c",
+])
+def test_benchmark_passages_in_any_script(item):
+    found = decontaminate.Benchmark([7], [item], 0.1).find(pa.array([None, f"1. {item} 2", "", item.lower()]))
+    assert [(text, edits) for text, _, _, _, edits in found] == [(1, 0), (3, 0)]
+    assert f"1. {item} 2"[found[0][2]:found[0][3]] == item.strip("“。।")
+
+
 def test_clean_documents_stay(docs, benchmark):
     assert decontaminate.drop_contaminated(docs, benchmark).count() == docs.count()
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()

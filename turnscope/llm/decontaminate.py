@@ -9,9 +9,11 @@ Case, punctuation and white space don't count, in documents as in items.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +31,19 @@ LEAST_WORDS = 3
 PIECES = (8, 6, 5, 4, 3, 2, 1)
 _BASE = 0x9E3779B97F4A7C15
 _SPACE, _EDGE = 32, 1
+#: Thai, Lao, Burmese, Khmer, kana and ideographs.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
 
 
 @cache
 def letter_table() -> np.ndarray:
-    """For every character its lower case if it is a letter or digit, otherwise 0."""
+    """For every character its lower case if it is a letter, a digit or a mark on one (such as a vowel sign), otherwise 0."""
     table = np.zeros(0x110000, np.uint32)
     for code in range(len(table)):
         char = chr(code)
-        if char.isalnum():
+        # Variation selectors are marks too, but only say how a sign is drawn.
+        if char.isalnum() or category(char) in ("Mn", "Mc") and not 0xFE00 <= code <= 0xFE0F:
             folded = char.casefold()
             table[code] = ord(folded if len(folded) == 1 else char.lower()[0])
     return table
@@ -150,9 +156,10 @@ class Benchmark:
         self.ids, self.texts = [ids[k] for k in kept], [whole[k] for k in kept]
         lengths = np.array([len(text) for text in self.texts], np.int64)
         self.lengths, self.most = lengths, (edits * lengths).astype(np.int64)
-        # Pieces that stay unchanged under the most edits, for every length of piece. Two that must meet are far rarer than one.
+        # Pieces that stay unchanged under the most edits, for every length of piece. Two that must meet are far rarer than one,
+        # but where no edit is allowed, one long piece is rarer still.
         left = np.array([lengths // size - self.most for size in PIECES])
-        choice = np.where((left >= 2).any(0), (left >= 2).argmax(0), (left >= 1).argmax(0))
+        choice = np.where((left >= 2).any(0) & (self.most > 0), (left >= 2).argmax(0), (left >= 1).argmax(0))
         self.needed = np.maximum(1, left[choice, np.arange(len(lengths))])
         self.pieces = []
         for own in np.unique(choice):
@@ -209,7 +216,8 @@ class Benchmark:
 
 
 def count_words(text: str) -> int:
-    return len(text.split())
+    """Number of words. In scripts without spaces between words, every character counts as one."""
+    return len(_WORD.findall(text))
 
 
 def find_passages(
