@@ -106,6 +106,30 @@ def test_secrets(text, wanted):
     assert found == wanted if wanted is not None else [kind for *_, kind, hidden in found if hidden] == ["assign"]
 
 
+def wrapped(raw: bytes) -> str:
+    return base64.encodebytes(raw).decode()
+
+
+# Made-up credentials behind other characters, beside a byte that isn't UTF-8, and across line breaks.
+@pytest.mark.parametrize("text, kind", [
+    *((f"{before}{b64(SECRET)}", "assign") for before in ("h.example/cb/", "session_", "a-", "ab/", "abc_")),
+    (b64(b"caf\xe9 " + SECRET.encode()), "assign"),
+    (wrapped(b"." * 50 + ACCESS.encode() + b"." * 30), "access"),
+    (wrapped(gzip.compress(random.Random(3).randbytes(200) + ACCESS.encode() + b".")), "access"),
+    ("session_" + b64(zlib.compress(SECRET.encode())), "assign"),
+])
+def test_secrets_in_base64_anywhere(text, kind):
+    (start, end, found, hidden), = secrets.all_spans(text)
+    assert (found, hidden) == (kind, True) and 0 <= start < end <= len(text)
+
+
+def test_prose_after_a_line_of_base64():
+    for k in range(100):
+        secret = f"token={k:012d}"
+        text = f"{b64(secret)}\n{prose(k, 1)[0].capitalize()} and more"
+        assert secrets.all_spans(text) == [(0, 24, "assign", True)]
+
+
 def test_secret_rows(table):
     got = by_id(secrets.find_secrets(table([None, "", SECRET])))
     assert [len(got[key].secrets) for key in (10, 13, 16)] == [0, 0, 1]

@@ -2,19 +2,20 @@
 
 Every text is scanned for credential patterns. Its encoded parts (percent escapes, Unicode escapes, base64, and
 gzip or zlib data within base64) are decoded into layers, which are scanned and decoded in turn
-until nothing is left to decode. A layer that was seen before is skipped, so data that decodes to itself
+until nothing is left to decode. Base64 may be wrapped into lines and may follow other characters of its alphabet, as in a
+path, so it is decoded from each of four neighbouring starts. A layer that was seen before is skipped, so data that decodes to itself
 ends. What a layer holds is reported at the place in the original text that it came from.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -29,7 +30,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 _UNICODE = re.compile(r"[^\s\\]*(?:\\u[0-9A-Fa-f]{4}[^\s\\]*)+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A next line that begins with an ordinary word is taken for prose, not for more of the data.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*(?![A-Z]?[a-z]+(?![A-Za-z0-9+/=_-]))[A-Za-z0-9+/_-]+)*={0,2}")
+_BREAK = re.compile(r"\s+")
+#: Decoded bytes without so long a run of ASCII characters hold neither a credential nor an encoded one.
+_READABLE = re.compile(rb"[\x20-\x7e]{12}")
+#: How gzip and zlib data begin.
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 _PERCENT_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_UNITS = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 #: Compressed data that unpacks to more bytes than this is reported as a span of kind ``unread``, not opened.
@@ -39,20 +46,25 @@ MOST_UNPACKED = 64_000_000
 @dataclass
 class Layer:
     """A decoded text. ``places`` has where each of its characters began in the layer above, and the end of
-    the last; with two entries for a longer text, all of it stands for one stretch."""
+    the last; with two entries for a longer text, all of it stands for one stretch. ``stops`` has where each character ended,
+    if that isn't where the next one began."""
 
     text: str
-    places: list[int]
+    places: list[int] | np.ndarray
     above: Layer | None = None
+    stops: np.ndarray | None = None
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         """Span of the original text behind ``text[start:end]``."""
         layer = self
         while layer.above:
             whole = len(layer.places) != len(layer.text) + 1
-            start, end = (layer.places[0], layer.places[-1]) if whole else (layer.places[start], layer.places[end])
+            if whole:
+                start, end = layer.places[0], layer.places[-1]
+            else:
+                start, end = layer.places[start], layer.places[end] if layer.stops is None else layer.stops[end - 1]
             layer = layer.above
-        return start, end
+        return int(start), int(end)
 
 
 def plain_spans(text: str) -> list[tuple[int, int, str]]:
@@ -100,16 +112,56 @@ def unescape(layer: Layer, part: re.Match, units: re.Pattern, pieces) -> Layer:
     return Layer("".join(text), [*places, *range(at, part.end() + 1)], layer)
 
 
-def unpack(raw: bytes) -> bytes | None:
-    """Content of gzip or zlib data, None if it is too large. Other data stays as it is."""
-    if raw[:2] == b"\x1f\x8b" or (raw[:1] == b"\x78" and len(raw) > 1 and (raw[0] << 8 | raw[1]) % 31 == 0):
+def unpacked(raw: bytes) -> Iterator[tuple[int, int, bytes | None]]:
+    """Start, end and content of gzip and zlib data anywhere in ``raw``. Content is None if it is too large."""
+    at = 0
+    while head := _PACKED.search(raw, at):
+        at = head.start() + 1
         stream = zlib.decompressobj(47)
         try:
-            out = stream.decompress(raw, MOST_UNPACKED)
+            out = stream.decompress(memoryview(raw)[head.start():], MOST_UNPACKED)
         except zlib.error:
-            return raw
-        return None if stream.unconsumed_tail else out
-    return raw
+            continue
+        end = len(raw) - len(stream.unused_data)
+        if stream.unconsumed_tail:
+            yield head.start(), end, None
+        elif out:
+            if _READABLE.search(out):
+                yield head.start(), end, out
+            at = end if stream.eof else at
+
+
+def ascii_text(raw: bytes) -> str:
+    """``raw`` with a separator for every byte that no credential has, encoded or not."""
+    return raw.translate(_ASCII).decode("ascii")
+
+
+_ASCII = bytes(code if 32 <= code < 127 or code in b"\t\n\r" else 11 for code in range(256))
+
+
+def base64_layers(layer: Layer, part: re.Match) -> Iterator[Layer]:
+    """Layers of a run of base64 characters, which may go on over several lines."""
+    body = part[0].rstrip("=")
+    where = np.arange(part.start(), part.start() + len(body))
+    if "\n" in body:
+        where = where[~np.isin(np.frombuffer(body.encode(), np.uint8), list(b"\r\n\t "))]
+        body = _BREAK.sub("", body)
+    body = body.translate(_URL_SAFE)
+    for skipped in range(4):
+        own = body[skipped:]
+        own = own[:-1] if len(own) % 4 == 1 else own
+        raw = base64.b64decode(own + "=" * (-len(own) % 4))
+        readable, packed = _READABLE.search(raw), _PACKED.search(raw)
+        if not readable and not packed:
+            continue
+        # Three bytes come from four characters.
+        edge = skipped + np.arange(len(raw) + 1) * 4 // 3
+        starts, stops = where[np.minimum(edge, len(where) - 1)], where[edge[1:] - 1] + 1
+        stops[-1] = part.end()
+        if readable:
+            yield Layer(ascii_text(raw), starts, layer, stops)
+        for start, end, content in unpacked(raw) if packed else ():
+            yield Layer("" if content is None else ascii_text(content), [starts[start], stops[end - 1]], layer)
 
 
 def decoded_layers(layer: Layer) -> Iterator[Layer]:
@@ -121,20 +173,7 @@ def decoded_layers(layer: Layer) -> Iterator[Layer]:
         for part in _UNICODE.finditer(layer.text):
             yield unescape(layer, part, _UNICODE_UNITS, unicode_pieces)
     for part in _BASE64.finditer(layer.text):
-        body = part[0].rstrip("=").translate(_URL_SAFE)
-        body = body[:-1] if len(body) % 4 == 1 else body
-        try:
-            raw = base64.b64decode(body + "=" * (-len(body) % 4))
-            opened = unpack(raw)
-            text = "" if opened is None else opened.decode()
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if opened is raw and len(text) == len(raw):
-            # Three bytes come from four characters.
-            places = [part.start() + k * 4 // 3 for k in range(len(text))]
-            yield Layer(text, [*places, part.end()], layer)
-        else:
-            yield Layer(text, [part.start(), part.end()], layer)
+        yield from base64_layers(layer, part)
 
 
 _URL_SAFE = str.maketrans("-_", "+/")
