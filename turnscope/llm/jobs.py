@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.llm import byte_bpe, decontaminate, exact_dedup, language_id, near_dedup, repeats, secrets, sharding, token_counts, toxicity
+from turnscope.llm import byte_bpe, decontaminate, exact_dedup, language_id, near_dedup, repeats, secrets, sharding, token_counts, toxicity, url_filter
 from turnscope.llm.tables import corpus_table
 
 
@@ -116,3 +116,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, how many of them repeat earlier passages of 20 words or more, and a digest of the rest."""
     found = repeats.remove_repeats(corpus_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Which hosts and paths are allowed or blocked by hand.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by the rules above or by what the addresses they decide have in common."""
+    return url_filter.judge_urls(corpus_table(spark, folder, "pages"), URL_RULES)
