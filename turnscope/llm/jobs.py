@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.llm import byte_bpe, decontaminate, exact_dedup, language_id, near_dedup, repeats, secrets, sharding, token_counts, toxicity, url_filter
+from turnscope.llm import (
+    byte_bpe,
+    decontaminate,
+    exact_dedup,
+    language_id,
+    lexical_search,
+    near_dedup,
+    repeats,
+    secrets,
+    sharding,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from turnscope.llm.tables import corpus_table
 
 
@@ -125,3 +138,8 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, by the rules above or by what the addresses they decide have in common."""
     return url_filter.judge_urls(corpus_table(spark, folder, "pages"), URL_RULES)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.rank_documents(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))

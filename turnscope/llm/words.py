@@ -22,6 +22,8 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _IS_LETTER = np.zeros(256, dtype=bool)
 _IS_LETTER[128:] = _IS_LETTER[65:91] = _IS_LETTER[97:123] = True
+_IS_TERM = _IS_LETTER.copy()
+_IS_TERM[48:58] = True
 
 
 @dataclass
@@ -64,10 +66,11 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False, letters: bool = False) -> Words:
-    """Words of every text. ``lower`` hashes A-Z like a-z; with ``letters``, words are runs of ASCII letters and non-ASCII characters."""
+def split_words(texts: pa.Array, lower: bool = False, letters: bool = False, digits: bool = False) -> Words:
+    """Words of every text. ``lower`` hashes A-Z like a-z; with ``letters``, words are runs of ASCII letters and non-ASCII characters,
+    with ``digits`` also of 0-9."""
     raw, offsets = utf8_buffer(texts)
-    inside = (_IS_LETTER if letters else ~_IS_SPACE)[raw]
+    inside = (_IS_TERM if digits else _IS_LETTER if letters else ~_IS_SPACE)[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     inner = offsets[(offsets > 0) & (offsets < len(raw))]
