@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from turnscope.operators import correlation as corr
 from turnscope.operators import profile, segments, sentiment
 from turnscope.operators.materialize import materialize
-from turnscope.plans import analysis, bundles, jobs, reports
+from turnscope.plans import analysis, bundles, cleaning, forecast, gates, jobs, reports
 from turnscope.plans import facts as facts_mod
 from turnscope.plans.features import ADVANCED_COLUMNS, RISK_COLUMNS, SERVICE_COLUMNS, feature_view
 from turnscope.plans.inputs import FACT_NUMERIC, TARGET, FlightInputs
@@ -494,3 +494,17 @@ def country_difficulty(spark: SparkSession, folder: str) -> DataFrame:
 def profile_comparison(spark: SparkSession, folder: str) -> DataFrame:
     profiles = ("base", "advanced", "full", "batch")
     return reports.profile_comparison(_inputs(spark, folder).classed_by(profiles), profiles)
+
+
+# Planning ---------------------------------------------------------------------------------------
+
+def gate_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return gates.gate_demand(read_table(spark, folder, "flights"))
+
+
+def clean_inputs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_inputs_job(spark, folder, sinks.scratch_path(spark, "clean-inputs"))
+
+
+def difficulty_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.difficulty_forecast(_inputs(spark, folder))
