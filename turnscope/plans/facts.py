@@ -7,7 +7,7 @@ of the bag scans is collapsed by map-side partial aggregation before any shuffle
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnscope.functions.columns import clean_text, minutes_between, safe_div
@@ -115,6 +115,11 @@ def bag_type_pivot(bags: DataFrame) -> DataFrame:
     return grouped.groupBy(*K).agg(*aggs) if aggs else grouped.select(*K).distinct()
 
 
+def departure_delay() -> Column:
+    """Fractional minutes from the scheduled to the actual departure; NULL counts as on time."""
+    return F.coalesce(minutes_between("scheduled_departure_datetime_local", "actual_departure_datetime_local"), F.lit(0.0))
+
+
 def build_facts(flights: DataFrame, bookings: DataFrame, remarks: DataFrame, bags: DataFrame) -> DataFrame:
     """Every flights row (repeats kept) with its roll-ups and the per-flight measures.
 
@@ -135,17 +140,13 @@ def build_facts(flights: DataFrame, bookings: DataFrame, remarks: DataFrame, bag
     counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("long")
               for c in ("passenger_count", "ssr_count", "transfer_count", "origin_count", "total_bags")}
     facts = joined.withColumns(counts)
-    delay = F.coalesce(
-        minutes_between("scheduled_departure_datetime_local", "actual_departure_datetime_local"),
-        F.lit(0.0),
-    )
     facts = facts.withColumns({
         "load_pct": safe_div("passenger_count", F.coalesce(F.col("total_seats"), F.lit(1))),
         "transfer_to_checked_ratio": F.coalesce(
             safe_div("transfer_count", "origin_count"), F.col("transfer_count").cast("double")
         ),
         "ground_pressure": (F.col("minimum_turn_minutes") - F.col("scheduled_ground_time_minutes")).cast("double"),
-        "delay_minutes": delay,
+        "delay_minutes": departure_delay(),
     })
     return facts.withColumns({
         "late_departure": (F.col("delay_minutes") > 0).cast("int"),

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnscope.operators import correlation as corr
-from turnscope.operators import profile, segments, sentiment
+from turnscope.operators import combinations, funnel, levels, profile, segments, sentiment
 from turnscope.operators.materialize import materialize
-from turnscope.plans import analysis, bundles, cleaning, forecast, gates, jobs, reports
+from turnscope.plans import analysis, bundles, cleaning, forecast, gates, jobs, reach, reports
 from turnscope.plans import facts as facts_mod
 from turnscope.plans.features import ADVANCED_COLUMNS, RISK_COLUMNS, SERVICE_COLUMNS, feature_view
 from turnscope.plans.inputs import FACT_NUMERIC, TARGET, FlightInputs
@@ -508,3 +508,28 @@ def clean_inputs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def difficulty_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.difficulty_forecast(_inputs(spark, folder))
+
+
+def delay_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Lasting levels of each destination's daily mean departure delay."""
+    station = "scheduled_arrival_station_code"
+    flights = read_table(spark, folder, "flights").withColumn("delay", facts_mod.departure_delay())
+    return levels.daily_levels(flights, station, DAY, "delay").withColumnRenamed("mean", "mean_delay")
+
+
+def booking_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Different bookings per destination over 30 days, from stored daily summaries."""
+    path = sinks.scratch_path(spark, "booking-sketches")
+    reach.daily_booking_sketches(read_table(spark, folder, "bookings"), read_table(spark, folder, "flights")).write.parquet(path)
+    return reach.booking_reach(spark.read.parquet(path)).withColumnRenamed("bookings", "bookings_30d")
+
+
+def request_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Service requests that come together on one booking."""
+    found = combinations.frequent_combinations(read_table(spark, folder, "remarks"), "record_locator", "special_service_request")
+    return found.withColumnRenamed("groups", "bookings")
+
+
+def event_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Users from signup to purchase within a day."""
+    return funnel.event_funnel(read_table(spark, folder, "events"), ("signup", "view", "click", "purchase"))
