@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from turnscope.operators import correlation as corr
 from turnscope.operators import combinations, funnel, levels, profile, segments, sentiment
 from turnscope.operators.materialize import materialize
-from turnscope.plans import analysis, bundles, cleaning, forecast, gates, jobs, reach, reports
+from turnscope.plans import analysis, bundles, chats, cleaning, forecast, gates, jobs, reach, reports
 from turnscope.plans import facts as facts_mod
 from turnscope.plans.features import ADVANCED_COLUMNS, RISK_COLUMNS, SERVICE_COLUMNS, feature_view
 from turnscope.plans.inputs import FACT_NUMERIC, TARGET, FlightInputs
@@ -533,3 +533,8 @@ def request_combinations(spark: SparkSession, folder: str) -> DataFrame:
 def event_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Users from signup to purchase within a day."""
     return funnel.event_funnel(read_table(spark, folder, "events"), ("signup", "view", "click", "purchase"))
+
+
+def repeated_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies that recur across chats."""
+    return chats.repeated_turns(read_table(spark, folder, "chats"))
