@@ -7,9 +7,10 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.conftest import by_id, corpus
+from tests.llm.conftest import by_id, corpus, edited, prose
 from turnscope.llm import exact_dedup, graph, near_dedup, repeats
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -89,3 +90,45 @@ def test_empty_tables(table):
     empty = table(["x"]).limit(0)
     for found in (exact_dedup.copy_groups(empty), exact_dedup.drop_copies(empty), near_dedup.near_groups(empty), repeats.remove_repeats(empty)):
         assert found.count() == 0
+
+
+def test_links_away_from_the_hub_share_differences(spark):
+    # A hub and texts that leave out and add shingles, some of them the same ones.
+    draw = np.random.default_rng(8)
+    hub = set(range(60))
+    texts = {0: hub}
+    for k in range(1, 90):
+        gone = {int(x) for x in draw.integers(0, 60, draw.integers(0, 9))}
+        texts[k] = (hub - gone) | {100 + int(x) for x in draw.integers(0, 25, draw.integers(0, 9))}
+    sets = spark.createDataFrame([(k, sorted(own)) for k, own in texts.items()], "id long, shingles array<long>")
+    near = [(0, k, len(hub), len(own), len(hub & own)) for k, own in texts.items() if k]
+    near = spark.createDataFrame(near, "a long, b long, n_a int, n_b int, shared int")
+    got = {tuple(row) for row in near_dedup.pairs_by_differences(near, sets, 80).collect()}
+
+    def linked(a: int, b: int) -> bool:
+        return 100 * len(texts[a] & texts[b]) >= 80 * len(texts[a] | texts[b])
+
+    missing = {(a, b) for a, b in combinations(range(1, 90), 2) if linked(a, b) and not (linked(0, a) and linked(0, b))}
+    assert missing and missing <= got and len(got) < 90 * 89 / 4
+
+
+def test_a_large_group_needs_few_comparisons(table, monkeypatch):
+    base = prose(40, 150)
+    texts = [" ".join(edited(base, seed, seed % 24)) for seed in range(300)]
+    compared, compare = [], near_dedup.compare
+    monkeypatch.setattr(near_dedup, "compare", lambda docs, pairs, size: compared.append(pairs.count()) or compare(docs, pairs, size))
+    got = by_id(near_dedup.near_groups(table(texts), size=2))
+    _, least = components({10 + 3 * k: text for k, text in enumerate(texts)}, 2, 80)
+    assert {key: row.component_id for key, row in got.items()} == least
+    # Half of the texts lie close to the threshold. All pairs would be five times as many, at least.
+    assert 5 * sum(compared) < len(texts) * (len(texts) - 1) / 2
+
+
+@pytest.mark.parametrize("size", [1, 2, 5])
+def test_very_long_texts_in_pieces(monkeypatch, size):
+    for text in ["  ".join(prose(9, 400)), "x" * 700, "x" * 500 + " a " + "y" * 300, "a b c d e " + "z" * 600 + " f g"]:
+        whole = near_dedup.sets_of(pa.array([text]), size)
+        monkeypatch.setattr(near_dedup, "PIECE", 60)
+        pieces = near_dedup.sets_of(pa.array([text]), size)
+        monkeypatch.undo()
+        assert np.array_equal(whole[0], pieces[0]) and list(whole[1]) == list(pieces[1])

@@ -4,17 +4,22 @@ A document is the set of its word shingles. One permutation hashing takes all mi
 hash range is cut into bins, and each bin keeps its smallest value. An empty bin borrows from a filled one
 chosen by a hash of the bin and the attempt (optimal densification), so short texts keep
 independent minima. Bands of minima form buckets. Documents with equal sets are one node from the
-start. Within a bucket, links are sought from hubs to the other nodes, so a bucket
-with many nodes never yields all its pairs, and every link is confirmed on the full sets.
+start.
+
+Within a bucket, one node is the hub, and only it is compared with the others, so a large bucket never yields all its pairs. Two texts
+that are linked with the hub are in one group anyway. A text that isn't linked with the hub can only be linked with one
+that differs from the hub in some of the same shingles: without those, no text is closer to it than the hub itself. So further
+pairs are sought by shared differences, and every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnscope.functions.shipping import ship_module
@@ -23,12 +28,17 @@ from turnscope.llm.graph import connected_components
 from turnscope.llm.words import mix, shingle_sets
 from turnscope.operators.materialize import materialize
 
+SPACE = re.compile(rb"[\x20\x09-\x0d]")
 #: 42 bands of 6 minima find a pair of similarity 0.8 with probability 0.99999.
 BANDS, ROWS = 42, 6
-#: In buckets of up to this many nodes every node is a hub from the first round on.
+#: Texts up to so many times the distance of a link from a hub are settled with it. Their partners lie within one such distance more.
+SETTLED = 1.5
+#: Among texts far from their hubs, every text is a hub in buckets of up to this many.
 SMALL_BUCKET = 8
 #: Each round takes so many times the hubs of the one before. Every round reads the compared texts anew.
 MORE_HUBS = 64
+#: Bytes of text whose shingles are taken at once. They need about 35 times the memory.
+PIECE = 1_000_000
 
 
 def signatures(found: np.ndarray, ends: np.ndarray, bins: int) -> np.ndarray:
@@ -65,12 +75,30 @@ def band_keys(minima: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sets_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`shingle_sets`. A very long text is taken in pieces that share ``size`` - 1 words."""
+    if len(texts) != 1 or texts.nbytes <= 2 * PIECE:
+        return shingle_sets(texts, size)
+    data = texts[0].as_py().encode()
+    found, begin, end = np.zeros(0, np.uint64), 0, 0
+    while end < len(data):
+        gap = SPACE.search(data, max(end, begin) + PIECE)
+        end = gap.start() if gap else len(data)
+        words = data[begin:end].rsplit(None, size)
+        if len(words) <= size and begin == 0 and end == len(data):
+            return shingle_sets(texts, size)
+        if len(words) > size:
+            found = np.union1d(found, shingle_sets(pa.array([data[begin:end].decode()], pa.large_string()), size)[0])
+            begin += len(data[begin:end].rsplit(None, size - 1)[0]) if size > 1 else end - begin
+    return found, np.array([0, len(found)])
+
+
 def sketch(docs: DataFrame, size: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Per row of ``docs`` (``id``, ``content``): ``n_shingles``, a 128-bit ``set_key`` (null for an empty set) and ``buckets``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
-            found, ends = shingle_sets(batch.column(1), size)
+        for batch in small_batches(batches, 1, PIECE):
+            found, ends = sets_of(batch.column(1), size)
             keys = band_keys(signatures(found, ends, bands * rows), bands, rows)
             sums = np.zeros((2, len(found) + 1), dtype=np.uint64)
             np.cumsum(mix(found), out=sums[0, 1:])
@@ -94,19 +122,88 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
     """The distinct shingles of every row of ``docs`` (``id``, ``content``), as an array of 64-bit hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
-            found, ends = shingle_sets(batch.column(1), size)
+        for batch in small_batches(batches, 1, PIECE):
+            found, ends = sets_of(batch.column(1), size)
             rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column(0), rows], ["id", "shingles"])
 
     return docs.mapInArrow(run, "id long, shingles array<long>")
 
 
+def by_hash(key: str) -> Column:
+    return F.xxhash64(F.lit(0), key)
+
+
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """The hub of every bucket of ``members`` (``bucket``, ``id``) with each other member, in every bucket that both share.
+
+    The hub is the member that meets most others over all its buckets. That is the text from which the others were made, or one close to it, so
+    most links are links with the hub. Buckets with the same members tend to share it.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(members.join(sizes, "bucket"))
+    met = members.groupBy("id").agg(F.sum("n").alias("met"))
+    hubs = members.join(met, "id").groupBy("bucket").agg(F.max_by("id", F.struct("met", by_hash("id"))).alias("hub"))
+    return members.join(hubs, "bucket").where("id != hub").select("bucket", "hub", "id")
+
+
+def compare(docs: DataFrame, pairs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """``pairs`` (``a``, ``b``) with the size of both full sets and how much they share (``n_a``, ``n_b``, ``shared``), and the sets."""
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    # The ids grow with the corpus, so they are never broadcast, however few they are.
+    sets = materialize(full_sets(docs.join(ids.hint("merge"), "id", "left_semi"), size))
+    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
+    counts = both.select("a", "b", F.size("one").alias("n_a"), F.size("two").alias("n_b"), F.size(F.array_intersect("one", "two")).alias("shared"))
+    return materialize(counts), sets
+
+
+def is_linked(percent: int) -> Column:
+    return 100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))
+
+
+def within(distance: float) -> Column:
+    """Whether the sets' Jaccard distance is at most ``distance``."""
+    return F.col("shared") >= (1 - distance) * (F.col("n_a") + F.col("n_b") - F.col("shared"))
+
+
+def pairs_by_differences(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be linked although one of them isn't linked with their hub.
+
+    ``near`` has hubs (``a``) and the texts near them (``b``) with the counts of :func:`compare`. Let a text lack D of the hub's H
+    shingles and add A others, and let its cost be 100 D + percent A. It is linked with the hub if that is at most
+    (100 - percent) H. Two texts that share S of their differences are linked if (100 + percent) S is at least the sum of their costs, less
+    (100 - percent) H. So texts need many differences in common, and in any fixed order one of these is among the first few of both.
+    What texts add comes first in that order, as it is mostly their own.
+    """
+    split = near.groupBy("a").agg(F.count("*").alias("n"), F.count_if(~is_linked(percent)).alias("apart")).where("n > 1 and apart > 0")
+    groups = near.join(split.select("a"), "a", "left_semi")
+    lacks, adds = F.col("n_a") - F.col("shared"), F.col("n_b") - F.col("shared")
+    # What the cost leaves over once the hub's allowance is used up; above 0 for texts that aren't linked with it.
+    cost = (100 * lacks + percent * adds).cast("long")
+    over = cost - (100 - percent) * F.col("n_a")
+    one, two = sets.toDF("a", "one"), sets.toDF("b", "two")
+    differences = F.concat(F.array_sort(F.array_except("two", "one")), F.array_sort(F.array_except("one", "two")))
+    groups = groups.select("a", "b", cost.alias("cost"), over.alias("over")).join(one, "a").join(two, "b")
+    groups = materialize(groups.select("a", "b", "cost", "over", differences.alias("differences")).withColumn("n", F.size("differences")))
+
+    def first(rows: DataFrame, shared: Column, name: str) -> DataFrame:
+        """The differences of which one must be among the ``shared`` that a partner has too."""
+        length = F.greatest(F.lit(0), F.col("n") - shared.cast("int") + 1)
+        return rows.select("a", F.explode(F.slice("differences", F.lit(1), length)).alias("difference"), F.struct("b", "cost", "over", "n").alias(name))
+
+    # The partner isn't linked with the hub, so more than the own cost must be shared. In turn, a partner costs at least percent a difference.
+    every = first(groups, F.floor(F.col("cost") / (100 + percent)) + 1, "x")
+    apart = first(groups.where("over > 0"), F.ceil(F.col("over") / 100), "y")
+    enough = (100 + percent) * F.least("x.n", "y.n") >= F.col("x.cost") + F.col("y.over")
+    found = every.join(apart, ["a", "difference"]).where(enough & (F.col("x.b") != F.col("y.b")))
+    return found.select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
+
+
 def open_buckets(nodes: DataFrame) -> DataFrame:
     """Buckets whose members (``bucket``, ``id``, ``component``) aren't all in one component."""
     return (
         nodes.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.min(F.xxhash64("bucket", "id")).alias("first"), F.min("component").alias("c0"), F.max("component").alias("c1"))
+        .agg(F.count("*").alias("n"), F.min(by_hash("id")).alias("first"), F.min("component").alias("c0"), F.max("component").alias("c1"))
         .where("c0 != c1")
     )
 
@@ -117,7 +214,7 @@ def candidate_pairs(nodes: DataFrame, hubs: int) -> DataFrame:
     The hubs of a bucket are about its first ``hubs`` nodes by a hash, in small buckets all
     nodes. Each hub is paired with the members of other components, and nothing else is paired.
     """
-    order = F.xxhash64("bucket", "id")
+    order = by_hash("id")
     # Hashes are spread evenly over 2**64 values, so this bound takes the wanted share of n nodes.
     bound = F.when(F.col("n") <= max(hubs, SMALL_BUCKET), F.lit(2.0**63)).otherwise(
         F.lit((hubs - 1) * 2.0**64) / F.col("n") - F.lit(2.0**63)
@@ -133,6 +230,43 @@ def candidate_pairs(nodes: DataFrame, hubs: int) -> DataFrame:
     )
 
 
+def link_members(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame | None:
+    """Links (``a``, ``b``) between the nodes of each bucket of ``members`` (``bucket``, ``id``), enough to join all that belong together."""
+    stars = materialize(hub_pairs(members))
+    if stars.isEmpty():
+        return None
+    compared, sets = compare(docs, stars.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), size)
+    reach = 1 - percent / 100
+    near = compared.where(within((SETTLED + 1) * reach))
+    more = materialize(pairs_by_differences(near, sets, percent))
+    links = compared.where(is_linked(percent)).select("a", "b")
+    if not more.isEmpty():
+        links = links.union(compare(docs, more, size)[0].where(is_linked(percent)).select("a", "b"))
+    links = materialize(links)
+
+    # Texts far from a bucket's hub may still be linked with each other.
+    far = compared.where(~within(SETTLED * reach)).select(F.col("a").alias("hub"), F.col("b").alias("id"))
+    members = stars.join(far, ["hub", "id"], "left_semi").select("bucket", "id")
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    members = materialize(members.join(shared.select("bucket"), "bucket"))
+    done, hubs = None, 1
+    while not members.isEmpty():
+        labels = materialize(connected_components(links))
+        nodes = members.join(labels, members["id"] == labels["node"], "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        pairs = candidate_pairs(nodes, hubs)
+        pairs = materialize(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"))
+        if not pairs.isEmpty():
+            found = compare(docs, pairs, size)[0].where(is_linked(percent)).select("a", "b")
+            links = materialize(links.union(found))
+            done = pairs if done is None else materialize(done.union(pairs))
+        elif open_buckets(nodes).where(F.col("n") > max(hubs, SMALL_BUCKET)).isEmpty():
+            break
+        # Buckets whose nodes all were hubs are settled. Larger ones get more hubs each round, until
+        # all their nodes are in one component or compared.
+        hubs *= MORE_HUBS
+    return links
+
+
 def near_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -148,29 +282,8 @@ def near_groups(
     sets = materialize(sketches.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("node")))
     members = sketches.join(sets.select(F.col("node").alias("id")), "id", "left_semi")
     members = members.select("id", F.explode(F.array_distinct("buckets")).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b")
-    members = materialize(members.join(shared.select("bucket"), "bucket"))
-
-    labels, links, hubs = None, None, 1
-    while True:
-        nodes = members.withColumn("component", F.col("id"))
-        if labels is not None:
-            nodes = members.join(labels, members["id"] == labels["node"], "left").select(
-                "bucket", "id", F.coalesce("component", "id").alias("component")
-            )
-        pairs = candidate_pairs(nodes, hubs)
-        pairs = materialize(pairs if links is None else pairs.join(links, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
-            if open_buckets(nodes).where(F.col("n") > max(hubs, SMALL_BUCKET)).isEmpty():
-                break
-            hubs *= MORE_HUBS
-            continue
-        checked = materialize(similar_pairs(docs, pairs, size, percent))
-        links = checked if links is None else materialize(links.union(checked))
-        labels = materialize(connected_components(links.where("linked")))
-        # Buckets whose nodes all were hubs are settled. Larger ones get more hubs each round, until
-        # all their nodes are in one component or compared.
-        hubs *= MORE_HUBS
+    links = link_members(docs, members, size, percent)
+    labels = None if links is None else materialize(connected_components(links))
     found = sets if labels is None else sets.join(labels, "node", "left")
     component = F.col("node") if labels is None else F.coalesce("component", "node")
     return (
@@ -180,17 +293,6 @@ def near_groups(
     )
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with ``linked``: whether the full sets share ``percent`` of their union."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    # The ids grow with the corpus, so they are never broadcast, however few they are.
-    sets = materialize(full_sets(docs.join(ids.hint("merge"), "id", "left_semi"), size))
-    one, two = sets.toDF("a", "one"), sets.toDF("b", "two")
-    shared = F.size(F.array_intersect("one", "two"))
-    union = F.size("one") + F.size("two") - shared
-    return pairs.join(one, "a").join(two, "b").select("a", "b", (100 * shared >= percent * union).alias("linked"))
-
-
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of every group of near-duplicates: the one with the smallest ``key``."""
     kept = near_groups(docs, key, text, size, percent).where("kept").select(F.col(key).alias("_kept_id"))
