@@ -32,6 +32,12 @@ def test_exact_dedup_keeps_columns(docs):
     assert kept.columns == docs.columns and kept.count() == len({text or "" for text in corpus()})
 
 
+def test_exact_dedup_of_repeated_and_missing_keys(spark):
+    rows = [(1, "a"), (2, "a"), (2, "a"), (3, None), (None, "a"), (None, "b"), (None, "b"), (None, "")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(2, "a"), (2, "a"), (3, None), (None, "a"), (None, "b"), (None, "b"), (None, "")]))
+
+
 def components(texts: dict[int, str], size: int, percent: int) -> tuple[dict, dict]:
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import gzip
 import random
+import re
+import time
 import zlib
 from urllib.parse import quote
 
@@ -130,6 +132,43 @@ def test_prose_after_a_line_of_base64():
         assert secrets.all_spans(text) == [(0, 24, "assign", True)]
 
 
+# Made-up credentials with escapes among white space, and in UTF-16.
+@pytest.mark.parametrize("text", [
+    r"{\u0022password\u0022: \u0022hunter22abc\u0022}", "a b password%22: %22hunter22abc c", "token%3D hunter22abc", r"password = \u0068unter22abc",
+    b64("password = hunter22abc".encode("utf-16-le")), "x " + b64(b"." + "password = hunter22abc".encode("utf-16-be")),
+    b64(gzip.compress("password = hunter22abc".encode("utf-16"))),
+])
+def test_secrets_in_whole_layers(text):
+    (start, end, kind, _), = [span for span in secrets.all_spans(text) if span[3]]
+    assert kind == "assign" and 0 <= start < end <= len(text)
+
+
+def test_secrets_in_long_compressed_data(monkeypatch):
+    monkeypatch.setattr(secrets, "UNPACKED_AT_ONCE", 1000)
+    monkeypatch.setattr(secrets, "OVERLAP", 100)
+    for before in range(900, 1010, 10):
+        text = b64(gzip.compress(b"-" * before + SECRET.encode() + b"-" * 3000) + gzip.compress(ACCESS.encode()))
+        assert sorted(kind for _, _, kind, _ in secrets.all_spans(text)) == ["access", "assign"]
+
+
+def test_long_texts_without_white_space_are_quick():
+    start = time.monotonic()
+    text = "字" * 500_000 + "%41" + "字%" * 200_000 + f"%20{SECRET}"
+    assert [span[2:] for span in secrets.all_spans(text)] == [("assign", False)]
+    assert time.monotonic() - start < 20
+
+
+def test_open_secrets_equal_plain_patterns():
+    draw = random.Random(12)
+    parts = ["password", "Secret", "api_key", "=", ":", " ", '"', "'", "AKIA", "A1B2C3D4", "0af9" * 4, "deadbeef", "x", ".", "é", "%41", "\n"]
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 25)))
+        want = [(*m.span(), "assign") for m in re.finditer(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[1]) > 5]
+        want += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 19]
+        want += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 23]
+        assert {span[:3] for span in secrets.all_spans(text) if not span[3]} == set(want)
+
+
 def test_secret_rows(table):
     got = by_id(secrets.find_secrets(table([None, "", SECRET])))
     assert [len(got[key].secrets) for key in (10, 13, 16)] == [0, 0, 1]

@@ -42,6 +42,9 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row with a larger ``key`` repeats."""
+    """``docs`` without the rows whose text another row with a larger ``key`` repeats.
+
+    Rows are told apart by ``key``. So of rows that repeat a key as well as a text all stay, and so do rows without a key if any of them does.
+    """
     kept = copy_groups(docs, key, text).where("kept").select(F.col(key).alias("_kept_id"))
     return docs.join(kept, docs[key].eqNullSafe(kept["_kept_id"]), "left_semi")

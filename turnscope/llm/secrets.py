@@ -1,7 +1,7 @@
 """Secrets in texts, also behind layers of encoding.
 
-Every text is scanned for credential patterns. Its encoded parts (percent escapes, Unicode escapes, base64, and
-gzip or zlib data within base64) are decoded into layers, which are scanned and decoded in turn
+Every text is scanned for credential patterns, then decoded into layers: the whole text without its percent or Unicode escapes, and
+each run of base64, as ASCII or UTF-16 text or as gzip or zlib data. Layers are scanned and decoded in turn
 until nothing is left to decode. Base64 may be wrapped into lines and may follow other characters of its alphabet, as in a
 path, so it is decoded from each of four neighbouring starts. A layer that was seen before is skipped, so data that decodes to itself
 ends. What a layer holds is reported at the place in the original text that it came from.
@@ -28,19 +28,19 @@ _NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_PERCENT = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-_UNICODE = re.compile(r"[^\s\\]*(?:\\u[0-9A-Fa-f]{4}[^\s\\]*)+")
 #: A next line that begins with an ordinary word is taken for prose, not for more of the data.
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*(?![A-Z]?[a-z]+(?![A-Za-z0-9+/=_-]))[A-Za-z0-9+/_-]+)*={0,2}")
 _BREAK = re.compile(r"\s+")
 #: Decoded bytes without so long a run of ASCII characters hold neither a credential nor an encoded one.
 _READABLE = re.compile(rb"[\x20-\x7e]{12}")
+#: The same in UTF-16, whichever byte comes first.
+_WIDE = re.compile(rb"(?:[\x20-\x7e]\x00){11}[\x20-\x7e]")
 #: How gzip and zlib data begin.
 _PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 _PERCENT_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_UNITS = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-#: Compressed data that unpacks to more bytes than this is reported as a span of kind ``unread``, not opened.
-MOST_UNPACKED = 64_000_000
+#: Compressed data is unpacked and scanned so many bytes at a time. Each part begins with the end of the one before.
+UNPACKED_AT_ONCE, OVERLAP = 32_000_000, 100_000
 
 
 @dataclass
@@ -80,7 +80,7 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def _order(span: tuple[int, int, str]) -> tuple[int, int, int]:
-    return span[0], KINDS.index(span[2]) if span[2] in KINDS else len(KINDS), span[1]
+    return span[0], KINDS.index(span[2]), span[1]
 
 
 def percent_pieces(run: str) -> Iterator[tuple[str, int]]:
@@ -97,38 +97,50 @@ def unicode_pieces(run: str) -> Iterator[tuple[str, int]]:
         yield char, 3 * len(char.encode("utf-16-be", "surrogatepass"))
 
 
-def unescape(layer: Layer, part: re.Match, units: re.Pattern, pieces) -> Layer:
-    """Layer of a part in which runs of escapes stand between ordinary characters."""
-    text, places, at = [], [], part.start()
-    for run in units.finditer(layer.text, part.start(), part.end()):
+def unescape(layer: Layer, units: re.Pattern, pieces) -> Layer | None:
+    """The whole layer with all runs of escapes undone, or None if it has none."""
+    text, places, at = [], [], 0
+    for run in units.finditer(layer.text):
         text.append(layer.text[at:run.start()])
-        places += range(at, run.start())
+        places.append(np.arange(at, run.start()))
         at = run.start()
-        for char, size in pieces(run[0]):
-            text.append(char)
-            places.append(at)
-            at += size
-    text.append(layer.text[at:part.end()])
-    return Layer("".join(text), [*places, *range(at, part.end() + 1)], layer)
-
-
-def unpacked(raw: bytes) -> Iterator[tuple[int, int, bytes | None]]:
-    """Start, end and content of gzip and zlib data anywhere in ``raw``. Content is None if it is too large."""
+        chars, sizes = zip(*pieces(run[0]), strict=True)
+        text += chars
+        ends = at + np.cumsum(sizes)
+        places.append(ends - sizes)
+        at = int(ends[-1])
+    if not text:
+        return None
+    text.append(layer.text[at:])
+    return Layer("".join(text), np.concatenate([*places, np.arange(at, len(layer.text) + 1)]), layer)
+
+
+def unpacked(raw: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and content of gzip and zlib data anywhere in ``raw``. Long content comes in parts that overlap."""
     at = 0
     while head := _PACKED.search(raw, at):
         at = head.start() + 1
         stream = zlib.decompressobj(47)
+        packed, kept, parts = memoryview(raw)[head.start():], b"", False
         try:
-            out = stream.decompress(memoryview(raw)[head.start():], MOST_UNPACKED)
+            while out := stream.decompress(packed, UNPACKED_AT_ONCE):
+                out = kept + out
+                if _READABLE.search(out) or _WIDE.search(out):
+                    yield head.start(), len(raw) - len(stream.unused_data), out
+                kept, packed, parts = out[-OVERLAP:], stream.unconsumed_tail, True
         except zlib.error:
             continue
-        end = len(raw) - len(stream.unused_data)
-        if stream.unconsumed_tail:
-            yield head.start(), end, None
-        elif out:
-            if _READABLE.search(out):
-                yield head.start(), end, out
-            at = end if stream.eof else at
+        if parts and stream.eof:
+            at = len(raw) - len(stream.unused_data)
+
+
+def readings(raw: bytes) -> Iterator[tuple[str, slice]]:
+    """``raw`` as text, and which of its bytes the characters are."""
+    if _READABLE.search(raw):
+        yield ascii_text(raw), slice(None)
+    if wide := _WIDE.search(raw):
+        chosen = slice(wide.start() % 2, None, 2)
+        yield ascii_text(raw[chosen]), chosen
 
 
 def ascii_text(raw: bytes) -> str:
@@ -151,27 +163,23 @@ def base64_layers(layer: Layer, part: re.Match) -> Iterator[Layer]:
         own = body[skipped:]
         own = own[:-1] if len(own) % 4 == 1 else own
         raw = base64.b64decode(own + "=" * (-len(own) % 4))
-        readable, packed = _READABLE.search(raw), _PACKED.search(raw)
-        if not readable and not packed:
-            continue
         # Three bytes come from four characters.
         edge = skipped + np.arange(len(raw) + 1) * 4 // 3
         starts, stops = where[np.minimum(edge, len(where) - 1)], where[edge[1:] - 1] + 1
-        stops[-1] = part.end()
-        if readable:
-            yield Layer(ascii_text(raw), starts, layer, stops)
-        for start, end, content in unpacked(raw) if packed else ():
-            yield Layer("" if content is None else ascii_text(content), [starts[start], stops[end - 1]], layer)
+        if len(stops):
+            stops[-1] = part.end()
+        for text, chosen in readings(raw):
+            yield Layer(text, np.append(starts[:-1][chosen], starts[-1]), layer, stops[chosen])
+        for start, end, content in unpacked(raw):
+            for text, _ in readings(content):
+                yield Layer(text, [starts[start], stops[end - 1]], layer)
 
 
 def decoded_layers(layer: Layer) -> Iterator[Layer]:
-    """Layers directly below ``layer``. One whose text is empty marks data too large to open."""
-    if "%" in layer.text:
-        for part in _PERCENT.finditer(layer.text):
-            yield unescape(layer, part, _PERCENT_BYTES, percent_pieces)
-    if "\\u" in layer.text:
-        for part in _UNICODE.finditer(layer.text):
-            yield unescape(layer, part, _UNICODE_UNITS, unicode_pieces)
+    """Layers directly below ``layer``."""
+    for mark, units, pieces in (("%", _PERCENT_BYTES, percent_pieces), ("\\u", _UNICODE_UNITS, unicode_pieces)):
+        if mark in layer.text and (plainer := unescape(layer, units, pieces)):
+            yield plainer
     for part in _BASE64.finditer(layer.text):
         yield from base64_layers(layer, part)
 
@@ -183,14 +191,12 @@ def all_spans(text: str) -> list[tuple[int, int, str, bool]]:
     """Start, end and kind of every credential in ``text``, and whether it only shows after decoding."""
     root = Layer(text, [])
     plain = plain_spans(text)
-    hidden, seen, work = set(), {text}, [root]
+    hidden, seen, work = set(), {(text, 0)}, [root]
     while work:
         for layer in decoded_layers(work.pop()):
-            start, end = layer.origin(0, len(layer.text))
-            if not layer.text:
-                hidden.add((start, end, "unread"))
-            elif (layer.text, start) not in seen:
-                seen.add((layer.text, start))
+            key = layer.text, layer.origin(0, len(layer.text))[0]
+            if key not in seen:
+                seen.add(key)
                 hidden.update((*layer.origin(a, b), kind) for a, b, kind in plain_spans(layer.text))
                 work.append(layer)
     found = [(*span, False) for span in plain] + [(*span, True) for span in hidden.difference(plain)]

@@ -213,7 +213,8 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         for value, most in ((1, TOXIC_EXAMPLES), (0, CLEAN_EXAMPLES))
     ]
     chosen = F.broadcast(some[0].union(some[1]))
-    rows = docs.join(chosen, docs[key] == chosen["_id"]).select(F.coalesce(F.col(text), F.lit("")).alias("text"), "_label").toArrow()
+    texts = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = texts.join(chosen, texts["_key"] == chosen["_id"]).select("text", "_label").toArrow()
     return fit(rows["text"].combine_chunks(), rows["_label"].to_numpy() == 1)
 
 
