@@ -173,7 +173,7 @@ def pairs_by_differences(near: DataFrame, sets: DataFrame, percent: int) -> Data
     shingles and add A others, and let its cost be 100 D + percent A. It is linked with the hub if that is at most
     (100 - percent) H. Two texts that share S of their differences are linked if (100 + percent) S is at least the sum of their costs, less
     (100 - percent) H. So texts need many differences in common, and in any fixed order one of these is among the first few of both.
-    What texts add comes first in that order, as it is mostly their own.
+    The rarest come first in that order, so that few texts meet.
     """
     split = near.groupBy("a").agg(F.count("*").alias("n"), F.count_if(~is_linked(percent)).alias("apart")).where("n > 1 and apart > 0")
     groups = near.join(split.select("a"), "a", "left_semi")
@@ -182,9 +182,13 @@ def pairs_by_differences(near: DataFrame, sets: DataFrame, percent: int) -> Data
     cost = (100 * lacks + percent * adds).cast("long")
     over = cost - (100 - percent) * F.col("n_a")
     one, two = sets.toDF("a", "one"), sets.toDF("b", "two")
-    differences = F.concat(F.array_sort(F.array_except("two", "one")), F.array_sort(F.array_except("one", "two")))
+    differences = F.concat(F.array_except("two", "one"), F.array_except("one", "two"))
     groups = groups.select("a", "b", cost.alias("cost"), over.alias("over")).join(one, "a").join(two, "b")
-    groups = materialize(groups.select("a", "b", "cost", "over", differences.alias("differences")).withColumn("n", F.size("differences")))
+    groups = materialize(groups.select("a", "b", "cost", "over", F.explode(differences).alias("difference")))
+    texts = groups.groupBy("a", "difference").agg(F.count("*").alias("texts"))
+    ranked = groups.join(texts, ["a", "difference"]).groupBy("a", "b", "cost", "over")
+    groups = ranked.agg(F.array_sort(F.collect_list(F.struct("texts", "difference")))["difference"].alias("differences"))
+    groups = materialize(groups.withColumn("n", F.size("differences")))
 
     def first(rows: DataFrame, shared: Column, name: str) -> DataFrame:
         """The differences of which one must be among the ``shared`` that a partner has too."""
@@ -230,8 +234,8 @@ def candidate_pairs(nodes: DataFrame, hubs: int) -> DataFrame:
     )
 
 
-def link_members(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame | None:
-    """Links (``a``, ``b``) between the nodes of each bucket of ``members`` (``bucket``, ``id``), enough to join all that belong together."""
+def join_members(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame | None:
+    """The component of every node of ``members`` (``bucket``, ``id``) that is linked with another: ``node``, ``component``."""
     stars = materialize(hub_pairs(members))
     if stars.isEmpty():
         return None
@@ -242,29 +246,30 @@ def link_members(docs: DataFrame, members: DataFrame, size: int, percent: int) -
     links = compared.where(is_linked(percent)).select("a", "b")
     if not more.isEmpty():
         links = links.union(compare(docs, more, size)[0].where(is_linked(percent)).select("a", "b"))
-    links = materialize(links)
+    labels = materialize(connected_components(links))
 
     # Texts far from a bucket's hub may still be linked with each other.
     far = compared.where(~within(SETTLED * reach)).select(F.col("a").alias("hub"), F.col("b").alias("id"))
     members = stars.join(far, ["hub", "id"], "left_semi").select("bucket", "id")
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     members = materialize(members.join(shared.select("bucket"), "bucket"))
-    done, hubs = None, 1
+    done, hubs = None, SMALL_BUCKET
     while not members.isEmpty():
-        labels = materialize(connected_components(links))
         nodes = members.join(labels, members["id"] == labels["node"], "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
         pairs = candidate_pairs(nodes, hubs)
         pairs = materialize(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"))
         if not pairs.isEmpty():
             found = compare(docs, pairs, size)[0].where(is_linked(percent)).select("a", "b")
-            links = materialize(links.union(found))
+            if not found.isEmpty():
+                # A component's smallest node stands for its links so far.
+                labels = materialize(connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)))
             done = pairs if done is None else materialize(done.union(pairs))
-        elif open_buckets(nodes).where(F.col("n") > max(hubs, SMALL_BUCKET)).isEmpty():
-            break
         # Buckets whose nodes all were hubs are settled. Larger ones get more hubs each round, until
         # all their nodes are in one component or compared.
+        if open_buckets(nodes).where(F.col("n") > hubs).isEmpty():
+            break
         hubs *= MORE_HUBS
-    return links
+    return labels
 
 
 def near_groups(
@@ -282,8 +287,7 @@ def near_groups(
     sets = materialize(sketches.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("node")))
     members = sketches.join(sets.select(F.col("node").alias("id")), "id", "left_semi")
     members = members.select("id", F.explode(F.array_distinct("buckets")).alias("bucket"))
-    links = link_members(docs, members, size, percent)
-    labels = None if links is None else materialize(connected_components(links))
+    labels = join_members(docs, members, size, percent)
     found = sets if labels is None else sets.join(labels, "node", "left")
     component = F.col("node") if labels is None else F.coalesce("component", "node")
     return (
