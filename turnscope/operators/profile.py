@@ -361,13 +361,15 @@ def tercile_edges(df: DataFrame, value: str) -> DataFrame:
 
 def histogram(df: DataFrame, value: str, bins: int = 25) -> DataFrame:
     """Counts in ``bins`` equal-width bins between min and max (the last bin is closed at max);
-    exactly ``bins`` rows, also when empty. With min = max every value is in bin 1."""
+    exactly ``bins`` rows, also when empty. With min = max every value is in bin 1. Values are
+    compared with the edges as they are returned, so one that lies on an edge opens its bin."""
     spark = df.sparkSession
     v = F.col(value).cast("double")
     b = df.agg(F.min(v).alias("a"), F.max(v).alias("b"))
     w = (F.col("b") - F.col("a")) / F.lit(float(bins))
-    idx = F.when(F.col("b") == F.col("a"), F.lit(1)).otherwise(
-        F.least(F.floor((v - F.col("a")) / w).cast("int") + 1, F.lit(bins)))
+    near = F.floor((v - F.col("a")) / w).cast("int")  # edges passed; rounding can make it one too many or too few
+    passed = near + (v >= F.col("a") + (near + 1) * w).cast("int") - (v < F.col("a") + near * w).cast("int")
+    idx = F.when(F.col("b") == F.col("a"), F.lit(1)).otherwise(F.least(passed + 1, F.lit(bins)))
     counts = (df.select(value).where(F.col(value).isNotNull()).crossJoin(F.broadcast(b))
               .select(idx.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("flights")))
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(b))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnscope.config import DEFAULT_CONFIG, ScoringConfig
-from turnscope.functions.columns import clean_text, minutes_between, round_half_even
+from turnscope.functions.columns import WHITE_SPACE, clean_text, minutes_between, round_half_even
 from turnscope.operators.correlation import pearson_or_zero
 from turnscope.operators.ordering import quantile_columns
 from turnscope.schemas import DAY
@@ -424,10 +424,10 @@ def bag_scan_delay(bags: DataFrame) -> DataFrame:
 def country_difficulty(scored: DataFrame, airports: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Difficulty and delay per pair of countries, and how many flights the fixed list of international codes covers.
 
-    Station codes match airports without regard to case or edge spaces. Stations without a country are ``Unknown``.
+    Station codes match airports without regard to case or edge white space. Stations without a country are ``Unknown``.
     """
     def code(c: str) -> Column:
-        return F.upper(F.trim(c))
+        return F.upper(F.btrim(F.col(c), F.lit(WHITE_SPACE)))
 
     countries = airports.groupBy(code("airport_iata_code").alias("_code")).agg(F.min("iso_country_code").alias("_country"))
     df = scored
