@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnscope.operators import correlation as corr
-from turnscope.operators import combinations, funnel, levels, profile, segments, sentiment
+from turnscope.operators import combinations, funnel, levels, neighbours, profile, segments, sentiment
 from turnscope.operators.materialize import materialize
 from turnscope.plans import analysis, bundles, chats, cleaning, forecast, gates, jobs, reach, reports
 from turnscope.plans import facts as facts_mod
@@ -538,3 +538,8 @@ def event_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_turns(spark: SparkSession, folder: str) -> DataFrame:
     """Replies that recur across chats."""
     return chats.repeated_turns(read_table(spark, folder, "chats"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar other vectors of each."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
