@@ -1,17 +1,22 @@
-"""Gate demand, input cleaning and the forecast against plain Python and their own laws."""
+"""Gate demand, response teams, drift, input cleaning and the forecast against plain Python and their own laws."""
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import itertools
 import math
 import os
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from turnscope.plans import cleaning, forecast, gates
+from turnscope.operators import drift
+from turnscope.operators.ordering import value_ladder
+from turnscope.plans import cleaning, forecast, gates, teams
 from turnscope.plans.inputs import FlightInputs
 from turnscope.schemas import DAY, FLIGHT_KEY, SCHEMAS, USED_INPUTS
 from turnscope.sources.sinks import scratch_path
@@ -125,3 +130,74 @@ def test_forecast_without_a_past(spark):
     assert {(row.predicted_score, row.alert) for row in forecast.difficulty_forecast(inputs).collect()} == {(None, None)}
     inputs.flights = inputs.flights.limit(0)
     assert forecast.difficulty_forecast(inputs).count() == 0
+
+
+def most_at_once(spans) -> int:
+    return max(sum(start <= at < end for start, end in spans) for at, _ in spans)
+
+
+def check_teams(rows):
+    """As few teams per station and day as flights need at once, and no team in two places."""
+    days: dict = {}
+    for row in rows:
+        days.setdefault((row[STATION], row[DAY]), []).append(row)
+    for flights in days.values():
+        assert {row.team for row in flights} == set(range(1, most_at_once([(row.busy_from, row.busy_until) for row in flights]) + 1))
+        for team in {row.team for row in flights}:
+            spans = sorted((row.busy_from, row.busy_until) for row in flights if row.team == team)
+            assert all(end <= start for (_, end), (start, _) in zip(spans, spans[1:], strict=False))
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_teams_for_short_turns(spark, scale):
+    flights = read_table(spark, data_dir(scale), "flights")
+    short = {tuple(row) for row in flights.select(*FLIGHT_KEY, STATION, LEAVES, GROUND, "minimum_turn_minutes").collect()
+             if row[GROUND] and row[GROUND] > 0 and row.minimum_turn_minutes and 10 < row.minimum_turn_minutes - row[GROUND] < math.inf}
+    rows = teams.response_team_plan(flights).collect()
+    assert Counter((*row[:4], row.busy_until) for row in rows) == Counter(flight[:5] for flight in short)
+    check_teams(rows)
+
+
+def test_teams_of_a_busy_day(spark):
+    """600 random flights of one station, many at the same minute, so that teams go from flight to flight often."""
+    draw, day = random.Random(5), dt.datetime(2025, 3, 1)
+    rows = [("XM", str(k), day.date(), "ORD" if k % 7 else None, day + dt.timedelta(minutes=draw.randrange(1400)), float(draw.randrange(1, 40)), 90.0) for k in range(600)]
+    odd = [("XM", "odd", day.date(), "ORD", day, ground, turn) for ground, turn in
+           [(None, 90.0), (5.0, None), (0.0, 90.0), (-3.0, 90.0), (0.001, 90.0), (5.0, math.inf), (math.inf, 90.0), (20.0, 30.0)]]
+    flights = spark.createDataFrame(rows * 2 + odd, "company_id string, flight_number string, scheduled_departure_date_local date, "
+                                    f"{STATION} string, {LEAVES} timestamp_ntz, {GROUND} double, minimum_turn_minutes double")
+    got = teams.response_team_plan(flights).collect()
+    assert len(got) == 600
+    check_teams(got)
+    assert teams.response_team_plan(flights.limit(0)).count() == 0
+
+
+def distance(now, before):
+    """Largest gap between the two shares of values up to x."""
+    if not now or not before:
+        return None
+    return max(abs(sum(v <= x for v in now) / len(now) - sum(v <= x for v in before) / len(before)) for x in {*now, *before})
+
+
+def test_drift_equals_a_comparison_of_shares(spark):
+    draw = random.Random(3)
+    months = {dt.date(2025, 1, 1): 0, dt.date(2025, 2, 1): 0, dt.date(2025, 5, 1): 40, dt.date(2025, 6, 1): 1000}
+    rows = [(month + dt.timedelta(days=draw.randrange(28)), float(draw.randrange(50) + shift) if draw.random() < 0.9 else None, 7 if shift < 1000 else None)
+            for month, shift in months.items() for _ in range(draw.randrange(50, 90))]
+    table = spark.createDataFrame([*rows, (None, 5.0, 7)], "day date, x double, k int")
+    got = {(row.month, row.column): row for row in drift.monthly_drift(table, "day", ["x", "k"]).collect()}
+    assert len(got) == 6
+    for (month, previous), (place, column) in itertools.product(itertools.pairwise(reversed(months)), enumerate("xk", 1)):
+        now, before = ([row[place] for row in rows if row[0].replace(day=1) == m and row[place] is not None] for m in (month, previous))
+        row, true = got[month, column], distance(now, before)
+        assert (row.n, row.previous_n) == (len(now), len(before))
+        assert row.distance == (true if true is None else pytest.approx(true, abs=1e-12))
+        assert row.drifted == (None if true is None else true > 1.36 * math.sqrt(1 / len(now) + 1 / len(before)))
+    assert got[dt.date(2025, 6, 1), "x"].distance == 1 and got[dt.date(2025, 2, 1), "k"].distance == 0
+
+
+def test_drift_is_the_same_when_values_are_split_over_tasks(spark, monkeypatch):
+    table = spark.range(4000).selectExpr("date_add(date'2025-01-01', cast(id % 59 as int)) as day", "cast(id * id % 997 as double) as x")
+    whole = drift.monthly_drift(table, "day", ["x"]).collect()
+    monkeypatch.setattr(drift, "value_ladder", functools.partial(value_ladder, buckets=7))
+    assert drift.monthly_drift(table, "day", ["x"]).collect() == whole

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from turnscope.operators import correlation as corr
-from turnscope.operators import combinations, funnel, levels, neighbours, profile, segments, sentiment
+from turnscope.operators import combinations, drift, funnel, levels, neighbours, profile, segments, sentiment
 from turnscope.operators.materialize import materialize
-from turnscope.plans import analysis, bundles, chats, cleaning, forecast, gates, jobs, reach, reports
+from turnscope.plans import analysis, bundles, chats, cleaning, forecast, gates, jobs, reach, reports, teams
 from turnscope.plans import facts as facts_mod
 from turnscope.plans.features import ADVANCED_COLUMNS, RISK_COLUMNS, SERVICE_COLUMNS, feature_view
 from turnscope.plans.inputs import FACT_NUMERIC, TARGET, FlightInputs
@@ -502,6 +503,17 @@ def gate_demand(spark: SparkSession, folder: str) -> DataFrame:
     return gates.gate_demand(read_table(spark, folder, "flights"))
 
 
+def response_team_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return teams.response_team_plan(read_table(spark, folder, "flights"))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric columns of the flight facts, month against month."""
+    facts = flight_facts(spark, folder)
+    numeric = [f.name for f in facts.schema if isinstance(f.dataType, (T.IntegralType, T.FractionalType))]
+    return drift.monthly_drift(facts, DAY, numeric)
+
+
 def clean_inputs_job(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_inputs_job(spark, folder, sinks.scratch_path(spark, "clean-inputs"))
 
