@@ -6,6 +6,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.conftest import data_dir
@@ -152,3 +153,65 @@ def test_segment_profile(spark, scored, scale):
         assert rows[0]["rows"] == len(part)
         assert abs(rows[0]["mean"] - part[TARGET].mean()) < 1e-9
         assert abs(rows[0]["median"] - part[TARGET].median()) < 1e-9
+
+
+def _best(table, k):
+    """The k features most correlated with the score, with r."""
+    r = {f: (_pearson(*_pair(table, f, TARGET)) or 0.0) for f in FACT_NUMERIC}
+    return [(position, f, r[f]) for position, f in enumerate(_order(r)[:k], 1)]
+
+
+def _same_rows(got, want):
+    """Equal keys, and r equal up to rounding."""
+    assert {row[:3] for row in got} == {row[:3] for row in want}
+    values = {row[:3]: row[3] for row in want}
+    assert all(_close(row[3], values[row[:3]]) for row in got)
+
+
+def test_correlation_within_aircraft_categories(spark, scored, scale):
+    features = runs.advanced_features(spark, data_dir(scale)).select("flight_number", "company_id", "scheduled_departure_date_local", "aircraft_category")
+    key = ["company_id", "flight_number", "scheduled_departure_date_local"]
+    named = features.distinct().toPandas().drop_duplicates(key)
+    table = scored.assign(scheduled_departure_date_local=pd.to_datetime(scored["scheduled_departure_date_local"]).dt.date).merge(named, on=key)
+    want = [(segment, *row) for segment, part in table.groupby("aircraft_category") for row in _best(part, 10)]
+    got = runs.segmented_correlation(spark, data_dir(scale)).select("segment", "position", "feature", "r").collect()
+    _same_rows([tuple(row) for row in got], want)
+
+
+def test_correlation_within_terciles(spark, scored, scale):
+    low, high = np.quantile(scored[TARGET], [1 / 3, 2 / 3])
+    third = np.select([scored[TARGET] <= low, scored[TARGET] <= high], ["Low", "Medium"], "High")
+    want = [(name, *row) for name, part in scored.groupby(third) if len(part) > 10 for row in _best(part, 5)]
+    _same_rows([tuple(row) for row in runs.tercile_correlation(spark, data_dir(scale)).collect()], want)
+
+
+def test_importance_is_the_mean_of_two_z_scores(spark, scored, scale):
+    got = runs.feature_importance(spark, data_dir(scale)).toPandas().set_index("feature")
+    shared = runs.mutual_information(spark, data_dir(scale)).toPandas().set_index("feature")["mutual_info"]
+    r = pd.Series({f: abs(_pearson(*_pair(scored, f, TARGET)) or 0.0) for f in FACT_NUMERIC})
+    z = [(v - v.mean()) / v.std(ddof=0) for v in (r, shared.reindex(r.index))]
+    assert np.allclose(got["combined_importance"].reindex(r.index), (z[0] + z[1]) / 2)
+
+
+def test_relationship_counts(spark, scored, scale):
+    columns = [TARGET, *(f for _, f, _ in _best(scored, 4))]
+    table = scored[columns].dropna().astype(float)
+    low, high = table.min(), table.max()
+    bins = np.minimum(np.floor((table - low) / ((high - low) / 10)) + 1, 10).astype(int)
+    want = {(x, y, *cell): n for x, y in itertools.combinations(columns, 2) for cell, n in bins.groupby([x, y]).size().items()}
+    assert {tuple(row[:4]): row[4] for row in runs.relationship_matrix(spark, data_dir(scale)).collect()} == want
+
+
+def test_significance_of_pairs(spark, scored, scale):
+    """The tail is integrated numerically from Student's density."""
+    for row in runs.corr_significance(spark, data_dir(scale)).collect():
+        x, y = _pair(scored, row.a, row.b)
+        assert row.n == len(x) and _close(row.r, _pearson(x, y)) and row.significant == (row.p_value < 0.05)
+        if row.t is None:
+            assert row.p_value == (0.0 if row.r is not None and row.n > 2 else 1.0)
+            continue
+        dof = row.n - 2
+        assert row.t == pytest.approx(row.r * math.sqrt(dof / (1 - row.r**2)))
+        at = np.linspace(0, abs(row.t), 20_001)
+        density = np.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi) * (1 + at**2 / dof) ** (-(dof + 1) / 2)
+        assert row.p_value == pytest.approx(1 - 2 * np.trapezoid(density, at), abs=1e-6)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -256,6 +257,19 @@ def test_kendall_against_all_pairs(spark):
     assert corr.rank_pairs(df, [("x", "y")], ["kendall"]).first()["r"] == pytest.approx(want)
 
 
+def test_kendall_with_the_grid_split_over_tasks(spark, monkeypatch):
+    df = spark.range(700).selectExpr("cast(id * 37 % 101 as double) as x", "cast(id * id % 211 as double) as y", "cast(id % 5 * id as double) as z")
+    pairs = [("x", "y"), ("x", "z"), ("y", "z")]
+    cells = corr.pair_cells(df, pairs)
+    whole = {(row.a, row.b): row.r for row in corr.kendall_pairs(cells, strips=9).collect()}
+    monkeypatch.setattr(corr, "GRID_CELLS", 60)  # three of the twenty strips per task
+    assert {(row.a, row.b): row.r for row in corr.kendall_pairs(cells, strips=9).collect()} == pytest.approx(whole)
+    table = df.toPandas()
+    for a, b in pairs:
+        sign_a, sign_b = (np.sign(np.subtract.outer(v, v)) for v in (table[a].to_numpy(), table[b].to_numpy()))
+        assert whole[a, b] == pytest.approx((sign_a * sign_b).sum() / np.sqrt((sign_a != 0).sum() * (sign_b != 0).sum()))
+
+
 def test_pareto_cumulative(spark):
     df = spark.createDataFrame([("a", 50), ("b", 30), ("c", 20)], "k string, v long")
     got = [r["cum_pct"] for r in segments.pareto(df, "k", "v").orderBy("position").collect()]

@@ -166,6 +166,10 @@ def spearman_pairs(cells: DataFrame) -> DataFrame:
 
 # Kendall's tau-b -----------------------------------------------------------------------------
 
+#: Cells of the grid between strips that one task adds up.
+GRID_CELLS = 4_000_000
+
+
 def discordant_weight(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> float:
     """Sum of w_p * w_q over pairs with x_q < x_p and y_q > y_p (exact, O(m log m)).
 
@@ -206,10 +210,10 @@ def _discordant_groups(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": [first["a"]], "b": [first["b"]], "d": [d * float(first["sign"])]})
 
 
-def _grid_discordant(pdf: pd.DataFrame, strips: int) -> pd.DataFrame:
+def _grid_discordant(pdf: pd.DataFrame, shape: tuple[int, int]) -> pd.DataFrame:
     """Discordant weight between cells of different x-strips and different y-strips of one pair,
-    from 2-D prefix sums of the (at most strips x strips) grid."""
-    m = np.zeros((strips, strips))
+    from 2-D prefix sums of a grid of ``shape``."""
+    m = np.zeros(shape)
     np.add.at(m, (pdf["sx"].to_numpy(), pdf["sy"].to_numpy()), pdf["gw"].to_numpy())
     # earlier[i, j] = total weight with sx < i and sy > j
     left = np.cumsum(m, axis=0) - m
@@ -219,6 +223,22 @@ def _grid_discordant(pdf: pd.DataFrame, strips: int) -> pd.DataFrame:
     return pd.DataFrame({"a": [first["a"]], "b": [first["b"]], "d": [d]})
 
 
+def _between_strips(grid: DataFrame, width: int) -> DataFrame:
+    """(a, b, d): discordant weight between the strips of a grid of ``width`` x ``width``.
+
+    A task gets a block of x-strips. All strips before its block come as one more strip in front, so every pair of strips meets once.
+    """
+    strips = min(width, max(1, GRID_CELLS // width))
+    blocks = math.ceil(width / strips)
+    placed = grid.withColumn("block", F.floor(F.col("sx") / F.lit(strips)))
+    own = placed.select("a", "b", "block", (F.col("sx") % strips + 1).alias("sx"), "sy", "gw")
+    before = (placed.where(F.col("block") < blocks - 1).groupBy("a", "b", "block", "sy").agg(F.sum("gw").alias("gw"))
+              .withColumn("block", F.explode(F.sequence(F.col("block") + 1, F.lit(blocks - 1).cast("long"))))
+              .groupBy("a", "b", "block", "sy").agg(F.sum("gw").alias("gw")).select("a", "b", "block", F.lit(0).alias("sx"), "sy", "gw"))
+    return (own.union(before) if blocks > 1 else own).groupBy("a", "b", "block").applyInPandas(
+        lambda pdf: _grid_discordant(pdf, (strips + 1, width)), "a string, b string, d double")
+
+
 def rank_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], methods: Sequence[str]) -> DataFrame:
     """(method, a, b, r, n), one row for every method (``spearman``, ``kendall``) and pair of columns.
 
@@ -276,11 +296,10 @@ def _strip_of(cells: DataFrame, value: str, strips: int) -> DataFrame:
 
 
 def _strip_discordant(cells: DataFrame, strips: int) -> DataFrame:
-    g = (cells.join(_strip_of(cells, "x", strips), ["a", "b", "x"]).join(_strip_of(cells, "y", strips), ["a", "b", "y"])
-         .select("a", "b", "x", "y", "w", "sx", "sy"))
+    g = materialize(cells.join(_strip_of(cells, "x", strips), ["a", "b", "x"]).join(_strip_of(cells, "y", strips), ["a", "b", "y"])
+                    .select("a", "b", "x", "y", "w", "sx", "sy"))
     grid = g.groupBy("a", "b", "sx", "sy").agg(F.sum("w").cast("double").alias("gw"))
-    cross = grid.groupBy("a", "b").applyInPandas(
-        lambda pdf: _grid_discordant(pdf, 2 * strips + 2), "a string, b string, d double")
+    cross = _between_strips(grid, 2 * strips + 2)
     parts = (
         g.withColumns({"kind": F.lit("x"), "k1": F.col("sx"), "k2": F.lit(-1), "sign": F.lit(1)})
         .unionByName(g.withColumns({"kind": F.lit("y"), "k1": F.col("sy"), "k2": F.lit(-1), "sign": F.lit(1)}))
@@ -446,7 +465,7 @@ def mutual_information(df: DataFrame, target: str, features: Sequence[str], bins
 
 
 def feature_importance(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
-    """(feature, correlation_importance, mutual_info_importance, combined_importance), sorted.
+    """(feature, correlation_importance, mutual_info_importance, combined_importance).
 
     |r| with the target (NULL as 0) and the mutual information are each z-scored across the
     features with the population deviation (0 when it is 0), and averaged.
