@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from turnscope.operators import correlation as corr
 from turnscope.operators import combinations, drift, funnel, levels, neighbours, profile, segments, sentiment
 from turnscope.operators.materialize import materialize
-from turnscope.plans import analysis, bundles, chats, cleaning, forecast, gates, jobs, reach, reports, teams
+from turnscope.plans import analysis, bulletins, bundles, chats, cleaning, forecast, gates, jobs, reach, reports, teams
 from turnscope.plans import facts as facts_mod
 from turnscope.plans.features import ADVANCED_COLUMNS, RISK_COLUMNS, SERVICE_COLUMNS, feature_view
 from turnscope.plans.inputs import FACT_NUMERIC, TARGET, FlightInputs
@@ -552,6 +552,11 @@ def repeated_turns(spark: SparkSession, folder: str) -> DataFrame:
     return chats.repeated_turns(read_table(spark, folder, "chats"))
 
 
+def passage_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Families of bulletins written from the same standard texts."""
+    return bulletins.template_families(read_table(spark, folder, "bulletins"), sinks.scratch_path(spark, "passage-families"))
+
+
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most similar other vectors of each."""
     return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
