@@ -23,19 +23,23 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.split(F.lower(text), r"(?U)\s+"), "")
 
 
-def with_runs(rows: DataFrame, words: str, size: int, name: str) -> DataFrame:
-    """``rows`` with an array ``name`` of one pair of hashes for each run of ``size`` words, in their order.
+def runs_of(words: str, size: int) -> Column:
+    """A pair of hashes for each run of ``size`` words, in their order.
 
-    Hashes of runs are made from those of runs half as long. The pair covers the run's first and last words.
+    Hashes of runs are made from those of runs half as long. The pair covers the run's first and last words. (As steps of one
+    ``aggregate``, each array is built once. As columns built on each other they would be merged and computed many times.)
     """
-    rows = rows.withColumn(name, F.transform(words, lambda word: F.xxhash64(word)))
-    width = 1
-    while width * 2 <= size:
-        rows = rows.withColumn(name, F.zip_with(name, F.slice(name, width + 1, F.size(name)), lambda a, b: F.xxhash64(a, b)))
-        width *= 2
-    runs = F.greatest(F.size(words) - size + 1, F.lit(0))
-    ends = F.slice(name, size - width + 1, runs)
-    return rows.withColumn(name, F.zip_with(F.slice(name, 1, runs), ends, lambda a, b: F.struct(a.alias("head"), b.alias("tail"))))
+    widths = [2**k for k in range(size.bit_length() - 1)]
+    number = F.greatest(F.size(words) - size + 1, F.lit(0))
+
+    def double(hashes: Column, width: Column) -> Column:
+        return F.zip_with(hashes, F.slice(hashes, width + 1, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
+
+    def pairs(hashes: Column) -> Column:
+        ends = F.slice(hashes, size - 2 ** len(widths) + 1, number)
+        return F.zip_with(F.slice(hashes, 1, number), ends, lambda a, b: F.struct(a.alias("head"), b.alias("tail")))
+
+    return F.aggregate(F.array(*map(F.lit, widths)).cast("array<int>"), F.transform(words, lambda word: F.xxhash64(word)), double, pairs)
 
 
 def shared_runs(texts: DataFrame) -> DataFrame:
@@ -139,9 +143,9 @@ def passage_families(
     texts = materialize(rows.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     once = materialize(rows.join(texts.select("id"), "id", "left_semi").select("id", "words"))
 
-    phrases = F.array_distinct(F.transform("phrases", lambda run: F.xxhash64(run)))
-    sets = materialize(with_runs(once, "words", phrase, "phrases").select("id", phrases.alias("phrases")))
-    links, families = related_pairs(shared_runs(with_runs(once, "words", size, "runs").select("id", "runs")), sets, percent)
+    phrases = F.array_distinct(F.transform(runs_of("words", phrase), lambda run: F.xxhash64(run)))
+    sets = materialize(once.select("id", phrases.alias("phrases")))
+    links, families = related_pairs(shared_runs(once.select("id", runs_of("words", size).alias("runs"))), sets, percent)
 
     grouped = materialize(texts.join(families.select(F.col("node").alias("id"), F.col("component").alias("family_id")), "id").drop("id"))
     sizes = grouped.groupBy("family_id").agg(F.sum("copies").alias("members"))
