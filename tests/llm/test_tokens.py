@@ -45,8 +45,9 @@ def test_bpe_of_an_empty_table(table):
     assert byte_bpe.encode_documents(table(["x"]).limit(0), file("byte_bpe_multi_50k.tiktoken")).count() == 0
 
 
-def test_token_counts_equal_the_library(docs):
-    path = file("word_bpe_49k.json")
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_counts_equal_the_library(docs, name):
+    path = file(name)
     library = Tokenizer.from_file(path)
     got = by_id(token_counts.count_tokens(docs, path))
     for k, text in enumerate(corpus()):
@@ -54,9 +55,13 @@ def test_token_counts_equal_the_library(docs):
         assert (row.n_bytes, row.n_tokens) == (len((text or "").encode()), len(library.encode(text or "", add_special_tokens=False).ids))
 
 
-def test_spliced_chunks_equal_one_encoding(mixed):
-    with open(file("word_bpe_49k.json"), encoding="utf-8") as definition:
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_spliced_chunks_equal_one_encoding(mixed, monkeypatch, name):
+    with open(file(name), encoding="utf-8") as definition:
         counter = token_counts.TokenCounter(definition.read())
-    for text in [*mixed, "日本語ab" * 300]:
-        whole = counter.tokenizer.encode(text, add_special_tokens=False).ids
-        assert counter.encode(text, size=60, overlap=10)[0].tolist() == whole
+    texts = [*mixed, "日本語ab" * 300, " " * 5000 + "end", "a" + "\n" * 3000]
+    whole = [counter.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for text, ids in zip(texts, whole, strict=True):
+        assert counter.encode(text, size=60, overlap=10)[0].tolist() == ids
+    monkeypatch.setattr(token_counts, "CHUNK", 80)
+    assert counter.count(texts) == [len(ids) for ids in whole]

@@ -5,7 +5,8 @@ and from which both go on with the same token. In byte-pair encoding a token seq
 neighbours is, and there each pair stands in one of the two chunks, so the splice equals encoding the text at once. Without
 such a boundary the overlap is doubled.
 
-White space always ends a token, so a batch's distinct words are laid out as one long text, and each word is encoded once.
+Shorter texts are encoded whole. Where a tokenizer drops white space, their distinct words are laid out as one long text instead, and
+each word is encoded once.
 """
 
 from __future__ import annotations
@@ -63,7 +64,8 @@ class TokenCounter:
             while True:
                 low = max(begin, end - shared)
                 # A chunk that begins where the last one did repeats its tokens and needs no splice.
-                after = min(len(text), end + size)
+                # It grows with what is still open, so that blank stretches of any length take few chunks.
+                after = min(len(text), end + max(size, end - low))
                 new_ids, new_starts = self.chunk(text, low, after)
                 clear = (low + self.longest_special, end - self.longest_special)
                 if low == begin:
@@ -79,8 +81,21 @@ class TokenCounter:
             begin, end = low, after
         return np.concatenate([*done_ids, ids]), np.concatenate([*done_starts, starts])
 
+    @property
+    def drops_white_space(self) -> bool:
+        return not self.tokenizer.encode(" \n ", add_special_tokens=False).ids
+
     def count(self, texts: list[str]) -> list[int]:
         """Number of tokens of each text."""
+        short = [text for text in texts if len(text) <= CHUNK]
+        counts = iter(self.count_by_words(short) if self.drops_white_space else self.count_whole(short))
+        return [next(counts) if len(text) <= CHUNK else len(self.encode(text)[0]) for text in texts]
+
+    def count_whole(self, texts: list[str]) -> list[int]:
+        return [len(found.ids) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def count_by_words(self, texts: list[str]) -> list[int]:
+        """The same for tokenizers that drop white space, by the counts of single words."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = list(set().union(*split).difference(self.known)) if split else []
         if len(self.known) + len(new) > KNOWN_WORDS:
