@@ -11,7 +11,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import by_id, corpus, edited, prose
-from turnscope.llm import exact_dedup, graph, near_dedup, repeats
+from turnscope.llm import exact_dedup, near_dedup, repeats
+from turnscope.operators import graph
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 

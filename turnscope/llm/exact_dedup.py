@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnscope.llm.tables import join_groups
+from turnscope.operators.graph import join_groups
 from turnscope.operators.materialize import materialize
 
 SALTS = 16

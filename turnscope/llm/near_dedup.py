@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from turnscope.functions.shipping import ship_module
 from turnscope.llm.byte_bpe import small_batches
-from turnscope.llm.graph import connected_components
 from turnscope.llm.words import mix, shingle_sets
+from turnscope.operators.graph import connected_components
 from turnscope.operators.materialize import materialize
 
 SPACE = re.compile(rb"[\x20\x09-\x0d]")

@@ -1,11 +1,10 @@
-"""Reading the corpus tables and small model files, and joins that stand hot keys."""
+"""Reading the corpus tables and small model files."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,15 +17,3 @@ def read_binary(spark: SparkSession, path: str) -> bytes:
         with open(path, "rb") as file:
             return file.read()
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
-    """Inner join of ``rows`` with ``groups``, which has one row per ``key`` and its number of rows in ``size``.
-
-    Keys that hold over a thousandth of the ``total`` rows number under a thousand. They are
-    broadcast, so that no task gets all rows of such a key; the others meet by a shuffle.
-    """
-    hot = groups.where(F.col(size) * 1000 > total)
-    cold = groups.where(F.col(size) * 1000 <= total)
-    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(hot), key).unionByName(others.join(cold, key))
