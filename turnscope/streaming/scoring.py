@@ -5,7 +5,8 @@ and no two rescorings of a day race. Each micro-batch
 
 1. appends its rows of each table to that table's state folder under ``batch_id=<id>``,
    replacing the folder if the batch is replayed after a restart (no row counted twice).
-   Flights, bookings and bags are stored by day, remarks as request counts per booking;
+   Flights, bookings and bags are sorted by day within each file, so that reading some days skips the
+   pages of the others; remarks are stored as request counts per booking;
 2. finds the days it touches: the days of its flights, bookings and bags rows, and the days of
    the bookings that its remarks' locators belong to;
 3. rescores those days with the base profile, reading only their part of the state, and writes
@@ -59,7 +60,7 @@ def _process(state: str, log: str):
                 if table == "remarks":
                     request_counts(rows).write.mode("overwrite").parquet(part)
                 else:
-                    rows.repartition(DAY).write.mode("overwrite").partitionBy(DAY).parquet(part)
+                    rows.sortWithinPartitions(DAY).write.mode("overwrite").parquet(part)
             tables = {t: _read_state(spark, state, t) for t in USED_INPUTS}
             keyed_days = batch.where(F.col(TAG).isin("flights", "bookings", "bags")).select(DAY)
             locators = batch.where(F.col(TAG) == "remarks").select("record_locator").distinct()
