@@ -41,7 +41,8 @@ def sessions_of(events: DataFrame, minutes: int = GAP_MINUTES) -> DataFrame:
 
 def _latest(log: DataFrame) -> DataFrame:
     """Every user's sessions as the last batch with the user left them."""
-    last = log.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    # Users grow with the stream, so neither they nor their batches are ever broadcast, however few they are.
+    last = log.groupBy("user_id").agg(F.max("batch_id").alias("batch_id")).hint("merge")
     return log.join(last, ["user_id", "batch_id"], "left_semi").select("user_id", "session_start", "session_end", "events")
 
 
@@ -51,7 +52,7 @@ def _update(spark_log: str, minutes: int):
         fresh = sessions_of(batch, minutes).select("user_id", "session_start", "session_end", "events")
         if path_exists(spark, spark_log):
             before = spark.read.schema(f"{SESSIONS}, batch_id long").parquet(spark_log).where(F.col("batch_id") < batch_id)
-            known = _latest(before.join(fresh.select("user_id").distinct(), "user_id", "left_semi"))
+            known = _latest(before.join(fresh.select("user_id").distinct().hint("merge"), "user_id", "left_semi"))
             fresh = join_spans(fresh.union(known), ["user_id"], minutes)
         fresh.write.mode("overwrite").parquet(os.path.join(spark_log, f"batch_id={batch_id}"))
     return run
