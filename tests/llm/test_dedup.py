@@ -119,6 +119,17 @@ def test_links_away_from_the_hub_share_differences(spark):
     assert missing and missing <= got and len(got) < 90 * 89 / 4
 
 
+def test_texts_with_too_little_in_common_are_not_compared(spark):
+    # All texts lack shingle 0 or shingles 1 to 10 of the hub. The last five share just one difference with any other text.
+    hub = set(range(60))
+    texts = {k: hub - set(range(11)) if k < 6 else hub - set(range(1, 11)) for k in range(1, 46)}
+    texts |= {k: hub - {0} | set(range(100 * k, 100 * k + 15)) for k in range(46, 51)}
+    sets = spark.createDataFrame([(k, sorted(own)) for k, own in ({0: hub} | texts).items()], "id long, shingles array<long>")
+    near = [(0, k, len(hub), len(own), len(hub & own)) for k, own in texts.items()]
+    near = spark.createDataFrame(near, "a long, b long, n_a int, n_b int, shared int")
+    assert near_dedup.pairs_by_differences(near, sets, 80).collect() == []
+
+
 def test_a_large_group_needs_few_comparisons(table, monkeypatch):
     base = prose(40, 150)
     texts = [" ".join(edited(base, seed, seed % 24)) for seed in range(300)]

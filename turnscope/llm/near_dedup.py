@@ -173,7 +173,8 @@ def pairs_by_differences(near: DataFrame, sets: DataFrame, percent: int) -> Data
     shingles and add A others, and let its cost be 100 D + percent A. It is linked with the hub if that is at most
     (100 - percent) H. Two texts that share S of their differences are linked if (100 + percent) S is at least the sum of their costs, less
     (100 - percent) H. So texts need many differences in common, and in any fixed order one of these is among the first few of both.
-    The rarest come first in that order, so that few texts meet.
+    The rarest come first in that order, so that few texts meet. Where two texts meet in their first common difference, they can only share
+    those that follow it in both, which rules out most pairs before their full sets are read.
     """
     split = near.groupBy("a").agg(F.count("*").alias("n"), F.count_if(~is_linked(percent)).alias("apart")).where("n > 1 and apart > 0")
     groups = near.join(split.select("a"), "a", "left_semi")
@@ -193,12 +194,13 @@ def pairs_by_differences(near: DataFrame, sets: DataFrame, percent: int) -> Data
     def first(rows: DataFrame, shared: Column, name: str) -> DataFrame:
         """The differences of which one must be among the ``shared`` that a partner has too."""
         length = F.greatest(F.lit(0), F.col("n") - shared.cast("int") + 1)
-        return rows.select("a", F.explode(F.slice("differences", F.lit(1), length)).alias("difference"), F.struct("b", "cost", "over", "n").alias(name))
+        rows = rows.select("a", "b", "cost", "over", "n", F.posexplode(F.slice("differences", F.lit(1), length)).alias("place", "difference"))
+        return rows.select("a", "difference", F.struct("b", "cost", "over", (F.col("n") - F.col("place")).alias("left")).alias(name))
 
     # The partner isn't linked with the hub, so more than the own cost must be shared. In turn, a partner costs at least percent a difference.
     every = first(groups, F.floor(F.col("cost") / (100 + percent)) + 1, "x")
     apart = first(groups.where("over > 0"), F.ceil(F.col("over") / 100), "y")
-    enough = (100 + percent) * F.least("x.n", "y.n") >= F.col("x.cost") + F.col("y.over")
+    enough = (100 + percent) * F.least("x.left", "y.left") >= F.col("x.cost") + F.col("y.over")
     found = every.join(apart, ["a", "difference"]).where(enough & (F.col("x.b") != F.col("y.b")))
     return found.select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
 
@@ -213,10 +215,11 @@ def open_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(nodes: DataFrame, hubs: int) -> DataFrame:
-    """Pairs to compare (``a`` < ``b``) from bucket members (``bucket``, ``id``, ``component``).
+    """Pairs to compare (``a`` < ``b``) from bucket members (``bucket``, ``id``, ``component``, ``beyond``).
 
     The hubs of a bucket are about its first ``hubs`` nodes by a hash, in small buckets all
-    nodes. Each hub is paired with the members of other components, and nothing else is paired.
+    nodes. Each hub is paired with the members of other components, if one of the two is ``beyond`` the
+    reach of the search by differences, and nothing else is paired.
     """
     order = by_hash("id")
     # Hashes are spread evenly over 2**64 values, so this bound takes the wanted share of n nodes.
@@ -225,10 +228,10 @@ def candidate_pairs(nodes: DataFrame, hubs: int) -> DataFrame:
     )
     live = nodes.join(open_buckets(nodes).select("bucket", "first", bound.alias("bound")), "bucket")
     hubs = live.where((order == F.col("first")) | (order.cast("double") <= F.col("bound")))
-    hubs = hubs.select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"))
+    hubs = hubs.select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"), F.col("beyond").alias("hub_beyond"))
     return (
         nodes.join(hubs, "bucket")
-        .where("component != hub_component")
+        .where("component != hub_component and (beyond or hub_beyond)")
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
         .distinct()
     )
@@ -248,14 +251,14 @@ def join_members(docs: DataFrame, members: DataFrame, size: int, percent: int) -
         links = links.union(compare(docs, more, size)[0].where(is_linked(percent)).select("a", "b"))
     labels = materialize(connected_components(links))
 
-    # Texts far from a bucket's hub may still be linked with each other.
-    far = compared.where(~within(SETTLED * reach)).select(F.col("a").alias("hub"), F.col("b").alias("id"))
-    members = stars.join(far, ["hub", "id"], "left_semi").select("bucket", "id")
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    # Texts far from a bucket's hub may still be linked with each other. Where both were near enough for the search by differences, that is settled.
+    far = compared.where(~within(SETTLED * reach)).select(F.col("a").alias("hub"), F.col("b").alias("id"), (~within((SETTLED + 1) * reach)).alias("beyond"))
+    members = stars.join(far, ["hub", "id"]).select("bucket", "id", "beyond")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bool_or("beyond").alias("open")).where("n > 1 and open")
     members = materialize(members.join(shared.select("bucket"), "bucket"))
     done, hubs = None, SMALL_BUCKET
     while not members.isEmpty():
-        nodes = members.join(labels, members["id"] == labels["node"], "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        nodes = members.join(labels, members["id"] == labels["node"], "left").select("bucket", "id", "beyond", F.coalesce("component", "id").alias("component"))
         pairs = candidate_pairs(nodes, hubs)
         pairs = materialize(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"))
         if not pairs.isEmpty():
