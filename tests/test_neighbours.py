@@ -47,3 +47,13 @@ def test_equal_and_odd_vectors(spark):
     assert set(got) == {*range(30), 100, 101, 103}
     assert got[0] == [1, 2, 3] and got[1] == [0, 2, 3] and got[29] == [0, 1, 2] and got[100] == [0, 1, 2]
     assert nearest_neighbours(table.limit(0), "vec_id", "embedding").count() == 0
+
+
+def test_vectors_that_search_a_cell_are_dealt_over_groups(spark):
+    draw = np.random.default_rng(4)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(draw.normal(size=(600, 4)))], "id long, vector array<float>")
+    placed = rows.selectExpr("id", "vector", "array(int(id % 3), int((id + 1) % 3)) cells")
+    groups = neighbours.spread_over_cells(placed, 5).groupBy("cell", "part").agg({"home": "count", "id": "count"}).collect()
+    assert len(groups) == 15 and max(row["count(id)"] for row in groups) < 300
+    whole = {tuple(row)[:2] for row in neighbours.search_cells(placed, 3).collect()}
+    assert whole == {tuple(row)[:2] for row in neighbours.search_cells(placed, 3, 5).collect()} and len(whole) == 600 * 2 * 3

@@ -28,6 +28,8 @@ CELL, MOST_PIVOTS = 4000, 20_000
 RECALL, MEASURED = 0.95, 300
 #: Similarities computed at once.
 BLOCK = 4_000_000
+#: About so many vectors are compared with a cell in one group, however many search it.
+TOGETHER = 50_000
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -87,26 +89,37 @@ def probes_needed(nodes: DataFrame, pivots: np.ndarray, count: int, recall: floa
     return int(places[min(len(places) - 1, math.ceil(recall * len(places)))]) + 1 if places else 1
 
 
-def search_cells(placed: DataFrame, count: int) -> DataFrame:
+def spread_over_cells(placed: DataFrame, parts: int) -> DataFrame:
+    """A row per node and cell that it is compared with. The nodes that ``ask`` a cell are dealt over ``parts``, each with all nodes at ``home`` there."""
+    own = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    spread = placed.select("id", "vector", F.posexplode("cells").alias("place", "cell")).withColumn("home", F.col("place") == 0)
+    wanted = F.when(F.col("home"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(own))
+    return spread.select("id", "vector", "cell", "home", F.explode(wanted).alias("part")).withColumn("asks", F.col("part") == own)
+
+
+def search_cells(placed: DataFrame, count: int, parts: int = 1) -> DataFrame:
     """The ``count`` nearest others in each cell that a node is compared with: ``id``, ``other``, ``similarity``."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        vectors, ids = unit_rows(table["vector"].combine_chunks()), table["id"].to_numpy()
-        home = table["home"].to_numpy(zero_copy_only=False)
-        members, own = vectors[home], ids[home]
         found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for k in range(0, len(ids) if len(own) else 0, step := max(1, BLOCK // max(1, len(own)))):
-            scores = vectors[k:k + step] @ members.T
-            scores[ids[k:k + step, None] == own] = -np.inf
+        at_home = table.filter(table["home"]).combine_chunks()
+        own = at_home["id"].to_numpy()
+        members = unit_rows(at_home["vector"].combine_chunks()) if len(own) else None
+        for k in range(0, len(table) if len(own) else 0, step := max(1, BLOCK // max(1, len(own)))):
+            rows = table.slice(k, step)
+            rows = rows.filter(rows["asks"]).combine_chunks()
+            if not len(rows):
+                continue
+            ids = rows["id"].to_numpy()
+            scores = unit_rows(rows["vector"].combine_chunks()) @ members.T
+            scores[ids[:, None] == own] = -np.inf
             best = largest(scores, count)
             values = np.take_along_axis(scores, best, 1)
             row, place = np.nonzero(values > -np.inf)
-            found.append((ids[k + row], own[best[row, place]], values[row, place]))
+            found.append((ids[row], own[best[row, place]], values[row, place]))
         return pa.table([pa.array(np.concatenate(column)) for column in zip(*found, strict=True)], ["id", "other", "similarity"])
 
-    spread = placed.select("id", "vector", F.posexplode("cells").alias("place", "cell")).withColumn("home", F.col("place") == 0)
-    return spread.select("id", "vector", "cell", "home").groupBy("cell").applyInArrow(run, "id long, other long, similarity double")
+    return spread_over_cells(placed, parts).groupBy("cell", "part").applyInArrow(run, "id long, other long, similarity double")
 
 
 def nearest_neighbours(rows: DataFrame, key: str, vector: str, count: int = 10, recall: float = RECALL, cell: int = CELL) -> DataFrame:
@@ -132,7 +145,8 @@ def nearest_neighbours(rows: DataFrame, key: str, vector: str, count: int = 10,
         wanted = min(MOST_PIVOTS, -(-total // cell))
         pivots = unit_rows(same.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").toArrow()["vector"].combine_chunks())
         probes = probes_needed(same, pivots, count, recall) if len(pivots) > 1 else 1
-        found = search_cells(find_cells(same, pivots, probes), count)
+        parts = -(-total * probes // (max(1, len(pivots)) * TOGETHER))
+        found = search_cells(find_cells(same, pivots, probes), count, parts)
         near = near.union(found.join(first.select(F.col("node").alias("other"), F.col("id").alias("member")), "other").select("id", "member", "similarity"))
     order = F.struct((-F.col("similarity")).alias("distance"), F.col("other"))
     lists = near.groupBy("node").agg(F.slice(F.array_sort(F.collect_list(order)), 1, count + 1).alias("near"))
