@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
+import statistics
 
 import numpy as np
 import pandas as pd
@@ -12,6 +14,8 @@ import pytest
 from tests.conftest import data_dir
 from tests.oracle import duckdb_result
 from turnscope import runs
+from turnscope.operators import profile
+from turnscope.operators.ordering import exact_quantiles
 from turnscope.plans.inputs import FACT_NUMERIC
 from turnscope.plans.result_sql import SCORED_FACTS_SQL
 
@@ -215,3 +219,22 @@ def test_significance_of_pairs(spark, scored, scale):
         at = np.linspace(0, abs(row.t), 20_001)
         density = np.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi) * (1 + at**2 / dof) ** (-(dof + 1) / 2)
         assert row.p_value == pytest.approx(1 - 2 * np.trapezoid(density, at), abs=1e-6)
+
+
+def test_box_stats_of_columns(spark):
+    draw = random.Random(4)
+    rows = [(float(draw.randrange(9)), draw.gauss(0, 1) ** 3, None) for _ in range(500)] + [(None, 90.0, None)]
+    got = {row[0]: tuple(row[1:]) for row in profile.column_box_stats(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()}
+    assert got["c"] == (0, None, None, None, None, None, 0)
+    for k, name in enumerate("ab"):
+        values = sorted(row[k] for row in rows if row[k] is not None)
+        q1, median, q3 = statistics.quantiles(values, n=4, method="inclusive")
+        inside = [v for v in values if q1 - 1.5 * (q3 - q1) <= v <= q3 + 1.5 * (q3 - q1)]
+        assert got[name] == pytest.approx((len(values), q1, median, q3, inside[0], inside[-1], len(values) - len(inside)))
+
+
+def test_quantiles_hold_no_group_in_memory(spark, capsys):
+    """A join by ranges keeps all values of a group in memory, for each position that is looked for."""
+    exact_quantiles(spark.range(100).selectExpr("id % 2 as g", "id"), "id", [0.5], ["g"]).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("rows_below" in line for line in joins)
