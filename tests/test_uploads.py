@@ -54,6 +54,16 @@ def test_preview_holds_the_first_rows(spark, tmp_path):
     assert [row.a for row in spark.read.parquet(os.path.join(out, "previews", "upload.parquet")).collect()] == [9, 8, 7, 6, 5]
 
 
+def test_a_file_in_parts(spark, tmp_path):
+    # The last part is the largest, which Spark reads first.
+    for part, keys in enumerate([range(2), range(2, 4), range(4, 3000)]):
+        (tmp_path / f"part-{part}.csv").write_text("a,b\n" + "".join(f'{k},"two\nlines"\n' for k in keys))
+    out = scratch_path(spark, "upload-test")
+    found = uploads.store_uploads(spark, {"upload": str(tmp_path)}, out).orderBy("position").collect()
+    assert [(row.column, row.type, row.rows, row.filled) for row in found] == [("a", "bigint", 3000, 3000), ("b", "string", 3000, 3000)]
+    assert [row.a for row in spark.read.parquet(os.path.join(out, "previews", "upload.parquet")).collect()] == [0, 1, 2, 3, 4]
+
+
 def test_files_without_rows_or_header(spark, tmp_path):
     assert [tuple(row) for row in store(spark, tmp_path, "a,b\n")[0]] == [("upload", 1, "a", "string", 0, 0), ("upload", 2, "b", "string", 0, 0)]
     assert store(spark, tmp_path, "")[0] == []

@@ -16,6 +16,8 @@ FORMS = {
     "timestamp_ntz": r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?\z",
 }
 PREVIEW_ROWS = 5
+#: Column with a row's place in its file. Parts of a file follow each other by name.
+PLACE = "place"
 
 
 def holds_line_breaks(spark: SparkSession, path: str) -> bool:
@@ -25,10 +27,15 @@ def holds_line_breaks(spark: SparkSession, path: str) -> bool:
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """All cells as text; empty ones are null. Many tasks read one file, unless texts in it hold line breaks."""
+    """All cells as text, empty ones as null, and each row's :data:`PLACE`.
+
+    A path may be a folder with the parts of one file, each with the header. Many tasks read one part, unless texts hold line breaks."""
     raw = spark.read.options(header=True, escape='"', multiLine=holds_line_breaks(spark, path)).csv(path)
     cells = raw.toDF(*(f"c{k}" for k in range(len(raw.columns))))
-    return cells.select(*(F.nullif(c, F.lit("")).alias(c, metadata={"header": name}) for c, name in zip(cells.columns, raw.columns, strict=True)))
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return cells.select(
+        *(F.nullif(c, F.lit("")).alias(c, metadata={"header": name}) for c, name in zip(cells.columns, raw.columns, strict=True)), place.alias(PLACE)
+    )
 
 
 def fits(cell: str, kind: str) -> Column:
@@ -45,16 +52,18 @@ def store_uploads(spark: SparkSession, files: Mapping[str, str], output: str) ->
     found = []
     for name, path in files.items():
         cells = read_cells(spark, path)
-        if not cells.columns:
+        columns = [c for c in cells.columns if c != PLACE]
+        if not columns:
             continue
         counts = cells.agg(F.count(F.lit(1)).alias("rows"), *(
-            F.struct(F.count(c).alias("filled"), *(F.bool_and(fits(c, kind)).alias(kind) for kind in FORMS)).alias(c) for c in cells.columns
+            F.struct(F.count(c).alias("filled"), *(F.bool_and(fits(c, kind)).alias(kind) for kind in FORMS)).alias(c) for c in columns
         )).first()
-        kinds = {c: next((kind for kind in FORMS if counts[c][kind]), "string") for c in cells.columns}
-        headers = {field.name: field.metadata["header"] for field in cells.schema}
-        typed = cells.select(*(F.col(c).cast(kind).alias(headers[c]) for c, kind in kinds.items()))
+        kinds = {c: next((kind for kind in FORMS if counts[c][kind]), "string") for c in columns}
+        headers = {c: cells.schema[c].metadata["header"] for c in columns}
+        as_found = [F.col(c).cast(kind).alias(headers[c]) for c, kind in kinds.items()]
+        typed = cells.select(*as_found)
         typed.write.parquet(os.path.join(output, "tables", f"{name}.parquet"))
-        preview = spark.createDataFrame(typed.head(PREVIEW_ROWS), typed.schema)
+        preview = spark.createDataFrame(cells.orderBy(PLACE).limit(PREVIEW_ROWS).select(*as_found).collect(), typed.schema)
         preview.coalesce(1).write.parquet(os.path.join(output, "previews", f"{name}.parquet"))
         found += [(name, k, headers[c], kind, counts["rows"], counts[c]["filled"]) for k, (c, kind) in enumerate(kinds.items(), 1)]
     return spark.createDataFrame(found, "table string, position int, column string, type string, rows long, filled long")
