@@ -10,6 +10,7 @@ import pytest
 
 from tests.conftest import data_dir
 from turnscope.operators import passages
+from turnscope.operators.materialize import materialize
 from turnscope.plans.bulletins import template_families
 from turnscope.sources.sinks import scratch_path
 from turnscope.sources.tables import read_table
@@ -88,3 +89,15 @@ def test_bulletins(spark):
 def test_an_empty_table(spark):
     members, shared = passages.passage_families(spark.createDataFrame([], "id long, text string"), "id", "text")
     assert members.isEmpty() and shared.isEmpty()
+
+
+def test_each_text_is_split_and_hashed_once(spark, monkeypatch, capsys):
+    def shown(df):
+        df.explain()
+        return materialize(df)
+
+    monkeypatch.setattr(passages, "materialize", shown)
+    texts = [" ".join(f"w{k}" for k in range(start, start + 90)) for start in (0, 30)]
+    passages.passage_families(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", "text")
+    plans = capsys.readouterr().out
+    assert (plans.count("split("), plans.count("aggregate(")) == (1, 2)  # phrases and long runs are hashed apart

@@ -138,14 +138,16 @@ def passage_families(
     second has one row per family: ``family_id``, two related members ``first`` and ``second``, and a ``passage`` that both hold. Null and
     shorter texts, and texts that share passages with their near copies only, are in neither. Keys must be distinct integers.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), words_of(text).alias("words")).where(F.size("words") >= size)
-    rows = materialize(rows.withColumn("digest", F.sha2(F.array_join("words", " "), 256)))
+    # Short texts go after the words are written, and runs are written before they are counted: each text is split and hashed once.
+    rows = docs.select(F.col(key).cast("long").alias("id"), words_of(text).alias("words"))
+    rows = materialize(rows.withColumn("digest", F.sha2(F.array_join("words", " "), 256))).where(F.size("words") >= size)
     texts = materialize(rows.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     once = materialize(rows.join(texts.select("id"), "id", "left_semi").select("id", "words"))
 
     phrases = F.array_distinct(F.transform(runs_of("words", phrase), lambda run: F.xxhash64(run)))
     sets = materialize(once.select("id", phrases.alias("phrases")))
-    links, families = related_pairs(shared_runs(once.select("id", runs_of("words", size).alias("runs"))), sets, percent)
+    runs = materialize(once.select("id", runs_of("words", size).alias("runs")))
+    links, families = related_pairs(shared_runs(runs), sets, percent)
 
     grouped = materialize(texts.join(families.select(F.col("node").alias("id"), F.col("component").alias("family_id")), "id").drop("id"))
     sizes = grouped.groupBy("family_id").agg(F.sum("copies").alias("members"))
